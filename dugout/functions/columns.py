@@ -44,6 +44,28 @@ def to_date_compact(c: Column) -> Column:
     return F.call_function("try_to_date", c.cast("string"), F.lit("yyyyMMdd"))
 
 
+def convert_sql(name: str, kind: str) -> str:
+    """SQL text converting the text column ``name`` to ``kind`` (see ``convert``).
+
+    Projections with many fields use this form: one SQL expression per field
+    is far cheaper to build than a tree of Column calls.
+    """
+    c = f"`{name}`"
+    if kind == "long":
+        return (f"coalesce(try_cast({c} as bigint), CASE WHEN try_cast({c} as double) = "
+                f"round(try_cast({c} as double), 0) THEN try_cast(try_cast({c} as double) "
+                f"as bigint) END)")
+    if kind == "double":
+        return f"try_cast({c} as double)"
+    if kind == "bool":
+        return f"try_cast({c} as boolean)"
+    if kind == "date":
+        return f"try_to_date({c})"
+    if kind == "int":
+        return f"try_cast(({convert_sql(name, 'long')}) as int)"
+    return c
+
+
 def convert(c: Column, kind: str) -> Column:
     """Convert a text column to one of the kinds used by the record schemas."""
     if kind == "long":

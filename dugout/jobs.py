@@ -14,9 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout import schemas
 from dugout.catalog import read_table
-from dugout.plans import analyses, features
-from dugout.sources.packed import PackedDump
+from dugout.plans import analyses, features, ingest
+from dugout.session import scratch_path
+from dugout.sources import files
+from dugout.sources.documents import rejected_schedules
+from dugout.sources.keyed import merge_into
+from dugout.sources.packed import PackedDump, invalid_cells, unpack_column
+from dugout.streaming import pipelines
 
 
 class EngagementStudy:
@@ -285,3 +291,178 @@ def approx_players_per_team_year(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_target_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = EngagementStudy(spark, tables_dir)
     return analyses.approx_target_quartiles(s.panel(), s.players)
+
+
+# --- wide table ---------------------------------------------------------------------
+
+
+def engagement_wide(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Build the wide player-day table, save it as Parquet partitioned by year and read it back."""
+    s = EngagementStudy(spark, tables_dir)
+    wide = features.wide_table(s.panel(), s.players, s.teams, s.day_stats(), s.team_days(),
+                               s.standings())
+    output = output or scratch_path(spark, "engagement_wide")
+    files.write_snapshot(wide, output, ["year"])
+    return files.read_snapshot(spark, output)
+
+
+# --- schedule documents and game feeds ------------------------------------------------
+
+
+def build_game_index(spark: SparkSession, tables_dir: str, output: str | None = None,
+                     jdbc_url: str | None = None, jdbc_table: str = "game_index",
+                     jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Number every scheduled game for the feed fetch; land it as one CSV file (and a table).
+
+    Unreadable documents go to ``<output>/rejects``.  With ``jdbc_url`` the index
+    also replaces the relational table ``jdbc_table``.
+    """
+    docs = read_table(spark, tables_dir, "schedule_docs")
+    output = output or scratch_path(spark, "game_index")
+    index = ingest.game_index(docs)
+    files.write_csv_single(spark, index, f"{output}/game_index.csv")
+    rejected_schedules(docs).write.mode("errorifexists").parquet(f"{output}/rejects")
+    if jdbc_url:
+        files.write_jdbc_replace(index, jdbc_url, jdbc_table, jdbc_properties)
+    return index
+
+
+def flatten_schedules(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Flatten every schedule document; export CSV by request year/month/day plus rejects."""
+    docs = read_table(spark, tables_dir, "schedule_docs")
+    output = output or scratch_path(spark, "flat_schedules")
+    flat = ingest.flatten_schedules(docs).checkpoint()
+    d = F.col("request_date")
+    export = flat.select(*ingest.FLAT_SCHEDULE_COLUMNS, F.year(d).alias("year"),
+                         F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"])
+    rejected_schedules(docs).write.mode("errorifexists").parquet(f"{output}/rejects")
+    return flat.select(*ingest.FLAT_SCHEDULE_COLUMNS)
+
+
+def clean_game_feeds(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Clean every stored game feed; export CSV by game date with nulls as N/A."""
+    feeds = read_table(spark, tables_dir, "game_feeds")
+    output = output or scratch_path(spark, "clean_game_feeds")
+    clean = ingest.clean_game_feeds(feeds).checkpoint()
+    d = F.col("request_date")
+    export = clean.select(*ingest.CLEAN_FEED_COLUMNS, F.year(d).alias("year"),
+                          F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"], null_value="N/A")
+    return clean.select(*ingest.CLEAN_FEED_COLUMNS)
+
+
+def game_lineup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = read_table(spark, tables_dir, "game_feeds")
+    return ingest.game_lineup_entries(ingest.clean_game_feeds(feeds))
+
+
+def classify_game_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.classify_game_fetches(read_table(spark, tables_dir, "game_feeds"))
+
+
+def latest_schedule_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.latest_schedule_documents(read_table(spark, tables_dir, "schedule_docs"))
+
+
+def merge_game_feeds(spark: SparkSession, feeds: DataFrame, target: str) -> DataFrame:
+    """Merge fetched feeds into the keyed tables at ``target`` and return the latest table.
+
+    ``<target>/versions`` keeps each distinct stored version once (by request
+    month), ``<target>/latest`` one row per object key.  Merging batches one by
+    one gives the same tables as merging them all at once.
+    """
+    month = F.date_format("request_date", "yyyy-MM").alias("request_month")
+    versions = ingest.feed_versions(feeds).select("*", month)
+    merge_into(spark, versions, f"{target}/versions", "request_month",
+               lambda df: df.dropDuplicates())
+    touched = versions.select("request_month").distinct()
+    ledger = spark.read.parquet(f"{target}/versions").join(touched, "request_month", "left_semi")
+    latest = ingest.latest_game_feeds(ledger.drop("request_month")).select("*", month)
+    (latest.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("request_month").parquet(f"{target}/latest"))
+    return spark.read.parquet(f"{target}/latest").drop("request_month")
+
+
+def latest_game_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the newest stored feed per game object, merged into a keyed target table."""
+    feeds = read_table(spark, tables_dir, "game_feeds")
+    return merge_game_feeds(spark, feeds, target or scratch_path(spark, "latest_game_feeds"))
+
+
+def quarantine_bad_inputs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """List every unreadable document, feed body and packed cell; save the rejects table."""
+    bad = ingest.quarantine_bad_inputs(read_table(spark, tables_dir, "schedule_docs"),
+                                       read_table(spark, tables_dir, "game_feeds"),
+                                       read_table(spark, tables_dir, "daily_packed"))
+    output = output or scratch_path(spark, "rejects")
+    bad.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
+def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str) -> DataFrame:
+    """Merge one batch of packed dump rows into the (date, player) engagement table.
+
+    Among distinct records of one key the greatest (target1..target4), compared
+    in order with NULL lowest, is kept, so repeats and re-sent days change
+    nothing.  Unreadable cells of the batch are appended to ``<target>/rejects``.
+    """
+    records = unpack_batch_engagement(packed).select(
+        "dailyDataDate", "playerId", "target1", "target2", "target3", "target4",
+        F.date_format("dailyDataDate", "yyyy-MM").alias("month"))
+
+    def best(df: DataFrame) -> DataFrame:
+        t = F.struct("target1", "target2", "target3", "target4")
+        out = df.groupBy("dailyDataDate", "playerId", "month").agg(F.max(t).alias("_t"))
+        return out.select("dailyDataDate", "playerId", "_t.*", "month")
+
+    merge_into(spark, records, f"{target}/table", "month", best)
+    bad = invalid_cells(packed.select("date", "nextDayPlayerEngagement"),
+                        ["nextDayPlayerEngagement"])
+    bad.write.mode("append").parquet(f"{target}/rejects")
+    return spark.read.parquet(f"{target}/table").drop("month")
+
+
+def unpack_batch_engagement(packed: DataFrame) -> DataFrame:
+    """Engagement records of a batch of dump rows (repeats are settled by the merge)."""
+    return unpack_column(packed, "nextDayPlayerEngagement", schemas.ENGAGEMENT_FIELDS)
+
+
+def upsert_daily_engagement(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    packed = read_table(spark, tables_dir, "daily_packed")
+    return merge_daily_engagement(spark, packed, target or scratch_path(spark, "daily_engagement"))
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_schedule_flatten(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Run the schedule-flattening stream over everything that has landed, then read its output."""
+    output = output or scratch_path(spark, "stream_schedule_flatten")
+    like = read_table(spark, tables_dir, "schedule_docs")
+    docs = pipelines.file_stream(spark, tables_dir, "schedule_docs.parquet", like)
+    _await(pipelines.flatten_schedules_stream(docs, f"{output}/flat", f"{output}/rejects",
+                                              f"{output}/_checkpoint"))
+    return spark.read.parquet(f"{output}/flat").select(*pipelines.STREAM_FLAT_COLUMNS)
+
+
+def stream_fetch_outcome_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    output = output or scratch_path(spark, "stream_fetch_outcome_counts")
+    like = read_table(spark, tables_dir, "game_feeds")
+    feeds = pipelines.file_stream(spark, tables_dir, "game_feeds.parquet", like)
+    _await([pipelines.fetch_outcome_counts_stream(feeds, f"{output}/table", f"{output}/_checkpoint")])
+    return spark.read.parquet(f"{output}/table").select("request_date", "outcome", "fetches")
+
+
+def stream_latest_game_status(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    output = output or scratch_path(spark, "stream_latest_game_status")
+    like = read_table(spark, tables_dir, "schedule_docs")
+    docs = pipelines.file_stream(spark, tables_dir, "schedule_docs.parquet", like)
+    _await([pipelines.latest_game_status_stream(docs, f"{output}/table", f"{output}/_checkpoint")])
+    return spark.read.parquet(f"{output}/table").select(
+        "gamePk", "date", "game_state", "detailed_state", "home_score", "away_score", "fetched_at")

@@ -15,17 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout import schemas
-from dugout.catalog import bounded_broadcast
 from dugout.functions.columns import (
     innings_as_fraction, month_bucket, no_hitter_flag, pitching_game_score, row_mean,
     streak_lengths, to_date_iso,
 )
 from dugout.operators.sequences import rows_since_flag
 
-# The seasons table holds one row per year; far below this bound.
-SEASONS_BROADCAST_MAX_ROWS = 10_000
-
-
 def season_bounds(seasons: DataFrame) -> DataFrame:
     """Seasons with their phase boundaries read as dates."""
     return seasons.select(F.col("seasonId").alias("_seasonId"),
@@ -42,7 +37,9 @@ def with_season_labels(df: DataFrame, date_col: str, seasons: DataFrame) -> Data
     'Between Reg and Postseason', up to the postseason end 'Postseason', and
     'Offseason' after it.
     """
-    bounds = bounded_broadcast(season_bounds(seasons), SEASONS_BROADCAST_MAX_ROWS)
+    # The seasons table is one row per year; Spark broadcasts it from its file
+    # statistics, and falls back to a shuffle join if it ever outgrows the limit.
+    bounds = season_bounds(seasons)
     d = F.col(date_col)
     joined = df.join(bounds, F.year(d) == F.col("_seasonId"), "left")
     b = {c: F.col(f"_{c}") for c in schemas.SEASON_BOUNDS}
@@ -57,8 +54,8 @@ def with_season_labels(df: DataFrame, date_col: str, seasons: DataFrame) -> Data
              .when(d < b["postSeasonStartDate"], "Between Reg and Postseason")
              .when(d <= b["postSeasonEndDate"], "Postseason")
              .otherwise("Offseason"))
-    out = joined.withColumn("inSeason", in_season).withColumn("seasonPart", phase)
-    return out.drop("_seasonId", *[f"_{c}" for c in schemas.SEASON_BOUNDS])
+    kept = [c for c in df.columns]
+    return joined.select(*kept, in_season.alias("inSeason"), phase.alias("seasonPart"))
 
 
 def season_calendar(engagement: DataFrame, seasons: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout import schemas
-from dugout.functions.columns import convert, to_date_compact
+from dugout.functions.columns import convert_sql, to_date_compact
 
 
 def record_array_schema(fields: Sequence[tuple[str, str]]) -> T.ArrayType:
@@ -49,9 +49,9 @@ def unpack_column(packed: DataFrame, column: str, fields: Sequence[tuple[str, st
         to_date_compact(F.col("date")).alias("dailyDataDate"),
         F.inline(parse_record_cell(F.col(column), fields)),
     )
-    return exploded.select(
+    return exploded.selectExpr(
         "dailyDataDate",
-        *[convert(F.col(name), kind).alias(renames.get(name, name)) for name, kind in fields],
+        *[f"{convert_sql(name, kind)} AS `{renames.get(name, name)}`" for name, kind in fields],
     )
 
 
