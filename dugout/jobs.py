@@ -21,45 +21,71 @@ from dugout.session import scratch_path
 from dugout.sources import files
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
+from dugout.functions import columns as column_functions
+from dugout.operators import sequences
+from dugout.sources import packed as packed_source
 from dugout.sources.packed import PackedDump, invalid_cells, unpack_column
+from dugout.sources.staging import Stage
 from dugout.streaming import pipelines
 
+# Modules whose code decides the content of the staged tables.
+STAGED_CODE = (features, packed_source, sequences, schemas, column_functions)
+
 
 class EngagementStudy:
     """The packed dump and dimensions of one tables folder, with the derived tables.
 
-    Each accessor builds a new lazy plan from the same source DataFrames, so
-    one query's plan reuses the shared scans and exchanges.
+    With ``staged=True`` (the default) each derived table -- engagement records,
+    rosters, day statistics, team-day statistics, calendar, in-season standings
+    and the panel -- is built once per input and code version and kept as
+    Parquet below the checkpoint root (see ``sources.staging``); later jobs read
+    it instead of re-parsing the whole dump.  ``staged=False`` derives
+    everything from the raw tables inside one lazy plan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    INPUTS = ("daily_packed", "seasons", "teams", "players")
+
+    def __init__(self, spark: SparkSession, tables_dir: str, staged: bool = True):
         self.spark = spark
         self.dump = PackedDump(read_table(spark, tables_dir, "daily_packed"))
         self.seasons = read_table(spark, tables_dir, "seasons")
         self.teams = read_table(spark, tables_dir, "teams")
         self.players = read_table(spark, tables_dir, "players")
+        self._stage = None
+        if staged:
+            paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in self.INPUTS]
+            self._stage = Stage(spark, paths, STAGED_CODE)
+
+    def _staged(self, name: str, build) -> DataFrame:
+        return self._stage.table(name, build) if self._stage is not None else build()
 
     def engagement(self) -> DataFrame:
-        return self.dump.engagement()
+        return self._staged("engagement", self.dump.engagement)
+
+    def rosters(self) -> DataFrame:
+        return self._staged("rosters", self.dump.rosters)
 
     def calendar(self) -> DataFrame:
-        return features.season_calendar(self.engagement(), self.seasons)
+        return self._staged("calendar",
+                            lambda: features.season_calendar(self.engagement(), self.seasons))
 
     def game_stats(self) -> DataFrame:
         return features.player_game_stats(self.dump.player_box_scores())
 
     def day_stats(self) -> DataFrame:
-        return features.player_day_stats(self.game_stats())
+        return self._staged("day_stats", lambda: features.player_day_stats(self.game_stats()))
 
     def team_days(self) -> DataFrame:
-        return features.team_day_stats(self.dump.games(), self.dump.team_box_scores())
+        return self._staged("team_days", lambda: features.team_day_stats(
+            self.dump.games(), self.dump.team_box_scores()))
 
     def standings(self) -> DataFrame:
-        return features.in_season_standings(self.dump.standings(), self.calendar())
+        return self._staged("standings", lambda: features.in_season_standings(
+            self.dump.standings(), self.calendar()))
 
     def panel(self) -> DataFrame:
-        return features.engagement_panel(self.engagement(), self.dump.rosters(),
-                                         self.day_stats(), self.seasons)
+        return self._staged("panel", lambda: features.engagement_panel(
+            self.engagement(), self.rosters(), self.day_stats(), self.seasons))
 
     def game_day_rows(self) -> DataFrame:
         return analyses.game_day_rows(self.panel(), self.day_stats(), self.team_days())
@@ -74,7 +100,7 @@ def unpack_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpack_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EngagementStudy(spark, tables_dir).dump.rosters()
+    return EngagementStudy(spark, tables_dir).rosters()
 
 
 def unpack_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +128,11 @@ def player_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EngagementStudy(spark, tables_dir).day_stats()
 
 
+def roster_stint_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster day numbered within the player's run of equal team and status."""
+    return features.roster_stint_runs(EngagementStudy(spark, tables_dir).rosters())
+
+
 def team_game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.team_game_results(EngagementStudy(spark, tables_dir).dump.games())
 
@@ -335,7 +366,8 @@ def flatten_schedules(spark: SparkSession, tables_dir: str, output: str | None =
     d = F.col("request_date")
     export = flat.select(*ingest.FLAT_SCHEDULE_COLUMNS, F.year(d).alias("year"),
                          F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
-    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"])
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"],
+                                spread_col="doc_id")
     rejected_schedules(docs).write.mode("errorifexists").parquet(f"{output}/rejects")
     return flat.select(*ingest.FLAT_SCHEDULE_COLUMNS)
 
@@ -348,7 +380,8 @@ def clean_game_feeds(spark: SparkSession, tables_dir: str, output: str | None =
     d = F.col("request_date")
     export = clean.select(*ingest.CLEAN_FEED_COLUMNS, F.year(d).alias("year"),
                           F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
-    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"], null_value="N/A")
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"], null_value="N/A",
+                                spread_col="object_key")
     return clean.select(*ingest.CLEAN_FEED_COLUMNS)
 
 

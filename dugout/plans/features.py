@@ -19,7 +19,7 @@ from dugout.functions.columns import (
     innings_as_fraction, month_bucket, no_hitter_flag, pitching_game_score, row_mean,
     streak_lengths, to_date_iso,
 )
-from dugout.operators.sequences import rows_since_flag
+from dugout.operators.sequences import rows_since_flag, run_position
 
 def season_bounds(seasons: DataFrame) -> DataFrame:
     """Seasons with their phase boundaries read as dates."""
@@ -103,6 +103,20 @@ def player_day_stats(game_stats: DataFrame) -> DataFrame:
     )
 
 
+def roster_stint_runs(rosters: DataFrame) -> DataFrame:
+    """Position of each roster day inside its run of consecutive equal (team, status) rows.
+
+    Rows are ordered per player by date, team and status code; a NULL team or
+    status never continues a run.  Rows count, so an off-season gap does not
+    break a run.
+    """
+    rows = rosters.select("playerId", F.col("dailyDataDate").alias("date"), "teamId", "statusCode")
+    order = [F.col("date").asc(), F.col("teamId").asc_nulls_first(),
+             F.col("statusCode").asc_nulls_first()]
+    return run_position(rows, ["playerId"], order, month_bucket(F.col("date")),
+                        ["teamId", "statusCode"], "runPosition")
+
+
 def scored_games(games: DataFrame) -> DataFrame:
     return games.where(F.col("gameType").isin(*schemas.SCORED_GAME_TYPES)
                        & F.col("homeScore").isNotNull() & F.col("awayScore").isNotNull())

@@ -1,0 +1,84 @@
+"""Staged (materialized) copies of derived tables.
+
+Many analyses start from the same derived tables (the engagement panel, the
+day statistics, ...).  Re-deriving them means re-parsing the whole packed dump
+each time; instead each derived table is written once as Parquet below the
+checkpoint root and read back by every later job.
+
+A staged copy is keyed by a signature of its input files (path, size and
+modification time) and of the source code that builds it, so new input data
+or changed logic leads to a new copy and never to stale results.  A copy is
+built in a private folder and published with a single rename, so concurrent
+jobs never see a half-written table.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import inspect
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dugout.session import checkpoint_root
+
+
+STAGE_NAMESPACE_KEY = "spark.dugout.stageNamespace"
+
+
+def _hadoop(spark: SparkSession):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm, conf
+
+
+def input_signature(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """(path, size, modification time) of every file below ``paths``."""
+    jvm, conf = _hadoop(spark)
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                           f"{status.getModificationTime()}")
+    return sorted(entries)
+
+
+def code_signature(objects: Sequence[object]) -> list[str]:
+    """Source text of the modules that build a staged table."""
+    return [inspect.getsource(inspect.getmodule(o)) for o in objects]
+
+
+class Stage:
+    """Builds a derived table once per input and code signature and reads it back."""
+
+    def __init__(self, spark: SparkSession, inputs: Sequence[str], code: Sequence[object]):
+        self.spark = spark
+        digest = hashlib.sha256()
+        # An optional namespace (spark.dugout.stageNamespace) separates staged
+        # copies of otherwise identical runs, e.g. to time a cold build.
+        namespace = spark.conf.get(STAGE_NAMESPACE_KEY, "")
+        for part in [namespace] + input_signature(spark, inputs) + code_signature(code):
+            digest.update(part.encode("utf-8"))
+            digest.update(b"\0")
+        self.root = f"{checkpoint_root(spark)}/dugout/staged/{digest.hexdigest()[:24]}"
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The staged table ``name``, building and publishing it first if needed."""
+        jvm, conf = _hadoop(self.spark)
+        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = final.getFileSystem(conf)
+        if not fs.exists(final):
+            private = jvm.org.apache.hadoop.fs.Path(
+                f"{self.root}/_building/{name}-{jvm.java.util.UUID.randomUUID().toString()}")
+            build().write.mode("errorifexists").parquet(private.toString())
+            fs.mkdirs(final.getParent())
+            if not fs.rename(private, final):
+                if not fs.exists(final):
+                    raise RuntimeError(f"could not publish staged table {name} at {final}")
+                # Another job published the same table first; drop this run's copy.
+                fs.delete(private, True)
+        return self.spark.read.parquet(final.toString())
