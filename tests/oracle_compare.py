@@ -1,0 +1,61 @@
+"""Run reference SQL on DuckDB over a tables folder and compare with a Spark result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ("seasons", "teams", "players", "schedule_docs", "game_feeds", "daily_packed")
+
+
+def duck_rows(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(r[i] for i in idx) for r in rel.fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, (dt.datetime, dt.date)):
+        return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{v:.6g}"))
+        else:
+            out.append((2, str(v)))
+    return out
+
+
+def assert_same_rows(spark_rows: list[tuple], duck: list[tuple], rel: float = 1e-7,
+                     abs_tol: float = 1e-9) -> None:
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in duck), key=_key)
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
+    for x, y in zip(a, b):
+        for u, w in zip(x, y):
+            if isinstance(u, float) or isinstance(w, float):
+                assert u is not None and w is not None, (x, y)
+                assert math.isclose(u, w, rel_tol=rel, abs_tol=abs_tol), (x, y)
+            else:
+                assert u == w, (x, y)
