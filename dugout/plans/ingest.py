@@ -219,8 +219,9 @@ def feed_versions(feeds: DataFrame) -> DataFrame:
 
 def latest_game_feeds(versions: DataFrame) -> DataFrame:
     """Per object key: the newest version (ties: body sorting last) and the number of versions."""
+    # Remaining ties (same time and body) go to the greater game key, then date.
     newest = F.max_by(F.struct("game_pk", "request_date", "fetched_at", "body"),
-                      F.struct("fetched_at", "body"))
+                      F.struct("fetched_at", "body", "game_pk", "request_date"))
     out = versions.groupBy("object_key").agg(newest.alias("_l"),
                                              F.count(F.lit(1)).alias("versions"))
     return out.select("object_key", "_l.game_pk", "_l.request_date", "_l.fetched_at", "_l.body",

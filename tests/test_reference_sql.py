@@ -7,6 +7,7 @@ import pytest
 from dugout import jobs
 from dugout.plans import analyses_sql as A
 from dugout.plans import features_sql as F
+from dugout.plans import ingest_sql as I
 from oracle_compare import assert_same_rows, duck_rows
 
 CASES = {
@@ -54,6 +55,19 @@ CASES = {
     "player_baseline_blend": (jobs.player_baseline_blend, A.PLAYER_BASELINE_BLEND_SQL),
     "autocorrelation_by_lag": (jobs.autocorrelation_by_lag, A.AUTOCORRELATION_BY_LAG_SQL),
     "autocorrelation_summary": (jobs.autocorrelation_summary, A.AUTOCORRELATION_SUMMARY_SQL),
+    "unpack_games": (jobs.unpack_games, I.UNPACK_GAMES_SQL),
+    "unpack_standings": (jobs.unpack_standings, I.UNPACK_STANDINGS_SQL),
+    "unpack_team_box_scores": (jobs.unpack_team_box_scores, I.UNPACK_TEAM_BOX_SCORES_SQL),
+    "target_pairs": (jobs.target_pairs, I.TARGET_PAIRS_SQL),
+    "column_profile": (jobs.column_profile, I.COLUMN_PROFILE_SQL),
+    "classify_game_fetches": (jobs.classify_game_fetches, I.CLASSIFY_GAME_FETCHES_SQL),
+    "clean_game_feeds": (jobs.clean_game_feeds, I.CLEAN_GAME_FEEDS_SQL),
+    "game_lineup_entries": (jobs.game_lineup_entries, I.GAME_LINEUP_ENTRIES_SQL),
+    "latest_game_feeds": (jobs.latest_game_feeds, I.LATEST_GAME_FEEDS_SQL),
+    "latest_schedule_documents": (jobs.latest_schedule_documents, I.LATEST_SCHEDULE_DOCUMENTS_SQL),
+    "flatten_schedules": (jobs.flatten_schedules, I.FLATTEN_SCHEDULES_SQL),
+    "build_game_index": (jobs.build_game_index, I.BUILD_GAME_INDEX_SQL),
+    "quarantine_bad_inputs": (jobs.quarantine_bad_inputs, I.QUARANTINE_BAD_INPUTS_SQL),
 }
 
 
