@@ -8,9 +8,11 @@ fields themselves are parsed once with a declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.sources.files import scan_raw_documents
+
 SIDE_DDL = ("struct<team: struct<id: bigint, name: string>, "
             "leagueRecord: struct<wins: bigint, losses: bigint, pct: string>, "
             "score: bigint, isWinner: boolean>")
@@ -68,6 +70,20 @@ def request_date_from_path(path: Column) -> Column:
     return F.call_function("try_to_date", text, F.lit("y-M-d"))
 
 
+def schedule_documents_from_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule documents stored one file per day under ``root`` (``.../Y/M/D.json``).
+
+    Only ``.json`` files are read, each whole; the request date comes from the
+    file path.  The result has the columns of the ``schedule_docs`` table, with
+    a hash of path and body as ``doc_id`` and the file time as ``fetched_at``.
+    """
+    raw = scan_raw_documents(spark, root, "*.json")
+    return raw.select(
+        F.xxhash64("path", "body").alias("doc_id"), "path",
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("http_status"), "body")
+
+
 def parsed_schedules(docs: DataFrame) -> DataFrame:
     """Valid schedule documents with their request date, parsed document and ``ex`` marker."""
     keys = object_keys(F.col("body"))
