@@ -24,7 +24,7 @@ from dugout.sources.keyed import merge_into
 from dugout.functions import columns as column_functions
 from dugout.operators import sequences
 from dugout.sources import packed as packed_source
-from dugout.sources.packed import PackedDump, invalid_cells, unpack_column
+from dugout.sources.packed import PackedDump, ParsedDump, invalid_cells, unpack_column
 from dugout.sources.staging import Stage
 from dugout.streaming import pipelines
 
@@ -59,29 +59,35 @@ class EngagementStudy:
     def _staged(self, name: str, build) -> DataFrame:
         return self._stage.table(name, build) if self._stage is not None else build()
 
+    def parsed(self) -> ParsedDump:
+        """The de-duplicated dump with every cell parsed once (staged when staging is on)."""
+        if self._stage is None:
+            return self.dump
+        return ParsedDump(self._staged("parsed_dump", lambda: self.dump.parsed))
+
     def engagement(self) -> DataFrame:
-        return self._staged("engagement", self.dump.engagement)
+        return self._staged("engagement", lambda: self.parsed().engagement())
 
     def rosters(self) -> DataFrame:
-        return self._staged("rosters", self.dump.rosters)
+        return self._staged("rosters", lambda: self.parsed().rosters())
 
     def calendar(self) -> DataFrame:
         return self._staged("calendar",
                             lambda: features.season_calendar(self.engagement(), self.seasons))
 
     def game_stats(self) -> DataFrame:
-        return features.player_game_stats(self.dump.player_box_scores())
+        return features.player_game_stats(self.parsed().player_box_scores())
 
     def day_stats(self) -> DataFrame:
         return self._staged("day_stats", lambda: features.player_day_stats(self.game_stats()))
 
     def team_days(self) -> DataFrame:
         return self._staged("team_days", lambda: features.team_day_stats(
-            self.dump.games(), self.dump.team_box_scores()))
+            self.parsed().games(), self.parsed().team_box_scores()))
 
     def standings(self) -> DataFrame:
         return self._staged("standings", lambda: features.in_season_standings(
-            self.dump.standings(), self.calendar()))
+            self.parsed().standings(), self.calendar()))
 
     def panel(self) -> DataFrame:
         return self._staged("panel", lambda: features.engagement_panel(
@@ -104,15 +110,25 @@ def unpack_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpack_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EngagementStudy(spark, tables_dir).dump.games()
+    return EngagementStudy(spark, tables_dir).parsed().games()
 
 
 def unpack_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EngagementStudy(spark, tables_dir).dump.standings()
+    return EngagementStudy(spark, tables_dir).parsed().standings()
 
 
 def unpack_team_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EngagementStudy(spark, tables_dir).dump.team_box_scores()
+    return EngagementStudy(spark, tables_dir).parsed().team_box_scores()
+
+
+def unpack_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award records of the packed dump, one typed row per award and day."""
+    return EngagementStudy(spark, tables_dir).parsed().awards()
+
+
+def unpack_player_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player box score records of the packed dump with every batting and pitching field typed."""
+    return EngagementStudy(spark, tables_dir).parsed().player_box_scores()
 
 
 def season_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +150,7 @@ def roster_stint_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.team_game_results(EngagementStudy(spark, tables_dir).dump.games())
+    return features.team_game_results(EngagementStudy(spark, tables_dir).parsed().games())
 
 
 def team_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

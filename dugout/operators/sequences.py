@@ -34,7 +34,8 @@ def _null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
 def position_scan(df: DataFrame, entity: Sequence[str], order: Sequence[Column],
                   chunk: Column, flag: Column | None = None,
                   change_of: Sequence[str] | None = None,
-                  position_col: str = "_pos", last_flag_col: str = "_last_flag") -> DataFrame:
+                  position_col: str = "_pos", last_flag_col: str = "_last_flag",
+                  materialize: bool = True) -> DataFrame:
     """Add a 1-based position per entity and the position of the latest flagged row.
 
     ``order`` must order rows within an entity, and ``chunk`` must be
@@ -45,6 +46,10 @@ def position_scan(df: DataFrame, entity: Sequence[str], order: Sequence[Column],
     NULL never equals anything (so the first row, and any row with a NULL, is
     flagged).  ``last_flag_col`` is the position of the latest flagged row at or
     before each row, NULL when there is none.
+
+    With ``materialize`` the chunk-numbered rows are checkpointed once (an
+    eager step), so the rows and their chunk summaries do not each recompute
+    the input.
     """
     if (flag is None) == (change_of is None):
         raise ValueError("give exactly one of flag or change_of")
@@ -62,6 +67,10 @@ def position_scan(df: DataFrame, entity: Sequence[str], order: Sequence[Column],
         rows = rows.withColumn("_lflag", F.when(F.col("_lpos") > 1,
                                                 ~F.coalesce(same, F.lit(False))))
     rows = rows.withColumn("_llast", F.max(F.when(F.col("_lflag"), F.col("_lpos"))).over(upto))
+    if materialize:
+        # Both the rows and their chunk summaries read this; a checkpoint keeps
+        # the (often join-heavy) input from being computed twice and cuts lineage.
+        rows = rows.checkpoint()
 
     summary_aggs = [F.count(F.lit(1)).alias("_n"),
                     F.max(F.when(F.col("_lflag"), F.col("_lpos"))).alias("_clast")]

@@ -95,9 +95,11 @@ def player_day_stats(game_stats: DataFrame) -> DataFrame:
     """Per (date, playerId): games, teams, lowest game team and 30 sums (NULLs count as 0)."""
     sums = [F.coalesce(F.sum(F.col(name).cast("double")), F.lit(0.0)).alias(name)
             for name in schemas.PLAYER_DAY_SUMS]
+    # Distinct games and teams of one player-day are a handful; exact set sizes
+    # avoid the row expansion Spark uses for several distinct counts at once.
     return game_stats.groupBy("date", "playerId").agg(
-        F.count_distinct("gamePk").alias("numGames"),
-        F.count_distinct("gameTeamId").alias("numTeams"),
+        F.size(F.collect_set("gamePk")).cast("bigint").alias("numGames"),
+        F.size(F.collect_set("gameTeamId")).cast("bigint").alias("numTeams"),
         F.min("gameTeamId").alias("gameTeamId"),
         *sums,
     )

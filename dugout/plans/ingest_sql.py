@@ -30,6 +30,8 @@ UNPACK_TEAM_BOX_SCORES_SQL = with_panel(
     "hits AS hitsTeam, plateAppearances AS plateAppearancesTeam, "
     "runsPitching AS runsPitchingTeam FROM tbs_u")
 
+UNPACK_PLAYER_BOX_SCORES_SQL = with_panel("SELECT * FROM pbs")
+
 TARGET_PAIRS_SQL = with_panel("""
 SELECT date, pair, x, y FROM (
   WITH d AS (SELECT date, avg(target1) AS t1, avg(target2) AS t2, avg(target3) AS t3,

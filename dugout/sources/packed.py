@@ -80,48 +80,70 @@ FIELDS_BY_COLUMN: dict[str, Sequence[tuple[str, str]]] = {
 }
 
 
-class PackedDump:
-    """Typed views over one packed daily dump.
+class ParsedDump:
+    """Typed sub-tables of a parsed dump (one row per dump row, one record array per cell).
 
-    ``rows`` is the dump with whole-row repeats removed.  Each property builds
-    a new lazy DataFrame over it; the plans stay declarative, so Catalyst prunes
-    everything a query does not use.
+    The parsed dump may be a lazy plan or a staged Parquet copy; either way each
+    sub-table is one ``inline`` of its column plus a projection of conversions,
+    so a query reads only the arrays it uses.
     """
 
-    def __init__(self, packed: DataFrame):
-        self.raw = packed
-        self.rows = packed.dropDuplicates()
+    def __init__(self, parsed: DataFrame):
+        self.parsed = parsed
+
+    def records(self, column: str, fields: Sequence[tuple[str, str]],
+                renames: dict[str, str] | None = None) -> DataFrame:
+        renames = renames or {}
+        exploded = self.parsed.select("dailyDataDate", F.inline(F.col(column)))
+        return exploded.selectExpr(
+            "dailyDataDate",
+            *[f"{convert_sql(name, kind)} AS `{renames.get(name, name)}`" for name, kind in fields])
 
     def engagement(self) -> DataFrame:
-        return unpack_column(self.rows, "nextDayPlayerEngagement", schemas.ENGAGEMENT_FIELDS)
+        return self.records("nextDayPlayerEngagement", schemas.ENGAGEMENT_FIELDS)
 
     def rosters(self) -> DataFrame:
-        df = unpack_column(self.rows, "rosters", schemas.ROSTER_FIELDS)
+        df = self.records("rosters", schemas.ROSTER_FIELDS)
         return df.select("dailyDataDate", "playerId", "teamId", "statusCode", "status")
 
     def games(self) -> DataFrame:
-        df = unpack_column(self.rows, "games", schemas.GAME_FIELDS)
+        df = self.records("games", schemas.GAME_FIELDS)
         return df.select("dailyDataDate", "gamePk", "gameType", "season", "gameNumber",
                          "doubleHeader", "isTie", "detailedGameState", "homeId", "homeName",
                          "homeScore", "homeWinner", "awayId", "awayName", "awayScore",
                          "awayWinner")
 
     def player_box_scores(self) -> DataFrame:
-        return unpack_column(self.rows, "playerBoxScores", schemas.PLAYER_BOX_FIELDS)
+        return self.records("playerBoxScores", schemas.PLAYER_BOX_FIELDS)
 
     def team_box_scores(self) -> DataFrame:
         renames = {name: f"{name}Team" for name in schemas.TEAM_BOX_STATS}
-        df = unpack_column(self.rows, "teamBoxScores", schemas.TEAM_BOX_FIELDS, renames)
+        df = self.records("teamBoxScores", schemas.TEAM_BOX_FIELDS, renames)
         return df.select("dailyDataDate", "gamePk", "teamId", "home",
                          *[f"{name}Team" for name in schemas.TEAM_BOX_STATS])
 
     def standings(self) -> DataFrame:
-        df = unpack_column(self.rows, "standings", schemas.STANDINGS_FIELDS)
+        df = self.records("standings", schemas.STANDINGS_FIELDS)
         return df.select("dailyDataDate", "teamId", "divisionId", "streakCode", "divisionRank",
                          "leagueRank", "wildCardRank", "wins", "losses", "pct")
 
     def awards(self) -> DataFrame:
-        return unpack_column(self.rows, "awards", schemas.AWARD_FIELDS)
+        return self.records("awards", schemas.AWARD_FIELDS)
+
+
+class PackedDump(ParsedDump):
+    """Typed views over one packed daily dump.
+
+    ``rows`` is the dump with whole-row repeats removed and ``parsed`` those
+    rows with every cell parsed once into an array of text-field records (NULL
+    for NULL, non-array or malformed cells).  The plans stay declarative, so
+    Catalyst prunes everything a query does not use.
+    """
+
+    def __init__(self, packed: DataFrame):
+        self.raw = packed
+        self.rows = packed.dropDuplicates()
+        super().__init__(parse_dump(self.rows))
 
     def invalid_cells(self) -> DataFrame:
         return invalid_cells(self.rows)
@@ -132,3 +154,11 @@ class PackedDump:
         parsed = F.when(is_json_array_text(cell),
                         F.from_json(cell, T.ArrayType(T.MapType(T.StringType(), T.StringType()))))
         return self.rows.select(F.explode(parsed).alias("record"))
+
+
+def parse_dump(rows: DataFrame) -> DataFrame:
+    """Each dump row with its date and every cell parsed into an array of records."""
+    return rows.select(
+        "date", to_date_compact(F.col("date")).alias("dailyDataDate"),
+        *[parse_record_cell(F.col(name), fields).alias(name)
+          for name, fields in FIELDS_BY_COLUMN.items()])

@@ -59,6 +59,7 @@ CASES = {
     "unpack_standings": (jobs.unpack_standings, I.UNPACK_STANDINGS_SQL),
     "unpack_team_box_scores": (jobs.unpack_team_box_scores, I.UNPACK_TEAM_BOX_SCORES_SQL),
     "target_pairs": (jobs.target_pairs, I.TARGET_PAIRS_SQL),
+    "unpack_player_box_scores": (jobs.unpack_player_box_scores, I.UNPACK_PLAYER_BOX_SCORES_SQL),
     "column_profile": (jobs.column_profile, I.COLUMN_PROFILE_SQL),
     "classify_game_fetches": (jobs.classify_game_fetches, I.CLASSIFY_GAME_FETCHES_SQL),
     "clean_game_feeds": (jobs.clean_game_feeds, I.CLEAN_GAME_FEEDS_SQL),
