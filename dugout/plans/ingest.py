@@ -13,10 +13,11 @@ Everything here is a per-row projection or a keyed aggregation:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.columns import to_long
+from dugout.operators.numbering import serial_numbers
 from dugout.sources.documents import (
     FEED_DDL, INVALID_GAME_KEY_ERROR, LINEUP_COLUMNS, is_json_object, object_keys,
     parsed_schedules, schedule_games, usable_feeds,
@@ -108,41 +109,26 @@ def flatten_schedules(docs: DataFrame) -> DataFrame:
 
 
 def game_keys(docs: DataFrame) -> DataFrame:
-    """(Date, GamePk, doc_id) for every listed game with a non-zero key; no de-duplication."""
+    """(Date, GamePk, doc_id, listing) for every listed game with a non-zero key.
+
+    ``listing`` is the game's position in its document.  Nothing is de-duplicated.
+    """
     parsed = parsed_schedules(docs)
     games = parsed.select("doc_id", F.col("request_date").alias("Date"),
-                          F.explode(schedule_games(parsed)).alias("_a"))
+                          F.posexplode(schedule_games(parsed)).alias("listing", "_a"))
     pk = F.col("_a")["g"]["gamePk"]
-    return games.where(pk.isNotNull() & (pk != 0)).select("Date", pk.alias("GamePk"), "doc_id")
-
-
-def serial_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number all rows 1..N without gaps in ``order``.
-
-    A range-partitioned sort spreads the rows; each partition's offset is the
-    sum of the row counts of the partitions before it, taken over a table with
-    one row per partition.  ``order`` should be total for a repeatable numbering.
-    """
-    sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    sorted_rows = sorted_rows.withColumn("_part", F.shiftright(F.col("_id"), 33))
-    sorted_rows = sorted_rows.withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33))
-    sorted_rows = sorted_rows.checkpoint()
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    # One row per partition of the sort.
-    numbered = sorted_rows.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("bigint")).drop(
-        "_id", "_part", "_local", "_off")
+    return games.where(pk.isNotNull() & (pk != 0)).select("Date", pk.alias("GamePk"), "doc_id",
+                                                          "listing")
 
 
 def game_index(docs: DataFrame) -> DataFrame:
     """SerialNumber, Date, GamePk for every scheduled game, numbered by (Date, GamePk, doc_id)."""
     keys = game_keys(docs)
+    # The listing position makes every sort key unique, so even a key listed
+    # many times in one document spreads over the range partitions.
     numbered = serial_numbers(keys, [F.col("Date").asc_nulls_last(), F.col("GamePk").asc(),
-                                     F.col("doc_id").asc()], "SerialNumber")
+                                     F.col("doc_id").asc(), F.col("listing").asc()],
+                              "SerialNumber")
     return numbered.select("SerialNumber", "Date", "GamePk")
 
 
