@@ -16,6 +16,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def load_catalog(spark: SparkSession, tables_dir: str,
+                 names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+    """Read the named tables and register each as a temporary view under its name."""
+    tables = {}
+    for name in names:
+        df = read_table(spark, tables_dir, name)
+        df.createOrReplaceTempView(name)
+        tables[name] = df
+    return tables
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 

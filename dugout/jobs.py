@@ -22,14 +22,15 @@ from dugout.sources import files
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
 from dugout.functions import columns as column_functions
-from dugout.operators import sequences
+from dugout.operators import autocorr, distribution, numbering, sequences
 from dugout.sources import packed as packed_source
 from dugout.sources.packed import PackedDump, ParsedDump, invalid_cells, unpack_column
 from dugout.sources.staging import Stage
 from dugout.streaming import pipelines
 
 # Modules whose code decides the content of the staged tables.
-STAGED_CODE = (features, packed_source, sequences, schemas, column_functions)
+STAGED_CODE = (features, analyses, packed_source, sequences, autocorr, distribution, numbering,
+               schemas, column_functions)
 
 
 class EngagementStudy:
@@ -93,6 +94,10 @@ class EngagementStudy:
         return self._staged("panel", lambda: features.engagement_panel(
             self.engagement(), self.rosters(), self.day_stats(), self.seasons))
 
+    def autocorrelation(self) -> DataFrame:
+        return self._staged("autocorrelation_by_lag",
+                            lambda: analyses.autocorrelation_by_lag(self.panel()))
+
     def game_day_rows(self) -> DataFrame:
         return analyses.game_day_rows(self.panel(), self.day_stats(), self.team_days())
 
@@ -317,16 +322,17 @@ def player_baseline_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def autocorrelation_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.autocorrelation_by_lag(EngagementStudy(spark, tables_dir).panel())
+    """Per player, the autocorrelation of daily mean engagement at row lags 0 to 30."""
+    return EngagementStudy(spark, tables_dir).autocorrelation()
 
 
 def autocorrelation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    by_lag = analyses.autocorrelation_by_lag(EngagementStudy(spark, tables_dir).panel())
+    by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
     return analyses.autocorrelation_histogram(spark, by_lag)
 
 
 def autocorrelation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    by_lag = analyses.autocorrelation_by_lag(EngagementStudy(spark, tables_dir).panel())
+    by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
     return analyses.autocorrelation_summary(spark, by_lag)
 
 

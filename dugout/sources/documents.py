@@ -70,20 +70,46 @@ def request_date_from_path(path: Column) -> Column:
     return F.call_function("try_to_date", text, F.lit("y-M-d"))
 
 
-def schedule_documents_from_tree(spark: SparkSession, root: str) -> DataFrame:
+def schedule_documents_from_tree(spark: SparkSession, root: str, first_year: int | None = None,
+                                 last_year: int | None = None) -> DataFrame:
     """Schedule documents stored one file per day under ``root`` (``.../Y/M/D.json``).
 
     Only ``.json`` files are read, each whole; the request date comes from the
-    file path.  The result has the columns of the ``schedule_docs`` table, with
-    a hash of path and body as ``doc_id`` and the file time as ``fetched_at``.
+    file path.  With ``first_year`` / ``last_year`` only the year folders in that
+    range are listed and read.  The result has the columns of the
+    ``schedule_docs`` table, with a hash of path and body as ``doc_id`` and the
+    file time as ``fetched_at``.
     """
-    raw = scan_raw_documents(spark, root, "*.json")
+    if first_year is not None or last_year is not None:
+        years = range(first_year or 1900, (last_year or 2100) + 1)
+        paths = existing_paths(spark, [f"{root.rstrip('/')}/{y}" for y in years]
+                               + [f"{root.rstrip('/')}/*/{y}" for y in years])
+        if not paths:
+            return scan_raw_documents(spark, root, "*.json").limit(0).select(
+                F.lit(None).cast("bigint").alias("doc_id"), "path",
+                F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+                F.lit(200).alias("http_status"), "body")
+        raw = scan_raw_documents(spark, paths, "*.json")
+    else:
+        raw = scan_raw_documents(spark, root, "*.json")
     return raw.select(
         F.xxhash64("path", "body").alias("doc_id"), "path",
         F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"), "body")
 
 
+def existing_paths(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """The folders matching any of the glob ``patterns`` (listing only, no reads)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for pattern in patterns:
+        p = jvm.org.apache.hadoop.fs.Path(pattern)
+        statuses = p.getFileSystem(conf).globStatus(p)
+        found += [st.getPath().toString() for st in (statuses or []) if st.isDirectory()]
+    return sorted(set(found))
+
+
 def parsed_schedules(docs: DataFrame) -> DataFrame:
     """Valid schedule documents with their request date, parsed document and ``ex`` marker."""
     keys = object_keys(F.col("body"))

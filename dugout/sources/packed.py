@@ -156,6 +156,27 @@ class PackedDump(ParsedDump):
         return self.rows.select(F.explode(parsed).alias("record"))
 
 
+def infer_record_schema(packed: DataFrame, column: str) -> T.StructType:
+    """Infer the record layout of a packed column that has no declared schema.
+
+    Every record of every readable cell takes part; Spark's JSON reader merges
+    the field types across all of them in a distributed pass.
+    """
+    records = packed.select(F.explode(F.when(
+        is_json_array_text(F.col(column)),
+        F.from_json(F.col(column), T.ArrayType(T.StringType())))).alias("record"))
+    return packed.sparkSession.read.json(records.rdd.map(lambda row: row.record)).schema
+
+
+def unpack_inferred(packed: DataFrame, column: str) -> DataFrame:
+    """Unpack a packed column with an inferred record schema, tagged with ``dailyDataDate``."""
+    schema = infer_record_schema(packed, column)
+    return packed.select(
+        to_date_compact(F.col("date")).alias("dailyDataDate"),
+        F.inline(F.when(is_json_array_text(F.col(column)),
+                        F.from_json(F.col(column), T.ArrayType(schema)))))
+
+
 def parse_dump(rows: DataFrame) -> DataFrame:
     """Each dump row with its date and every cell parsed into an array of records."""
     return rows.select(
