@@ -25,17 +25,3 @@ def load_catalog(spark: SparkSession, tables_dir: str,
         df.createOrReplaceTempView(name)
         tables[name] = df
     return tables
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame is
-    returned unchanged and Spark (with AQE) picks the join strategy from run-time
-    sizes, so a dimension that grows with the data never overwhelms executors.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -105,9 +105,18 @@ class EngagementStudy:
 # --- unpacking and feature tables -------------------------------------------------
 
 
-def unpack_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day engagement records of the packed dump, one typed row per player and day."""
-    return EngagementStudy(spark, tables_dir).engagement()
+def unpack_engagement(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Next-day engagement records of the packed dump, one typed row per player and day.
+
+    Unreadable engagement cells are reported (column and dump date) in
+    ``<output>/rejects`` instead of failing the job.
+    """
+    study = EngagementStudy(spark, tables_dir)
+    output = output or scratch_path(spark, "unpack_engagement")
+    bad = invalid_cells(study.dump.rows.select("date", "nextDayPlayerEngagement"),
+                        ["nextDayPlayerEngagement"])
+    bad.write.mode("errorifexists").parquet(f"{output}/rejects")
+    return study.engagement()
 
 
 def unpack_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ per-game and per-day player statistics, per-team results, in-season standings,
 the player-by-day engagement panel and the wide player-day table.
 
 Join strategy: facts are joined on ``(date, playerId)`` or ``(date, teamId)``
-and left to Spark's sort-merge / AQE choice; fixed dimensions such as the
-seasons table are broadcast behind a row-count check.
+and left to Spark's sort-merge / AQE choice; small dimensions such as the
+seasons table are broadcast by Spark from their size statistics.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dugout.functions.columns import (
 )
 from dugout.operators.sequences import rows_since_flag, run_position
 
+
 def season_bounds(seasons: DataFrame) -> DataFrame:
     """Seasons with their phase boundaries read as dates."""
     return seasons.select(F.col("seasonId").alias("_seasonId"),

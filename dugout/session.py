@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private
+        # folder of this process is as durable as its executors.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dugout-checkpoints-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
