@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from dugout import schemas
 from dugout.catalog import read_table
+from dugout.functions import columns as column_functions
+from dugout.operators import autocorr, distribution, numbering, sequences
 from dugout.plans import analyses, features, ingest
 from dugout.session import scratch_path
 from dugout.sources import files
+from dugout.sources import packed as packed_source
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
-from dugout.functions import columns as column_functions
-from dugout.operators import autocorr, distribution, numbering, sequences
-from dugout.sources import packed as packed_source
 from dugout.sources.packed import PackedDump, ParsedDump, invalid_cells, unpack_column
 from dugout.sources.staging import Stage
 from dugout.streaming import pipelines
@@ -36,12 +36,13 @@ STAGED_CODE = (features, analyses, packed_source, sequences, autocorr, distribut
 class EngagementStudy:
     """The packed dump and dimensions of one tables folder, with the derived tables.
 
-    With ``staged=True`` (the default) each derived table -- engagement records,
-    rosters, day statistics, team-day statistics, calendar, in-season standings
-    and the panel -- is built once per input and code version and kept as
-    Parquet below the checkpoint root (see ``sources.staging``); later jobs read
-    it instead of re-parsing the whole dump.  ``staged=False`` derives
-    everything from the raw tables inside one lazy plan.
+    With ``staged=True`` (the default) each derived table -- the parsed dump,
+    engagement records, rosters, day statistics, team-day statistics, calendar,
+    in-season standings, the panel and the per-player autocorrelation -- is
+    built once per input and code version and kept as Parquet below the
+    checkpoint root (see ``sources.staging``); later jobs read it instead of
+    re-parsing the whole dump.  ``staged=False`` derives everything from the
+    raw tables inside one lazy plan.
     """
 
     INPUTS = ("daily_packed", "seasons", "teams", "players")
