@@ -1,0 +1,20 @@
+"""The staged derived tables equal the same tables derived in one lazy plan."""
+
+import os
+
+from dugout import jobs
+from dugout.plans import analyses
+from oracle_compare import assert_same_rows
+
+
+def test_staged_and_unstaged_agree(spark, tables_root):
+    tables = os.path.join(tables_root, "odd")
+    staged = jobs.EngagementStudy(spark, tables, staged=True)
+    lazy = jobs.EngagementStudy(spark, tables, staged=False)
+    for name in ("panel", "day_stats", "team_days", "standings", "calendar"):
+        a = getattr(staged, name)()
+        b = getattr(lazy, name)().select(*a.columns)
+        assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+    a = analyses.engagement_decay(staged.panel())
+    b = analyses.engagement_decay(lazy.panel())
+    assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
