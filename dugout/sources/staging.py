@@ -6,8 +6,9 @@ each time; instead each derived table is written once as Parquet below the
 checkpoint root and read back by every later job.
 
 A staged copy is keyed by a signature of its input files (path, size and
-modification time) and of the source code that builds it, so new input data
-or changed logic leads to a new copy and never to stale results.  A copy is
+modification time) -- or by an input version the caller names -- and of the
+source code that builds it, so new input data or changed logic leads to a new
+copy and never to stale results.  A copy is
 built in a private folder and published with a single rename, so concurrent
 jobs never see a half-written table.
 """
@@ -24,6 +25,7 @@ from dugout.session import checkpoint_root
 
 
 STAGE_NAMESPACE_KEY = "spark.dugout.stageNamespace"
+INPUT_VERSION_KEY = "spark.dugout.inputVersion"
 
 
 def _hadoop(spark: SparkSession):
@@ -61,7 +63,12 @@ class Stage:
         # An optional namespace (spark.dugout.stageNamespace) separates staged
         # copies of otherwise identical runs, e.g. to time a cold build.
         namespace = spark.conf.get(STAGE_NAMESPACE_KEY, "")
-        for part in [namespace] + input_signature(spark, inputs) + code_signature(code):
+        # A pipeline that knows its input snapshot (spark.dugout.inputVersion)
+        # names it instead of having every job list all input files.
+        version = spark.conf.get(INPUT_VERSION_KEY, "")
+        inputs_part = [f"{version}|{p}" for p in inputs] if version else input_signature(spark,
+                                                                                          inputs)
+        for part in [namespace] + inputs_part + code_signature(code):
             digest.update(part.encode("utf-8"))
             digest.update(b"\0")
         self.root = f"{checkpoint_root(spark)}/dugout/staged/{digest.hexdigest()[:24]}"

@@ -18,3 +18,20 @@ def test_staged_and_unstaged_agree(spark, tables_root):
     a = analyses.engagement_decay(staged.panel())
     b = analyses.engagement_decay(lazy.panel())
     assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+
+
+def test_stage_key_follows_inputs_and_named_version(spark, tables_root):
+    from dugout.sources.staging import INPUT_VERSION_KEY, Stage
+
+    small = [os.path.join(tables_root, "sf0.001", "seasons.parquet")]
+    other = [os.path.join(tables_root, "odd", "seasons.parquet")]
+    assert Stage(spark, small, [jobs]).root == Stage(spark, small, [jobs]).root
+    assert Stage(spark, small, [jobs]).root != Stage(spark, other, [jobs]).root
+    spark.conf.set(INPUT_VERSION_KEY, "snapshot-1")
+    try:
+        named = Stage(spark, small, [jobs]).root
+        assert named != Stage(spark, other, [jobs]).root
+        spark.conf.set(INPUT_VERSION_KEY, "snapshot-2")
+        assert named != Stage(spark, small, [jobs]).root
+    finally:
+        spark.conf.unset(INPUT_VERSION_KEY)
