@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel analyses.
+"""Expected-result SQL (DuckDB dialect) for the panel analyses.
 
 Each constant is a complete statement over the input tables (registered as
 views under their own names) that states what the matching analysis returns.

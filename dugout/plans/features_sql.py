@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the packed-dump feature tables.
+"""Expected-result SQL (DuckDB dialect) for the packed-dump feature tables.
 
 These statements restate what the Spark feature tables compute, over the input
 tables registered as views under their own names.  The tests run both and

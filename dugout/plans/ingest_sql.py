@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document ingestion jobs and dump unpacking.
+"""Expected-result SQL (DuckDB dialect) for the document ingestion jobs and dump unpacking.
 
 Statements run over the input tables registered as views under their own
 names.  Documents are read with JSON path operators rather than declared

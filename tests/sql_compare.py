@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over a tables folder and compare with a Spark result."""
+"""Run expected-result SQL on DuckDB over a tables folder and compare with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force pandas versions on real tables."""
+"""Jobs without expected-result SQL, checked against brute-force pandas versions on real tables."""
 
 import math
 import os

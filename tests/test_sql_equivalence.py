@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Each job against its expected-result SQL, on the sf0.01 tables and on the odd tables."""
 
 import os
 
@@ -8,7 +8,7 @@ from dugout import jobs
 from dugout.plans import analyses_sql as A
 from dugout.plans import features_sql as F
 from dugout.plans import ingest_sql as I
-from oracle_compare import assert_same_rows, duck_rows
+from sql_compare import assert_same_rows, duck_rows
 
 CASES = {
     "unpack_engagement": (jobs.unpack_engagement, F.UNPACK_ENGAGEMENT_SQL),
@@ -74,7 +74,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables_root, folder, name):
+def test_job_matches_expected_sql(spark, tables_root, folder, name):
     job, sql = CASES[name]
     tables = os.path.join(tables_root, folder)
     df = job(spark, tables)

@@ -10,7 +10,7 @@ from dugout.catalog import read_table
 from dugout.plans import ingest
 from dugout.sources.documents import rejected_schedules
 from dugout.streaming import pipelines
-from oracle_compare import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 def split_into_files(df, folder, name, parts, order_col):

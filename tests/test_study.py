@@ -4,7 +4,7 @@ import os
 
 from dugout import jobs
 from dugout.plans import analyses
-from oracle_compare import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 def test_staged_and_unstaged_agree(spark, tables_root):
