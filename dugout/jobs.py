@@ -121,18 +121,22 @@ def unpack_engagement(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def unpack_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster records of the packed dump: one row per player roster entry and day."""
     return EngagementStudy(spark, tables_dir).rosters()
 
 
 def unpack_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game records of the packed dump: one typed row per game and day."""
     return EngagementStudy(spark, tables_dir).parsed().games()
 
 
 def unpack_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings records of the packed dump, with loosely typed numbers read as numbers."""
     return EngagementStudy(spark, tables_dir).parsed().standings()
 
 
 def unpack_team_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team box score records of the packed dump, statistics suffixed ``Team``."""
     return EngagementStudy(spark, tables_dir).parsed().team_box_scores()
 
 
@@ -147,15 +151,18 @@ def unpack_player_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each engagement date with year, month, in-season flag and season phase."""
     return EngagementStudy(spark, tables_dir).calendar()
 
 
 def player_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player box scores with game team, innings as a fraction, game score and no-hitter flag."""
     stats = EngagementStudy(spark, tables_dir).game_stats()
     return stats.select(*features.PLAYER_GAME_STATS_COLUMNS)
 
 
 def player_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and date with a box score: games, teams, lowest game team and 30 day sums."""
     return EngagementStudy(spark, tables_dir).day_stats()
 
 
@@ -165,18 +172,22 @@ def roster_stint_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rows per scored game, one from each team's side, with opponent and winner flags."""
     return features.team_game_results(EngagementStudy(spark, tables_dir).parsed().games())
 
 
 def team_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, date, game type and opponent: games, wins, losses, runs scored and allowed."""
     return EngagementStudy(spark, tables_dir).team_days()
 
 
 def in_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks, win share and current streak per team on in-season dates."""
     return EngagementStudy(spark, tables_dir).standings()
 
 
 def engagement_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player-by-day panel: targets, calendar, teams, game day and rows since the last game."""
     return EngagementStudy(spark, tables_dir).panel()
 
 
@@ -190,37 +201,45 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_target_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each target and of their row mean per date, across players."""
     return analyses.daily_target_means(EngagementStudy(spark, tables_dir).panel())
 
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each target per calendar month, all years pooled (seasonality)."""
     return analyses.monthly_seasonality(EngagementStudy(spark, tables_dir).panel())
 
 
 def target_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the five daily mean series."""
     panel = EngagementStudy(spark, tables_dir).panel()
     return analyses.target_correlation_matrix(analyses.daily_target_means(panel))
 
 
 def target_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily points for the six target pairs, for pairwise scatter views."""
     panel = EngagementStudy(spark, tables_dir).panel()
     return analyses.target_pairs(analyses.daily_target_means(panel))
 
 
 def player_target_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each target per player over all of the player's days."""
     return analyses.player_target_means(EngagementStudy(spark, tables_dir).panel())
 
 
 def distribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of per-player target means, overall and per position."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.distribution_summary(s.panel(), s.players)
 
 
 def distribution_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of per-player target means on a 50-point grid (violin outline)."""
     return analyses.distribution_density(EngagementStudy(spark, tables_dir).panel())
 
 
 def gameday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement on game days versus other days, with row counts."""
     return analyses.gameday_effect(EngagementStudy(spark, tables_dir).panel())
 
 
@@ -230,104 +249,126 @@ def engagement_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rest_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player-days at each rows-since-last-game value from 0 to 10."""
     return analyses.rest_day_counts(EngagementStudy(spark, tables_dir).panel())
 
 
 def top_inactive_players(spark: SparkSession, tables_dir: str, threshold: int = 1000) -> DataFrame:
+    """The ten player names with the highest engagement long after their last game."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.top_inactive_players(s.panel(), s.players, threshold)
 
 
 def teams_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct roster team names per year."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.teams_per_year(s.panel(), s.teams)
 
 
 def top_players_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly engagement of the three players with the highest overall mean."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.top_players_monthly(s.panel(), s.players)
 
 
 def top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred players with the highest mean engagement, with name and position."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.top_players(s.panel(), s.players)
 
 
 def top_players_position_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each position's share of the summed engagement of the top hundred players."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.top_players_position_share(analyses.top_players(s.panel(), s.players))
 
 
 def position_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement and distinct players per primary position."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.position_summary(s.panel(), s.players)
 
 
 def demographic_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement by years since debut, age, birth country and weight."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.demographic_profiles(s.panel(), s.players)
 
 
 def team_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster team name and year: engagement, summed wins and games, win share."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.team_season_summary(s.panel(), s.teams, s.team_days())
 
 
 def team_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per roster team name and month, with labels for charts."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.team_monthly_means(s.panel(), s.teams)
 
 
 def team_monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most engaged team names each month (bar-chart race frames)."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.team_monthly_leaderboard(analyses.team_monthly_means(s.panel(), s.teams))
 
 
 def engagement_by_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement by the game team's division rank and by its league rank."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.engagement_by_standing(s.panel(), s.standings())
 
 
 def team_top10_concentration(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Share of a team's summed player engagement held by its top-k players."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.team_top_concentration(s.panel(), s.players, s.teams, k)
 
 
 def engagement_by_game_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per game type of the game team's games that day."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.engagement_by_game_type(s.panel(), s.team_days())
 
 
 def engagement_by_season_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per season phase."""
     return analyses.engagement_by_season_phase(EngagementStudy(spark, tables_dir).panel())
 
 
 def engagement_by_pitching_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement and rows per daily pitching game score."""
     return analyses.engagement_by_pitching_score(EngagementStudy(spark, tables_dir).game_day_rows())
 
 
 def engagement_by_runs_and_homers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per (runs scored, home runs) of the player's day."""
     return analyses.engagement_by_runs_and_homers(EngagementStudy(spark, tables_dir).game_day_rows())
 
 
 def engagement_by_team_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per runs scored by the player's game team that day."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.engagement_by_team_runs(s.panel(), s.team_days())
 
 
 def engagement_by_rbi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per runs batted in by the player that day."""
     return analyses.engagement_by_rbi(EngagementStudy(spark, tables_dir).game_day_rows())
 
 
 def engagement_by_strikeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per batting strikeouts of the player that day."""
     return analyses.engagement_by_strikeouts(EngagementStudy(spark, tables_dir).game_day_rows())
 
 
 def engagement_by_runs_allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement per runs the player allowed as a pitcher that day."""
     return analyses.engagement_by_runs_allowed(EngagementStudy(spark, tables_dir).game_day_rows())
 
 
 def player_baseline_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-player next-day baseline per target: 0.85 times the mean of mean and median."""
     return analyses.player_baseline_blend(EngagementStudy(spark, tables_dir).panel())
 
 
@@ -337,21 +378,25 @@ def autocorrelation_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def autocorrelation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of players' autocorrelations per lag 1-30 over twenty bins on [-1, 1]."""
     by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
     return analyses.autocorrelation_histogram(spark, by_lag)
 
 
 def autocorrelation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median of players' autocorrelation per lag 0-30."""
     by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
     return analyses.autocorrelation_summary(spark, by_lag)
 
 
 def approx_players_per_team_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct players per roster team name and year (dashboards)."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.approx_players_per_team_year(s.panel(), s.teams)
 
 
 def approx_target_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of daily mean engagement per position."""
     s = EngagementStudy(spark, tables_dir)
     return analyses.approx_target_quartiles(s.panel(), s.players)
 
@@ -418,15 +463,18 @@ def clean_game_feeds(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def game_lineup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed player of each clean feed's four lineups; empty lists kept once."""
     feeds = read_table(spark, tables_dir, "game_feeds")
     return ingest.game_lineup_entries(ingest.clean_game_feeds(feeds))
 
 
 def classify_game_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game-feed fetch labelled stored, invalid key, HTTP failure or exception."""
     return ingest.classify_game_fetches(read_table(spark, tables_dir, "game_feeds"))
 
 
 def latest_schedule_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fetched copy of each schedule document path, with its copy count."""
     return ingest.latest_schedule_documents(read_table(spark, tables_dir, "schedule_docs"))
 
 
@@ -494,6 +542,7 @@ def unpack_batch_engagement(packed: DataFrame) -> DataFrame:
 
 
 def upsert_daily_engagement(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the dump's engagement records into a (date, player) table without duplicates."""
     packed = read_table(spark, tables_dir, "daily_packed")
     return merge_daily_engagement(spark, packed, target or scratch_path(spark, "daily_engagement"))
 
@@ -502,6 +551,7 @@ def upsert_daily_engagement(spark: SparkSession, tables_dir: str, target: str |
 
 
 def _await(queries) -> None:
+    """Block until each streaming query has processed everything available."""
     for q in queries:
         q.awaitTermination()
 
@@ -517,6 +567,7 @@ def stream_schedule_flatten(spark: SparkSession, tables_dir: str, output: str |
 
 
 def stream_fetch_outcome_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Run the running fetch-outcome counts stream, then read the keyed counts table."""
     output = output or scratch_path(spark, "stream_fetch_outcome_counts")
     like = read_table(spark, tables_dir, "game_feeds")
     feeds = pipelines.file_stream(spark, tables_dir, "game_feeds.parquet", like)
@@ -525,6 +576,7 @@ def stream_fetch_outcome_counts(spark: SparkSession, tables_dir: str, output: st
 
 
 def stream_latest_game_status(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Run the latest-game-status stream, then read the table keyed by game."""
     output = output or scratch_path(spark, "stream_latest_game_status")
     like = read_table(spark, tables_dir, "schedule_docs")
     docs = pipelines.file_stream(spark, tables_dir, "schedule_docs.parquet", like)
