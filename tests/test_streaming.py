@@ -79,8 +79,9 @@ def test_latest_status_never_goes_back_in_time(spark, tables_root, scratch):
             "fetched_at"]
     got = spark.read.parquet(target).select(*cols)
     obs = pipelines.game_observations(docs)
-    best = obs.groupBy("gamePk").agg(F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "doc_id"))
-                                     .alias("b")).select("gamePk", "b.*")
+    newest = F.struct("fetched_at", "doc_id", "listing")
+    best = obs.groupBy("gamePk").agg(F.max_by(F.struct(*cols[1:]), newest).alias("b")).select(
+        "gamePk", "b.*")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in best.collect()])
 
 
