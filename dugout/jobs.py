@@ -37,12 +37,13 @@ class EngagementStudy:
     """The packed dump and dimensions of one tables folder, with the derived tables.
 
     With ``staged=True`` (the default) each derived table -- the parsed dump,
-    engagement records, rosters, day statistics, team-day statistics, calendar,
-    in-season standings, the panel and the per-player autocorrelation -- is
-    built once per input and code version and kept as Parquet below the
-    checkpoint root (see ``sources.staging``); later jobs read it instead of
-    re-parsing the whole dump.  ``staged=False`` derives everything from the
-    raw tables inside one lazy plan.
+    day statistics, team-day statistics, calendar, in-season standings, the
+    panel and the per-player autocorrelation -- is built once per input and
+    code version and kept as Parquet below the checkpoint root (see
+    ``sources.staging``); later jobs read it instead of re-parsing the whole
+    dump.  Sub-tables such as engagement records are exploded from the staged
+    parsed dump on the fly.  ``staged=False`` derives everything from the raw
+    tables inside one lazy plan.
     """
 
     INPUTS = ("daily_packed", "seasons", "teams", "players")
@@ -68,10 +69,10 @@ class EngagementStudy:
         return ParsedDump(self._staged("parsed_dump", lambda: self.dump.parsed))
 
     def engagement(self) -> DataFrame:
-        return self._staged("engagement", lambda: self.parsed().engagement())
+        return self.parsed().engagement()
 
     def rosters(self) -> DataFrame:
-        return self._staged("rosters", lambda: self.parsed().rosters())
+        return self.parsed().rosters()
 
     def calendar(self) -> DataFrame:
         return self._staged("calendar",
