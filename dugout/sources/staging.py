@@ -8,9 +8,9 @@ checkpoint root and read back by every later job.
 A staged copy is keyed by a signature of its input files (path, size and
 modification time) -- or by an input version the caller names -- and of the
 source code that builds it, so new input data or changed logic leads to a new
-copy and never to stale results.  A copy is
-built in a private folder and published with a single rename, so concurrent
-jobs never see a half-written table.
+copy and never to stale results.  A copy counts only once Spark has committed
+it (its ``_SUCCESS`` marker), so jobs never read a half-written table, and
+nothing is renamed or deleted.
 """
 
 from __future__ import annotations
@@ -74,18 +74,32 @@ class Stage:
         self.root = f"{checkpoint_root(spark)}/dugout/staged/{digest.hexdigest()[:24]}"
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The staged table ``name``, building and publishing it first if needed."""
+        """The staged table ``name``, building it first if no complete copy exists.
+
+        Each build writes its own folder below ``<root>/<name>/``; a copy is
+        complete once Spark has written its ``_SUCCESS`` marker.  Nothing is
+        renamed, so jobs building the same table at once cannot corrupt each
+        other: both copies are complete and equal, and readers take the first.
+        """
+        folder = f"{self.root}/{name}"
+        complete = self._complete_copies(folder)
+        if not complete:
+            jvm, _ = _hadoop(self.spark)
+            own = f"{folder}/{jvm.java.util.UUID.randomUUID().toString()}"
+            build().write.mode("errorifexists").parquet(own)
+            complete = self._complete_copies(folder)
+        return self.spark.read.parquet(complete[0])
+
+    def _complete_copies(self, folder: str) -> list[str]:
         jvm, conf = _hadoop(self.spark)
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        fs = final.getFileSystem(conf)
-        if not fs.exists(final):
-            private = jvm.org.apache.hadoop.fs.Path(
-                f"{self.root}/_building/{name}-{jvm.java.util.UUID.randomUUID().toString()}")
-            build().write.mode("errorifexists").parquet(private.toString())
-            fs.mkdirs(final.getParent())
-            if not fs.rename(private, final):
-                if not fs.exists(final):
-                    raise RuntimeError(f"could not publish staged table {name} at {final}")
-                # Another job published the same table first; drop this run's copy.
-                fs.delete(private, True)
-        return self.spark.read.parquet(final.toString())
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        copies = []
+        for status in fs.listStatus(path):
+            candidate = status.getPath()
+            marker = jvm.org.apache.hadoop.fs.Path(candidate, "_SUCCESS")
+            if status.isDirectory() and fs.exists(marker):
+                copies.append(candidate.toString())
+        return sorted(copies)

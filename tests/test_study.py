@@ -35,3 +35,21 @@ def test_stage_key_follows_inputs_and_named_version(spark, tables_root):
         assert named != Stage(spark, small, [jobs]).root
     finally:
         spark.conf.unset(INPUT_VERSION_KEY)
+
+
+def test_stage_reuses_a_complete_copy_and_ignores_partial_ones(spark, scratch):
+    from dugout.sources.staging import Stage
+
+    stage = Stage(spark, [], [jobs])
+    stage.root = os.path.join(scratch, "stage")
+    os.makedirs(os.path.join(stage.root, "numbers", "partial-copy"))
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.range(5)
+
+    first = stage.table("numbers", build)
+    second = stage.table("numbers", build)
+    assert calls == [1]
+    assert sorted(r.id for r in first.collect()) == sorted(r.id for r in second.collect()) == list(range(5))
