@@ -107,3 +107,15 @@ def test_histogram_edges(spark):
     b = spark.createDataFrame([(-2.0,), (0.5,)], "r double").select(
         bin_index(F.col("r"), -1.0, 1.0, 20).alias("b")).collect()
     assert [r.b for r in b] == [1, 16]
+
+
+def test_exact_quantiles_with_a_hot_repeated_value(spark):
+    # One group holds mostly one repeated value; the rest are spread around it.
+    rows = [("hot", 5.0)] * 3000 + [("hot", float(v)) for v in range(100)] + [("cold", 1.0), ("cold", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"q1": .25, "med": .5, "q3": .75}).collect()}
+    hot = np.array([v for g, v in rows if g == "hot"])
+    assert got["hot"].n == len(hot)
+    assert (got["hot"].q1, got["hot"].med, got["hot"].q3) == pytest.approx(
+        tuple(np.quantile(hot, [.25, .5, .75])))
+    assert got["cold"].med == 2.0
