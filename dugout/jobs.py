@@ -115,8 +115,7 @@ def unpack_engagement(spark: SparkSession, tables_dir: str, output: str | None =
     """
     study = EngagementStudy(spark, tables_dir)
     output = output or scratch_path(spark, "unpack_engagement")
-    bad = invalid_cells(study.dump.rows.select("date", "nextDayPlayerEngagement"),
-                        ["nextDayPlayerEngagement"])
+    bad = study.parsed().invalid_cells(["nextDayPlayerEngagement"])
     bad.write.mode("errorifexists").parquet(f"{output}/rejects")
     return study.engagement()
 

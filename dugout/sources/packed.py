@@ -130,6 +130,11 @@ class ParsedDump:
     def awards(self) -> DataFrame:
         return self.records("awards", schemas.AWARD_FIELDS)
 
+    def invalid_cells(self, columns: Sequence[str] = schemas.PACKED_CELL_COLUMNS) -> DataFrame:
+        """(column, date) for every present cell that is not a readable array of records."""
+        bad = self.parsed.select(F.explode("invalid_columns").alias("item"), F.col("date").alias("ref"))
+        return bad.where(F.col("item").isin(*columns))
+
 
 class PackedDump(ParsedDump):
     """Typed views over one packed daily dump.
@@ -145,9 +150,6 @@ class PackedDump(ParsedDump):
         self.rows = packed.dropDuplicates()
         super().__init__(parse_dump(self.rows))
 
-    def invalid_cells(self) -> DataFrame:
-        return invalid_cells(self.rows)
-
     def record_maps(self, column: str) -> DataFrame:
         """Every record of ``column`` as a field-name to text map, for field profiling."""
         cell = F.col(column)
@@ -178,8 +180,17 @@ def unpack_inferred(packed: DataFrame, column: str) -> DataFrame:
 
 
 def parse_dump(rows: DataFrame) -> DataFrame:
-    """Each dump row with its date and every cell parsed into an array of records."""
-    return rows.select(
+    """Each dump row with its date and every cell parsed into an array of records.
+
+    ``invalid_columns`` lists the columns whose cell was present but not a
+    readable JSON array of records, so rejects need no second parse.
+    """
+    names = list(FIELDS_BY_COLUMN)
+    parsed = rows.select(
         "date", to_date_compact(F.col("date")).alias("dailyDataDate"),
         *[parse_record_cell(F.col(name), fields).alias(name)
-          for name, fields in FIELDS_BY_COLUMN.items()])
+          for name, fields in FIELDS_BY_COLUMN.items()],
+        *[F.col(name).isNotNull().alias(f"_present_{name}") for name in names])
+    invalid = F.array_compact(F.array(
+        *[F.when(F.col(f"_present_{name}") & F.col(name).isNull(), F.lit(name)) for name in names]))
+    return parsed.select("date", "dailyDataDate", *names, invalid.alias("invalid_columns"))
