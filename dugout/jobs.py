@@ -24,7 +24,7 @@ from dugout.sources import files
 from dugout.sources import packed as packed_source
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
-from dugout.sources.packed import PackedDump, ParsedDump, invalid_cells, unpack_column
+from dugout.sources.packed import PackedDump, ParsedDump, parse_dump
 from dugout.sources.staging import Stage
 from dugout.streaming import pipelines
 
@@ -520,7 +520,8 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
     in order with NULL lowest, is kept, so repeats and re-sent days change
     nothing.  Unreadable cells of the batch are appended to ``<target>/rejects``.
     """
-    records = unpack_batch_engagement(packed).select(
+    parsed = ParsedDump(parse_dump(packed, ["nextDayPlayerEngagement"]))
+    records = parsed.engagement().select(
         "dailyDataDate", "playerId", "target1", "target2", "target3", "target4",
         F.date_format("dailyDataDate", "yyyy-MM").alias("month"))
 
@@ -530,17 +531,11 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
         return out.select("dailyDataDate", "playerId", "_t.*", "month")
 
     merge_into(spark, records, f"{target}/table", "month", best)
-    bad = invalid_cells(packed.select("date", "nextDayPlayerEngagement"),
-                        ["nextDayPlayerEngagement"])
+    bad = parsed.invalid_cells(["nextDayPlayerEngagement"])
     bad.write.mode("append").parquet(f"{target}/rejects")
     return spark.read.parquet(f"{target}/table").drop("month")
 
 
-def unpack_batch_engagement(packed: DataFrame) -> DataFrame:
-    """Engagement records of a batch of dump rows (repeats are settled by the merge)."""
-    return unpack_column(packed, "nextDayPlayerEngagement", schemas.ENGAGEMENT_FIELDS)
-
-
 def upsert_daily_engagement(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the dump's engagement records into a (date, player) table without duplicates."""
     packed = read_table(spark, tables_dir, "daily_packed")

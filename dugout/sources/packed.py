@@ -38,35 +38,13 @@ def parse_record_cell(cell: Column, fields: Sequence[tuple[str, str]]) -> Column
     return F.when(is_json_array_text(cell), F.from_json(cell, record_array_schema(fields)))
 
 
-def unpack_column(packed: DataFrame, column: str, fields: Sequence[tuple[str, str]],
-                  renames: dict[str, str] | None = None) -> DataFrame:
-    """One typed row per record of ``column``, tagged with ``dailyDataDate``.
+def invalid_cells(packed: DataFrame,
+                  columns: Sequence[str] = schemas.PACKED_CELL_COLUMNS) -> DataFrame:
+    """(column, date) for every present cell that is not a readable JSON array of records.
 
-    NULL cells, ``[]`` and unparseable cells give no rows.
+    Every input row counts, repeated rows included.
     """
-    renames = renames or {}
-    exploded = packed.select(
-        to_date_compact(F.col("date")).alias("dailyDataDate"),
-        F.inline(parse_record_cell(F.col(column), fields)),
-    )
-    return exploded.selectExpr(
-        "dailyDataDate",
-        *[f"{convert_sql(name, kind)} AS `{renames.get(name, name)}`" for name, kind in fields],
-    )
-
-
-def invalid_cells(packed: DataFrame, columns: Sequence[str] = schemas.PACKED_CELL_COLUMNS,
-                  record_fields: dict[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
-    """(column, date) for every non-NULL cell that is not a readable JSON array of records."""
-    record_fields = record_fields or FIELDS_BY_COLUMN
-    checks = []
-    for name in columns:
-        cell = F.col(name)
-        parsed = F.from_json(cell, record_array_schema(record_fields.get(name, (("_", "str"),))))
-        bad = cell.isNotNull() & (~is_json_array_text(cell) | parsed.isNull())
-        checks.append(F.when(bad, F.lit(name)))
-    flagged = packed.select(F.col("date"), F.array_compact(F.array(*checks)).alias("_bad"))
-    return flagged.select(F.explode("_bad").alias("item"), F.col("date").alias("ref"))
+    return ParsedDump(parse_dump(packed, columns)).invalid_cells(columns)
 
 
 FIELDS_BY_COLUMN: dict[str, Sequence[tuple[str, str]]] = {
@@ -179,17 +157,17 @@ def unpack_inferred(packed: DataFrame, column: str) -> DataFrame:
                         F.from_json(F.col(column), T.ArrayType(schema)))))
 
 
-def parse_dump(rows: DataFrame) -> DataFrame:
-    """Each dump row with its date and every cell parsed into an array of records.
+def parse_dump(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each dump row with its date and every cell (or those of ``columns``) parsed.
 
-    ``invalid_columns`` lists the columns whose cell was present but not a
-    readable JSON array of records, so rejects need no second parse.
+    Cells become arrays of text-field records.  ``invalid_columns`` lists the
+    columns whose cell was present but not a readable JSON array of records,
+    so rejects need no second parse.
     """
-    names = list(FIELDS_BY_COLUMN)
+    names = list(columns or FIELDS_BY_COLUMN)
     parsed = rows.select(
         "date", to_date_compact(F.col("date")).alias("dailyDataDate"),
-        *[parse_record_cell(F.col(name), fields).alias(name)
-          for name, fields in FIELDS_BY_COLUMN.items()],
+        *[parse_record_cell(F.col(name), FIELDS_BY_COLUMN[name]).alias(name) for name in names],
         *[F.col(name).isNotNull().alias(f"_present_{name}") for name in names])
     invalid = F.array_compact(F.array(
         *[F.when(F.col(f"_present_{name}") & F.col(name).isNull(), F.lit(name)) for name in names]))
