@@ -11,6 +11,8 @@ documents) and ``game_feeds`` (raw game-feed fetches).
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ class EngagementStudy:
         self._stage = None
         if staged:
             paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in self.INPUTS]
-            self._stage = Stage(spark, paths, STAGED_CODE)
+            # This module wires the staged tables together, so it is part of the key.
+            self._stage = Stage(spark, paths, (*STAGED_CODE, sys.modules[__name__]))
 
     def _staged(self, name: str, build) -> DataFrame:
         return self._stage.table(name, build) if self._stage is not None else build()
