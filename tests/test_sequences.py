@@ -81,3 +81,23 @@ def test_positions_are_dense(spark):
     got = with_positions(df, ["e"], [F.col("t")], F.floor(F.col("t") / 4), "p").collect()
     assert sorted(r.p for r in got if r.e == 1) == list(range(1, 26))
     assert [r.p for r in got if r.e == 2] == [1]
+
+
+def test_rows_since_flag_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    series = st.lists(st.lists(st.booleans(), min_size=1, max_size=30), min_size=1, max_size=4)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(series=series, chunk_size=st.integers(min_value=1, max_value=12))
+    def check(series, chunk_size):
+        rows = [(e, t, f) for e, flags in enumerate(series) for t, f in enumerate(flags)]
+        df = spark.createDataFrame(rows, "e int, t int, f boolean")
+        got = rows_since_flag(df, ["e"], [F.col("t")], F.floor(F.col("t") / chunk_size),
+                              F.col("f"), "d").collect()
+        for e, flags in enumerate(series):
+            mine = [r.d for r in sorted((r for r in got if r.e == e), key=lambda r: r.t)]
+            assert mine == brute_rows_since(flags)
+
+    check()
