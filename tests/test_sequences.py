@@ -101,3 +101,26 @@ def test_rows_since_flag_property(spark):
             assert mine == brute_rows_since(flags)
 
     check()
+
+
+def test_run_position_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(st.none(), st.integers(min_value=1, max_value=2))
+    series = st.lists(st.lists(st.tuples(value, st.sampled_from(["A", "B"])), min_size=1,
+                               max_size=25), min_size=1, max_size=3)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(series=series, chunk_size=st.integers(min_value=1, max_value=9))
+    def check(series, chunk_size):
+        rows = [(e, t, team, status) for e, vals in enumerate(series)
+                for t, (team, status) in enumerate(vals)]
+        df = spark.createDataFrame(rows, "e int, t int, team int, status string")
+        got = run_position(df, ["e"], [F.col("t")], F.floor(F.col("t") / chunk_size),
+                           ["team", "status"], "pos").collect()
+        for e, vals in enumerate(series):
+            mine = [r.pos for r in sorted((r for r in got if r.e == e), key=lambda r: r.t)]
+            assert mine == brute_runs(vals)
+
+    check()
