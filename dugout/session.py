@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,24 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints below it, so on
-    a cluster everything they leave behind is on shared storage.
+    a cluster everything they leave behind is on shared storage.  Where the
+    setting is absent, a folder below the session's warehouse is used: every
+    executor has to reach the warehouse as well.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; a private
-        # folder of this process is as durable as its executors.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dugout-checkpoints-"))
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job")
-    return path.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(
+            context.getConf().get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
