@@ -222,7 +222,8 @@ def read_archives(packages: DataFrame, root: str, span: int = 4 << 20) -> DataFr
     """
     runs = packages.select("path").mapInArrow(
         lambda it: _ranges(it, root, span), "path string, at long, sizes array<long>")
-    return (runs.repartition("path", "at")
+    tasks = 4 * packages.sparkSession.sparkContext.defaultParallelism
+    return (runs.repartition(tasks, "path", "at")
             .mapInArrow(lambda it: _read(it, root), CAPTURE))
 
 

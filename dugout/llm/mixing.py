@@ -152,7 +152,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most: float
               .select("shard", "source_no", "blocks", (F.col("_first") + F.col("_from")).alias("first"),
                       (F.col("_slot") + F.col("_from")).alias("slot"),
                       F.least(F.col("_count") - F.col("_from"), F.lit(CHUNK)).alias("slots"))
-              .repartition("shard", "source_no", "first"))
+              .repartition(4 * spark.sparkContext.defaultParallelism, "shard", "source_no", "first"))
     drawn = chunks.mapInPandas(lambda it: _draw_blocks(it, seed),
                                "source_no int, block long, pass long, shard int, slot long")
     return Mix(numbered.drop("_text"), sources,

@@ -8,9 +8,29 @@ from pyspark.sql import functions as F
 from dugout.llm.archive import archive_pages
 from dugout.llm.common import read_table
 from dugout.llm.exact import exact_copies, fold_ascii
+from dugout.llm.lines import drop_repeated_passages
 from dugout.llm.mixing import mix_sources, words_taken
+from dugout.llm.neardup import near_duplicates
 from dugout.llm.packing import pack_documents
+from dugout.llm.quality import score_quality
 from dugout.llm.sharding import assign_shards
+from dugout.llm.toxicity import score_toxicity
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages that an earlier document has, and how many went."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, removed_col="removed")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, and which document of each class stays."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labelled ones outside the held-out fold."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +38,11 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(spark, read_table(spark, folder, "documents"))
 
 
+def detect_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labelled ones outside the held-out fold."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of each other up to the case of A-Z, and which one stays."""
     docs = read_table(spark, folder, "documents")
