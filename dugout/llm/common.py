@@ -46,6 +46,19 @@ def with_membership(df: DataFrame, key: str, keys: DataFrame, flag: str,
             .drop("_bucket", "_bits"))
 
 
+def without_ids(df: DataFrame, id_col: str, gone: DataFrame) -> DataFrame:
+    """The rows whose id is not in the first column of ``gone``; null ids stay.
+
+    Only rows that may have to go are shuffled.
+    """
+    gone = gone.select(gone[gone.columns[0]].alias("_gone")).distinct()
+    hashed = gone.select(F.xxhash64("_gone").alias("_key"))
+    marked = with_membership(df.withColumn("_key", F.xxhash64(id_col)), "_key",
+                             key_filter(hashed, "_key"), "_maybe").drop("_key")
+    left = marked.where("_maybe").join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    return marked.where("not _maybe").unionByName(left).drop("_maybe")
+
+
 def running_total(rows: DataFrame, keys: list[str], value: Column, order: list[str],
                   out: str, rows_per_block: int = 20_000) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the earlier rows with the same ``keys``.

@@ -165,3 +165,24 @@ def words_taken(mix: Mix) -> DataFrame:
     taken = mix.drawn.groupBy("row").agg(F.sum("words").alias("taken"))
     return (mix.docs.join(taken, "row", "left").na.fill(0, ["taken"])
             .join(mix.sources.drop("source"), "source_no").drop("row", "source_no"))
+
+
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The mix as documents: each pass over a document is a row with the words taken then.
+
+    Rows keep the document's other columns.  A document taken in full keeps
+    its text as it is; of others, each run of words keeps the white space
+    within it.  Documents of which the mix takes nothing are not in the result.
+    """
+    document = F.xxhash64(docs[id_col], docs[text_col])
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, carry={"_document": document}, **settings)
+    runs = (mix.drawn.groupBy("row", "pass")
+            .agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_runs"),
+                 F.sum("words").alias("_taken"))
+            .join(mix.docs.select("row", "_document", F.col("size").alias("_size")), "row").drop("row", "pass"))
+    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    taken = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(
+        "_runs", lambda run: F.slice(all_words, (run["first_word"] + 1).cast("int"), run["words"].cast("int")))), ""))[0]
+    return (docs.withColumn("_document", document).dropDuplicates(["_document"]).join(runs, "_document")
+            .withColumn(text_col, F.when(F.col("_taken") == F.col("_size"), F.col(text_col)).otherwise(taken))
+            .drop("_document", "_runs", "_taken", "_size"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import stored
+from dugout.llm.common import key_filter, stored, with_membership
 
 LETTERS, UPPER, DIGITS, SPACES, STOPS, WIDE, OTHER = range(7)
 #: The class of each UTF-8 byte.
@@ -125,27 +125,55 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit(""))) % folds
 
 
+def learn_quality(described: DataFrame, labels: DataFrame, label_col: str, id_col: str) -> Discriminant:
+    """Fit to the labels outside the held-out fold; ``described`` holds their documents' statistics."""
+    known = (labels.where(labels[label_col].isin(0, 1) & (fold(labels[id_col], 5) != 0))
+             .select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label")))
+    return fit(described.join(known, "doc_id").select("statistics", "label"))
+
+
+def quality_score(odds: np.ndarray) -> np.ndarray:
+    """Log odds as a number from 0 to 1.
+
+    Odds of correlated statistics are overstated; this keeps their sign and order.
+    """
+    return 0.5 + np.arctan(odds / 4) / np.pi
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", threshold: float = 0.3,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
-    Labels are learned from folds 1 to 4 of 5; fold 0 is held out.  The score
-    is the log odds of label 1, softened so that it keeps telling documents
-    apart, as a number from 0 to 1.  Null texts are scored as empty; labels of
-    unknown documents and null labels teach nothing.  Rows that repeat an id
-    are scored each.
+    Labels are learned from folds 1 to 4 of 5; fold 0 is held out.  Null texts
+    are scored as empty; labels of unknown documents and null labels teach
+    nothing.  Rows that repeat an id are scored each.
     """
     described = stored(describe(docs, id_col, text_col))
-    known = (labels.where(labels[label_col].isin(0, 1) & (fold(labels[id_col], 5) != 0))
-             .select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label")))
-    model = fit(described.join(known, "doc_id").select("statistics", "label"))
+    model = learn_quality(described, labels, label_col, id_col)
 
     @F.pandas_udf("double")
     def score(statistics: pd.Series) -> pd.Series:
-        odds = model.log_odds(np.reshape(statistics.tolist(), (-1, STATISTICS)))
-        # Odds of correlated statistics are overstated; this keeps their sign and order.
-        return pd.Series(0.5 + np.arctan(odds / 4) / np.pi)
+        return pd.Series(quality_score(model.log_odds(np.reshape(statistics.tolist(), (-1, STATISTICS)))))
 
     return (described.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
                              score("statistics").alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, label_col: str = "quality", threshold: float = 0.3,
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that ``score_quality`` predicts to be good.
+
+    Labelled documents are read once more than the others, to learn from them.
+    """
+    ids = key_filter(labels.select(F.xxhash64(labels[id_col]).alias("_key")), "_key")
+    labelled = with_membership(docs.withColumn("_key", F.xxhash64(docs[id_col])), "_key", ids, "_known")
+    described = stored(describe(labelled.where("_known"), id_col, text_col))
+    model = learn_quality(described, labels, label_col, id_col)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        rows = np.reshape([text_statistics(text) for text in texts], (-1, STATISTICS))
+        return pd.Series(quality_score(model.log_odds(rows)) >= threshold)
+
+    return docs.where(good(F.coalesce(docs[text_col], F.lit(""))))

@@ -15,6 +15,7 @@ from dugout.llm.packing import pack_documents
 from dugout.llm.quality import score_quality
 from dugout.llm.sharding import assign_shards
 from dugout.llm.toxicity import score_toxicity
+from dugout.llm.vectors import near_vectors
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +50,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(docs, carry={"text_sha256": F.sha2(fold_ascii(docs["text"]), 256)})
 
 
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors have a cosine of 0.9 or more with each vector, and its component."""
+    return near_vectors(read_table(spark, folder, "embeddings"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 24 shards, and its shard if there were 25."""
     return (assign_shards(read_table(spark, folder, "documents"), 24)
