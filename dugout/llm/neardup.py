@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import FILTER_BITS, connected_components, key_filter, stored, with_membership
+from dugout.llm.common import (
+    FILTER_BITS, connected_components, key_filter, running_total, stored, with_membership,
+)
 
 M1, M2, GOLD = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
@@ -94,36 +96,59 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
         yield values[start:stop].view(np.uint64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    """The hash of each document's weighted shingles, and the hashes of its signature's bands."""
-    turns = np.arange(1, bands * rows + 1, dtype=np.uint64).reshape(bands, rows) * GOLD
+def _sign(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The signature of each document, and a hash of its weighted shingles."""
     for batch in batches:
-        content, keys = [], []
+        content, signatures = [], []
         for words in _lists(batch["words"]):
             elements, counts = shingles(words, width)
             content.append(mix(elements + counts.astype(np.uint64) * GOLD).sum(dtype=np.uint64))
-            signature = prob_minhash(elements, counts.astype(float), bands * rows).reshape(bands, rows)
-            keys.append(mix(signature + turns).sum(1, dtype=np.uint64).view(np.int64))
+            signatures.append(prob_minhash(elements, counts.astype(float), size).astype(np.uint32).view(np.int32))
         yield pa.record_batch(
             [batch["id"], pa.array(np.array(content, np.uint64).view(np.int64)),
-             pa.array(keys, pa.list_(pa.int64()))], ["id", "content", "bands"])
+             pa.array(signatures, pa.list_(pa.int32()))], ["id", "content", "signature"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], width: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Which pairs are at least ``least`` similar.  Pairs of a leader come together, mostly."""
-    known, other = None, None
-    for batch in batches:
-        linked = []
-        for leader, mine, theirs in zip(batch["b"].to_pylist(), _lists(batch["words"]),
-                                        _lists(batch["leader_words"]), strict=True):
-            if leader != known or other is None:
-                known, other = leader, shingles(theirs, width)
-            linked.append(similarity(shingles(mine, width), other) >= least)
-        yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+def _link(group: pa.Table, width: int, least: float) -> pa.Table:
+    """Links that connect all similar documents of two chunks (or within one).
+
+    Signatures tell which pairs may be similar enough.  In every turn each set
+    of linked documents is compared with its likeliest neighbour outside, by
+    their whole texts, until no such pair is left: each pair has then been
+    compared, or its documents are connected already.
+    """
+    group = group.combine_chunks()
+    signatures = np.stack(group["signature"].to_numpy())
+    sets = [shingles(words, width) for words in _lists(group["words"].chunk(0))]
+    chunk = group["chunk"].to_numpy()
+    rows, others = (np.nonzero(chunk == c)[0] for c in (chunk.min(), chunk.max()))
+    equal = np.zeros((len(rows), len(others)), np.int16)
+    for place in range(signatures.shape[1]):
+        equal += signatures[rows, place][:, None] == signatures[others, place]
+    size = signatures.shape[1]
+    i, j = np.nonzero(equal >= size * least - 4 * np.sqrt(size * least * (1 - least)))
+    likely = equal[i, j]
+    i, j = rows[i], others[j]
+    order = np.argsort(-likely, kind="stable")
+    i, j, found = i[order], j[order], []
+    root = np.arange(len(chunk))
+    while True:
+        apart = root[i] != root[j]
+        i, j = i[apart], j[apart]
+        if not len(i):
+            break
+        tested = np.unique(np.unique(root[i], return_index=True)[1])
+        for a, b in zip(i[tested], j[tested], strict=True):
+            if root[a] != root[b] and similarity(sets[a], sets[b]) >= least:
+                found.append((a, b))
+                root[root == max(root[a], root[b])] = min(root[a], root[b])
+        i, j = np.delete(i, tested), np.delete(j, tested)
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table([group["id"].take(pa.array(a)), group["id"].take(pa.array(b))], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands: int = 20, rows: int = 5,
-                    id_col: str = "doc_id", text_col: str = "text",
+                    id_col: str = "doc_id", text_col: str = "text", chunk: int = 1_000_000,
                     filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, kept``.
 
@@ -132,10 +157,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands:
     classes are what links connect, named by their smallest id, which is kept.
 
     Documents with equal shingles are one class from the start.  One of each
-    is compared within the buckets of its signature's bands: all members with
-    a leader, those that differ from it with the next leader, until every
-    bucket is settled.  Each comparison reads both whole texts; groups of any
-    size take a number of comparisons in proportion to their members.
+    goes on: those that share a band of their signatures, directly or through
+    others, are a cluster, and within clusters whole texts are compared.  A
+    large cluster is cut into chunks of about ``chunk`` words, and each pair of
+    chunks is a task of its own that returns no more links than it has rows.
 
     Texts without words, null ones included, have no duplicates.  Rows with a
     null id are left out; rows that repeat an id belong to one class.
@@ -145,50 +170,42 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands:
     kind = dict(texts.dtypes)["id"]
     hashed = texts.select("id", word_hashes(F.col("text")).alias("words"))
     signed = stored(hashed.where("size(words) > 0").mapInArrow(
-        lambda it: _sign(it, width, bands, rows), f"id {kind}, content long, bands array<long>"))
+        lambda it: _sign(it, width, bands * rows), f"id {kind}, content long, signature array<int>"))
 
-    equal = stored(signed.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("_one"),
+    equal = stored(signed.groupBy("content").agg(F.min(F.struct("id", "signature")).alias("_one"),
                                                  F.count(F.lit(1)).alias("_n")))
     copies = (signed.select("content", F.col("id").alias("a"))
               .join(equal.where("_n > 1").select("content", F.col("_one.id").alias("b")), "content")
               .select("a", "b"))
     single = equal.select("_one.*")
-    # Buckets differ in their order of leaders, so that a link missed in one is found in another.
-    buckets = single.select("id", F.posexplode("bands").alias("band", "key")).withColumn(
-        "key", F.xxhash64("band", "key")).withColumn("turn", F.xxhash64(F.col("band") % 3, "id"))
+    band = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                       lambda n: F.xxhash64(n, F.slice("signature", n * rows + 1, F.lit(rows))))
+    buckets = single.select("id", F.explode(band).alias("key"))
     shared = key_filter(buckets.groupBy("key").count().where("count > 1"), "key", filter_bits)
     buckets = stored(with_membership(buckets, "key", shared, "_shared", filter_bits)
-                     .where("_shared").select("key", "id", "turn"))
-
-    links = copies
-    while True:
-        leaders = (buckets.groupBy("key").agg(F.min_by("id", "turn").alias("b"), F.count(F.lit(1)).alias("_n"))
-                   .where("_n > 1").drop("_n"))
-        open_ = stored(buckets.join(leaders, "key").where("id <> b").withColumnRenamed("id", "a"))
-        pairs = stored(open_.select("a", "b").distinct())
-        if pairs.isEmpty():
-            break
-        compared = stored(_with_words(pairs, texts, filter_bits).mapInArrow(
-            lambda it: _compare(it, width, least), f"a {kind}, b {kind}, linked boolean"))
-        links = links.unionByName(compared.where("linked").drop("linked"))
-        buckets = (open_.join(compared.where("not linked"), ["a", "b"])
-                   .select("key", F.col("a").alias("id"), "turn"))
-    classes = connected_components(links)
-    members = (texts.select("id").join(classes, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("class_size"))
-    return (members.join(sizes, "component")
+                     .where("_shared").select("key", "id"))
+    clusters = connected_components(
+        buckets.join(buckets.groupBy("key").agg(F.min("id").alias("b")), "key").select(F.col("id").alias("a"), "b"))
+
+    wanted = key_filter(clusters.select(F.xxhash64("id").alias("_key")), "_key", filter_bits)
+    members = (with_membership(hashed.withColumn("_key", F.xxhash64("id")), "_key", wanted, "_wanted", filter_bits)
+               .where("_wanted").select("id", "words").join(clusters, "id").join(single, "id"))
+    members = stored(members.dropDuplicates(["id"]))
+    # Signatures count like 500 words, so that chunks of short texts stay small, too.
+    sizes = running_total(members.select("id", "component", F.size("words").alias("n")), ["component"],
+                          F.col("n") + 500, ["id"], "before")
+    placed = sizes.select("id", F.floor(F.col("before") / chunk).cast("int").alias("chunk"))
+    last = (members.select("id", "component").join(placed, "id").groupBy("component")
+            .agg(F.max("chunk").alias("_last")))
+    pairs = (members.join(placed, "id").join(last, "component")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), "_last")))
+             .groupBy("component", F.least("chunk", "other").alias("_x"), F.greatest("chunk", "other").alias("_y")))
+    links = pairs.applyInArrow(lambda group: _link(group, width, least), f"a {kind}, b {kind}")
+
+    classes = connected_components(copies.unionByName(links))
+    result = (texts.select("id").join(classes, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    counts = result.groupBy("component").agg(F.count(F.lit(1)).alias("class_size"))
+    return (result.join(counts, "component")
             .select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"), "class_size",
                     (F.col("id") == F.col("component")).alias("kept")))
-
-
-def _with_words(pairs: DataFrame, texts: DataFrame, filter_bits: int) -> DataFrame:
-    """Pairs with the word hashes of both; of the texts, only theirs are shuffled."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("_key"))
-    wanted = (with_membership(texts.withColumn("_key", F.xxhash64("id")), "_key",
-                              key_filter(ends.distinct(), "_key", filter_bits), "_wanted", filter_bits)
-              .where("_wanted").select("id", "text").dropDuplicates(["id"]))
-    return (pairs.join(wanted.select(F.col("id").alias("a"), "text"), "a")
-            .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("_leader")), "b")
-            .select("a", "b", word_hashes(F.col("text")).alias("words"),
-                    word_hashes(F.col("_leader")).alias("leader_words")))
