@@ -156,7 +156,8 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most: float
     drawn = chunks.mapInPandas(lambda it: _draw_blocks(it, seed),
                                "source_no int, block long, pass long, shard int, slot long")
     return Mix(numbered.drop("_text"), sources,
-               drawn.join(parts, ["source_no", "block"])
+               # Spark can't tell how many rows are drawn and would broadcast them.
+               drawn.hint("merge").join(parts, ["source_no", "block"])
                .select("shard", "slot", "pass", "row", "first_word", "words"))
 
 
