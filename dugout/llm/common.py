@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from dugout.session import checkpoint_root
 # bitmap_construct_agg packs this many positions into one binary value.
 BITS_PER_ROW = 32768
 FILTER_BITS = 1 << 23
+# So many links, about 16 MB, are connected by one task.
+LINKS_AT_ONCE = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,24 +91,48 @@ def running_total(rows: DataFrame, keys: list[str], value: Column, order: list[s
             .drop("_value", "_block", "_start", "_before"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def merge_sets(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the sets of ``i`` and ``j``, pairwise; ``root`` names each member's set by its least member."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return
+        i, j = i[apart], j[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while not np.array_equal(above := root[root], root):
+            root[:] = above
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches([b for b in batches if b.num_rows] or [pa.record_batch([[], []], ["u", "v"])])
+    ends = np.concatenate([links[c].to_numpy() for c in ("u", "v")])
+    if len(ends):
+        ids, number = np.unique(ends, return_inverse=True)
+        root = np.arange(len(ids))
+        merge_sets(root, *number.reshape(2, -1))
+        yield pa.record_batch([pa.array(ids), pa.array(ids[root])], ["id", "component"])
+
+
+def connected_components(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``(id, component)`` for every id of ``links(a, b)``; component is its smallest reachable id.
 
     Alternating star contraction: every node hands its larger neighbours to its
     smallest neighbour, then its smaller ones, until only stars around the
     smallest ids remain.  Each step is an aggregate and a join over the links,
-    whose number never grows, so a hub with most links is no single task.
+    so a hub with most links is no single task.  No more than ``at_once`` links
+    are left to one task, which needs no further steps.
     Links with a null end or to the id itself connect nothing.
     """
     edges = stored(links.where("a <> b")
                    .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct())
     state = _fingerprint(edges)
-    while state[0]:
+    while state[0] > at_once:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (both.where("v > u").join(smallest, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         edges = stored(large.join(smallest, "u").where("v <> m")
                        .select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -110,10 +140,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                        .distinct())
         last, state = state, _fingerprint(edges)
         if state == last:
-            break
-    return (edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-            .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")))
-            .distinct())
+            return (edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+                    .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")))
+                    .distinct())
+    kind = dict(edges.dtypes)["u"]
+    return stored(edges.coalesce(1).mapInArrow(_connect, f"id {kind}, component {kind}"))
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:

@@ -67,6 +67,9 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
     The sum, over common elements d, of 1 / sum over e of max(a_e / a_d, b_e / b_d).
     """
+    if a[1].max() == b[1].max() == 1:  # then it is plain Jaccard similarity
+        common = len(np.intersect1d(a[0], b[0], assume_unique=True))
+        return common / (len(a[0]) + len(b[0]) - common)
     elements = np.union1d(a[0], b[0])
     x, y = np.zeros(len(elements)), np.zeros(len(elements))
     x[np.searchsorted(elements, a[0])] = a[1]
@@ -112,10 +115,9 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[
 def _link(group: pa.Table, width: int, least: float) -> pa.Table:
     """Links that connect all similar documents of two chunks (or within one).
 
-    Signatures tell which pairs may be similar enough.  In every turn each set
-    of linked documents is compared with its likeliest neighbour outside, by
-    their whole texts, until no such pair is left: each pair has then been
-    compared, or its documents are connected already.
+    Signatures tell which pairs may be similar enough.  Beginning with the
+    likeliest, each is compared by its whole texts, unless its documents are
+    connected already.
     """
     group = group.combine_chunks()
     signatures = np.stack(group["signature"].to_numpy())
@@ -127,22 +129,18 @@ def _link(group: pa.Table, width: int, least: float) -> pa.Table:
         equal += signatures[rows, place][:, None] == signatures[others, place]
     size = signatures.shape[1]
     i, j = np.nonzero(equal >= size * least - 4 * np.sqrt(size * least * (1 - least)))
-    likely = equal[i, j]
-    i, j = rows[i], others[j]
-    order = np.argsort(-likely, kind="stable")
-    i, j, found = i[order], j[order], []
-    root = np.arange(len(chunk))
-    while True:
-        apart = root[i] != root[j]
-        i, j = i[apart], j[apart]
-        if not len(i):
-            break
-        tested = np.unique(np.unique(root[i], return_index=True)[1])
-        for a, b in zip(i[tested], j[tested], strict=True):
-            if root[a] != root[b] and similarity(sets[a], sets[b]) >= least:
-                found.append((a, b))
-                root[root == max(root[a], root[b])] = min(root[a], root[b])
-        i, j = np.delete(i, tested), np.delete(j, tested)
+    order = np.argsort(-equal[i, j], kind="stable")
+    root, found = list(range(len(chunk))), []
+
+    def top(row: int) -> int:
+        while root[row] != row:
+            root[row] = row = root[root[row]]
+        return row
+
+    for a, b in zip(rows[i[order]].tolist(), others[j[order]].tolist(), strict=True):
+        if top(a) != top(b) and similarity(sets[a], sets[b]) >= least:
+            found.append((a, b))
+            root[top(a)] = top(b)
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table([group["id"].take(pa.array(a)), group["id"].take(pa.array(b))], ["a", "b"])
 

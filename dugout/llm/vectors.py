@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import connected_components, stored
+from dugout.llm.common import connected_components, merge_sets, stored
 from dugout.operators.numbering import serial_numbers
 
 STRIP = 512
@@ -48,19 +48,6 @@ def _apart(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.
     return np.square(np.maximum(0, np.maximum(low_a - high_b, low_b - high_a))).sum(-1)
 
 
-def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Join the sets of the rows ``i`` and ``j``, pairwise; ``root`` names each row's set by its least row."""
-    while True:
-        a, b = root[i], root[j]
-        apart = a != b
-        if not apart.any():
-            return
-        i, j = i[apart], j[apart]
-        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while (above := root[root]).tolist() != root.tolist():
-            root[:] = above
-
-
 def _join_blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks, the vectors that have links in it: how many, and the least one linked to them.
 
@@ -91,7 +78,7 @@ def _join_blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray, least: flo
                     i, j = i[linked], j[linked] + (0 if same else len(a))
                     np.add.at(links, i, copies[j])
                     np.add.at(links, j, copies[i])
-                    _merge(root, i, j)
+                    merge_sets(root, i, j)
             found = np.nonzero(links)[0]
             yield pa.record_batch([ids.take(pa.array(found)), links[found], ids.take(pa.array(root[found]))],
                                   ["id", "links", "root"])

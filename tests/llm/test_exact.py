@@ -60,6 +60,7 @@ def test_components_match_union_find(spark):
     for a, b in links:
         if None not in (a, b) and a != b:
             parent[max(find(a), find(b))] = min(find(a), find(b))
-    got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {x: find(x) for x in list(parent)}
+    for at_once in (0, 50, 10_000):
+        found = connected_components(spark.createDataFrame(links, "a long, b long"), at_once)
+        assert {r.id: r.component for r in found.collect()} == {x: find(x) for x in list(parent)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
