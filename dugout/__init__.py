@@ -15,7 +15,7 @@ Layout:
                    distribution summaries, autocorrelation, nested documents).
 * ``plans``     -- the baseball feature tables, analyses and ingestion jobs.
 * ``streaming`` -- Structured Streaming versions of the ingestion jobs.
-* ``jobs``      -- one entry point per job, taking ``(spark, tables_dir)``.
+* ``jobs``      -- one entry point per job, taking ``(spark, tables)``.
 """
 
 __all__ = ["__version__"]

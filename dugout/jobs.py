@@ -4,104 +4,72 @@ A job reads only the tables it needs, builds its whole plan lazily and returns
 the result DataFrame; writing jobs also land their outputs (and rejects) in a
 fresh folder below the session's checkpoint directory.
 
-Inputs, by name inside ``tables_dir``: ``daily_packed`` (the packed daily
+Inputs, by name in ``tables`` (a folder of Parquet tables, or a dictionary such
+as ``catalog.load_csv_catalog`` returns; streams need a folder): ``daily_packed`` (the packed daily
 dump), ``seasons``, ``teams``, ``players``, ``schedule_docs`` (raw schedule
 documents) and ``game_feeds`` (raw game-feed fetches).
 """
 
 from __future__ import annotations
 
-import sys
+import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout import schemas
-from dugout.catalog import read_table
-from dugout.functions import columns as column_functions
-from dugout.operators import autocorr, distribution, numbering, sequences
-from dugout.plans import analyses, features, ingest
-from dugout.session import scratch_path
+from dugout.catalog import Tables, read_table
+from dugout.plans import analyses, features, forecast, games, ingest
+from dugout.session import checkpoint_root, scratch_path
 from dugout.sources import files
-from dugout.sources import packed as packed_source
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
-from dugout.sources.packed import PackedDump, ParsedDump, parse_dump
-from dugout.sources.staging import Stage
+from dugout.sources.packed import PackedDump, invalid_cells
 from dugout.streaming import pipelines
 
-# Modules whose code decides the content of the staged tables.
-STAGED_CODE = (features, analyses, packed_source, sequences, autocorr, distribution, numbering,
-               schemas, column_functions)
+
+log = logging.getLogger(__name__)
 
 
 class EngagementStudy:
     """The packed dump and dimensions of one tables folder, with the derived tables.
 
-    With ``staged=True`` (the default) each derived table -- the parsed dump,
-    day statistics, team-day statistics, calendar, in-season standings, the
-    panel and the per-player autocorrelation -- is built once per input and
-    code version and kept as Parquet below the checkpoint root (see
-    ``sources.staging``); later jobs read it instead of re-parsing the whole
-    dump.  Sub-tables such as engagement records are exploded from the staged
-    parsed dump on the fly.  ``staged=False`` derives everything from the raw
-    tables inside one lazy plan.
+    Every table is a lazy plan over the raw inputs that parses only the dump
+    cells it needs.  The one costly column, rows since a player's last game, is
+    added by ``panel_with_rest`` for the analyses that use it.
     """
 
-    INPUTS = ("daily_packed", "seasons", "teams", "players")
-
-    def __init__(self, spark: SparkSession, tables_dir: str, staged: bool = True):
-        self.spark = spark
-        self.dump = PackedDump(read_table(spark, tables_dir, "daily_packed"))
-        self.seasons = read_table(spark, tables_dir, "seasons")
-        self.teams = read_table(spark, tables_dir, "teams")
-        self.players = read_table(spark, tables_dir, "players")
-        self._stage = None
-        if staged:
-            paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in self.INPUTS]
-            # This module wires the staged tables together, so it is part of the key.
-            self._stage = Stage(spark, paths, (*STAGED_CODE, sys.modules[__name__]))
-
-    def _staged(self, name: str, build) -> DataFrame:
-        return self._stage.table(name, build) if self._stage is not None else build()
-
-    def parsed(self) -> ParsedDump:
-        """The de-duplicated dump with every cell parsed once (staged when staging is on)."""
-        if self._stage is None:
-            return self.dump
-        return ParsedDump(self._staged("parsed_dump", lambda: self.dump.parsed))
-
-    def engagement(self) -> DataFrame:
-        return self.parsed().engagement()
-
-    def rosters(self) -> DataFrame:
-        return self.parsed().rosters()
+    def __init__(self, spark: SparkSession, tables: Tables):
+        checkpoint_root(spark)  # sequence scans and exact quantiles cut their lineage there
+        self.dump = PackedDump(read_table(spark, tables, "daily_packed"))
+        self.seasons = read_table(spark, tables, "seasons")
+        self.teams = read_table(spark, tables, "teams")
+        self.players = read_table(spark, tables, "players")
 
     def calendar(self) -> DataFrame:
-        return self._staged("calendar",
-                            lambda: features.season_calendar(self.engagement(), self.seasons))
+        return features.season_calendar(self.dump.engagement(), self.seasons)
 
     def game_stats(self) -> DataFrame:
-        return features.player_game_stats(self.parsed().player_box_scores())
+        return features.player_game_stats(self.dump.player_box_scores())
 
     def day_stats(self) -> DataFrame:
-        return self._staged("day_stats", lambda: features.player_day_stats(self.game_stats()))
+        return features.player_day_stats(self.game_stats())
 
     def team_days(self) -> DataFrame:
-        return self._staged("team_days", lambda: features.team_day_stats(
-            self.parsed().games(), self.parsed().team_box_scores()))
+        return features.team_day_stats(self.dump.games(), self.dump.team_box_scores())
 
     def standings(self) -> DataFrame:
-        return self._staged("standings", lambda: features.in_season_standings(
-            self.parsed().standings(), self.calendar()))
+        return features.in_season_standings(self.dump.standings(), self.calendar())
 
     def panel(self) -> DataFrame:
-        return self._staged("panel", lambda: features.engagement_panel(
-            self.engagement(), self.rosters(), self.day_stats(), self.seasons))
+        return features.engagement_panel(self.dump.engagement(), self.dump.rosters(),
+                                         self.dump.game_teams(), self.seasons)
+
+    def panel_with_rest(self) -> DataFrame:
+        return features.with_days_since_last_game(self.panel())
 
     def autocorrelation(self) -> DataFrame:
-        return self._staged("autocorrelation_by_lag",
-                            lambda: analyses.autocorrelation_by_lag(self.panel()))
+        return analyses.autocorrelation_by_lag(self.panel())
 
     def game_day_rows(self) -> DataFrame:
         return analyses.game_day_rows(self.panel(), self.day_stats(), self.team_days())
@@ -110,308 +78,325 @@ class EngagementStudy:
 # --- unpacking and feature tables -------------------------------------------------
 
 
-def unpack_engagement(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def unpack_engagement(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Next-day engagement records of the packed dump, one typed row per player and day.
 
     Unreadable engagement cells are reported (column and dump date) in
     ``<output>/rejects`` instead of failing the job.
     """
-    study = EngagementStudy(spark, tables_dir)
+    packed = read_table(spark, tables, "daily_packed")
     output = output or scratch_path(spark, "unpack_engagement")
-    bad = study.parsed().invalid_cells(["nextDayPlayerEngagement"])
-    bad.write.mode("errorifexists").parquet(f"{output}/rejects")
-    return study.engagement()
+    bad = invalid_cells(packed, ["nextDayPlayerEngagement"])
+    bad.write.mode("overwrite").parquet(f"{output}/rejects")
+    return PackedDump(packed).engagement()
 
 
-def unpack_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_rosters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Roster records of the packed dump: one row per player roster entry and day."""
-    return EngagementStudy(spark, tables_dir).rosters()
+    return EngagementStudy(spark, tables).dump.rosters()
 
 
-def unpack_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_games(spark: SparkSession, tables: Tables) -> DataFrame:
     """Game records of the packed dump: one typed row per game and day."""
-    return EngagementStudy(spark, tables_dir).parsed().games()
+    return EngagementStudy(spark, tables).dump.games()
 
 
-def unpack_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_standings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Standings records of the packed dump, with loosely typed numbers read as numbers."""
-    return EngagementStudy(spark, tables_dir).parsed().standings()
+    return EngagementStudy(spark, tables).dump.standings()
 
 
-def unpack_team_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_team_box_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Team box score records of the packed dump, statistics suffixed ``Team``."""
-    return EngagementStudy(spark, tables_dir).parsed().team_box_scores()
+    return EngagementStudy(spark, tables).dump.team_box_scores()
 
 
-def unpack_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_awards(spark: SparkSession, tables: Tables) -> DataFrame:
     """Award records of the packed dump, one typed row per award and day."""
-    return EngagementStudy(spark, tables_dir).parsed().awards()
+    return EngagementStudy(spark, tables).dump.awards()
 
 
-def unpack_player_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_player_box_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Player box score records of the packed dump with every batting and pitching field typed."""
-    return EngagementStudy(spark, tables_dir).parsed().player_box_scores()
+    return EngagementStudy(spark, tables).dump.player_box_scores()
 
 
-def season_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+def season_calendar(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each engagement date with year, month, in-season flag and season phase."""
-    return EngagementStudy(spark, tables_dir).calendar()
+    return EngagementStudy(spark, tables).calendar()
 
 
-def player_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_game_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Player box scores with game team, innings as a fraction, game score and no-hitter flag."""
-    stats = EngagementStudy(spark, tables_dir).game_stats()
+    stats = EngagementStudy(spark, tables).game_stats()
     return stats.select(*features.PLAYER_GAME_STATS_COLUMNS)
 
 
-def player_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_day_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per player and date with a box score: games, teams, lowest game team and 30 day sums."""
-    return EngagementStudy(spark, tables_dir).day_stats()
+    return EngagementStudy(spark, tables).day_stats()
 
 
-def roster_stint_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_stint_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each roster day numbered within the player's run of equal team and status."""
-    return features.roster_stint_runs(EngagementStudy(spark, tables_dir).rosters())
+    return features.roster_stint_runs(EngagementStudy(spark, tables).dump.rosters())
 
 
-def team_game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_game_results(spark: SparkSession, tables: Tables) -> DataFrame:
     """Two rows per scored game, one from each team's side, with opponent and winner flags."""
-    return features.team_game_results(EngagementStudy(spark, tables_dir).parsed().games())
+    return features.team_game_results(EngagementStudy(spark, tables).dump.games())
 
 
-def team_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_day_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per team, date, game type and opponent: games, wins, losses, runs scored and allowed."""
-    return EngagementStudy(spark, tables_dir).team_days()
+    return EngagementStudy(spark, tables).team_days()
 
 
-def in_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def in_season_standings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Ranks, win share and current streak per team on in-season dates."""
-    return EngagementStudy(spark, tables_dir).standings()
+    return EngagementStudy(spark, tables).standings()
 
 
-def engagement_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_panel(spark: SparkSession, tables: Tables) -> DataFrame:
     """The player-by-day panel: targets, calendar, teams, game day and rows since the last game."""
-    return EngagementStudy(spark, tables_dir).panel()
+    return EngagementStudy(spark, tables).panel_with_rest()
 
 
-def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each player box score field: the number of records and of records with a value."""
-    records = EngagementStudy(spark, tables_dir).dump.record_maps("playerBoxScores")
+    records = EngagementStudy(spark, tables).dump.record_maps("playerBoxScores")
     return analyses.field_profile(records, "record")
 
 
 # --- panel analyses -------------------------------------------------------------------
 
 
-def daily_target_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_target_means(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean of each target and of their row mean per date, across players."""
-    return analyses.daily_target_means(EngagementStudy(spark, tables_dir).panel())
+    return analyses.daily_target_means(EngagementStudy(spark, tables).panel())
 
 
-def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_seasonality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean of each target per calendar month, all years pooled (seasonality)."""
-    return analyses.monthly_seasonality(EngagementStudy(spark, tables_dir).panel())
+    return analyses.monthly_seasonality(EngagementStudy(spark, tables).panel())
 
 
-def target_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_correlation_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pearson correlation of every pair of the five daily mean series."""
-    panel = EngagementStudy(spark, tables_dir).panel()
+    panel = EngagementStudy(spark, tables).panel()
     return analyses.target_correlation_matrix(analyses.daily_target_means(panel))
 
 
-def target_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily points for the six target pairs, for pairwise scatter views."""
-    panel = EngagementStudy(spark, tables_dir).panel()
+    panel = EngagementStudy(spark, tables).panel()
     return analyses.target_pairs(analyses.daily_target_means(panel))
 
 
-def player_target_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_target_means(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean of each target per player over all of the player's days."""
-    return analyses.player_target_means(EngagementStudy(spark, tables_dir).panel())
+    return analyses.player_target_means(EngagementStudy(spark, tables).panel())
 
 
-def distribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distribution_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Box-plot statistics of per-player target means, overall and per position."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.distribution_summary(s.panel(), s.players)
 
 
-def distribution_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distribution_density(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gaussian kernel density of per-player target means on a 50-point grid (violin outline)."""
-    return analyses.distribution_density(EngagementStudy(spark, tables_dir).panel())
+    return analyses.distribution_density(EngagementStudy(spark, tables).panel())
 
 
-def gameday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gameday_effect(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement on game days versus other days, with row counts."""
-    return analyses.gameday_effect(EngagementStudy(spark, tables_dir).panel())
+    return analyses.gameday_effect(EngagementStudy(spark, tables).panel())
 
 
-def engagement_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_decay(spark: SparkSession, tables: Tables) -> DataFrame:
     """How engagement decays after a game: mean and distinct players per rows since the last game."""
-    return analyses.engagement_decay(EngagementStudy(spark, tables_dir).panel())
+    return analyses.engagement_decay(EngagementStudy(spark, tables).panel_with_rest())
 
 
-def rest_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rest_day_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Player-days at each rows-since-last-game value from 0 to 10."""
-    return analyses.rest_day_counts(EngagementStudy(spark, tables_dir).panel())
+    return analyses.rest_day_counts(EngagementStudy(spark, tables).panel_with_rest())
 
 
-def top_inactive_players(spark: SparkSession, tables_dir: str, threshold: int = 1000) -> DataFrame:
+def top_inactive_players(spark: SparkSession, tables: Tables, threshold: int = 1000) -> DataFrame:
     """The ten player names with the highest engagement long after their last game."""
-    s = EngagementStudy(spark, tables_dir)
-    return analyses.top_inactive_players(s.panel(), s.players, threshold)
+    s = EngagementStudy(spark, tables)
+    return analyses.top_inactive_players(s.panel_with_rest(), s.players, threshold)
 
 
-def teams_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def teams_per_year(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct roster team names per year."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.teams_per_year(s.panel(), s.teams)
 
 
-def top_players_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_players_monthly(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly engagement of the three players with the highest overall mean."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.top_players_monthly(s.panel(), s.players)
 
 
-def top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_players(spark: SparkSession, tables: Tables) -> DataFrame:
     """The hundred players with the highest mean engagement, with name and position."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.top_players(s.panel(), s.players)
 
 
-def top_players_position_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_players_position_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each position's share of the summed engagement of the top hundred players."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.top_players_position_share(analyses.top_players(s.panel(), s.players))
 
 
-def position_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def position_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement and distinct players per primary position."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.position_summary(s.panel(), s.players)
 
 
-def demographic_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demographic_profiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement by years since debut, age, birth country and weight."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.demographic_profiles(s.panel(), s.players)
 
 
-def team_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_season_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per roster team name and year: engagement, summed wins and games, win share."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.team_season_summary(s.panel(), s.teams, s.team_days())
 
 
-def team_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_monthly_means(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per roster team name and month, with labels for charts."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.team_monthly_means(s.panel(), s.teams)
 
 
-def team_monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_monthly_leaderboard(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten most engaged team names each month (bar-chart race frames)."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.team_monthly_leaderboard(analyses.team_monthly_means(s.panel(), s.teams))
 
 
-def engagement_by_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_standing(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement by the game team's division rank and by its league rank."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.engagement_by_standing(s.panel(), s.standings())
 
 
-def team_top10_concentration(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def team_top10_concentration(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """Share of a team's summed player engagement held by its top-k players."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.team_top_concentration(s.panel(), s.players, s.teams, k)
 
 
-def engagement_by_game_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_game_type(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per game type of the game team's games that day."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.engagement_by_game_type(s.panel(), s.team_days())
 
 
-def engagement_by_season_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_season_phase(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per season phase."""
-    return analyses.engagement_by_season_phase(EngagementStudy(spark, tables_dir).panel())
+    return analyses.engagement_by_season_phase(EngagementStudy(spark, tables).panel())
 
 
-def engagement_by_pitching_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_pitching_score(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement and rows per daily pitching game score."""
-    return analyses.engagement_by_pitching_score(EngagementStudy(spark, tables_dir).game_day_rows())
+    return analyses.engagement_by_pitching_score(EngagementStudy(spark, tables).game_day_rows())
 
 
-def engagement_by_runs_and_homers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_runs_and_homers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per (runs scored, home runs) of the player's day."""
-    return analyses.engagement_by_runs_and_homers(EngagementStudy(spark, tables_dir).game_day_rows())
+    return analyses.engagement_by_runs_and_homers(EngagementStudy(spark, tables).game_day_rows())
 
 
-def engagement_by_team_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_team_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per runs scored by the player's game team that day."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.engagement_by_team_runs(s.panel(), s.team_days())
 
 
-def engagement_by_rbi(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_rbi(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per runs batted in by the player that day."""
-    return analyses.engagement_by_rbi(EngagementStudy(spark, tables_dir).game_day_rows())
+    return analyses.engagement_by_rbi(EngagementStudy(spark, tables).game_day_rows())
 
 
-def engagement_by_strikeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_strikeouts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per batting strikeouts of the player that day."""
-    return analyses.engagement_by_strikeouts(EngagementStudy(spark, tables_dir).game_day_rows())
+    return analyses.engagement_by_strikeouts(EngagementStudy(spark, tables).game_day_rows())
 
 
-def engagement_by_runs_allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_runs_allowed(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean engagement per runs the player allowed as a pitcher that day."""
-    return analyses.engagement_by_runs_allowed(EngagementStudy(spark, tables_dir).game_day_rows())
+    return analyses.engagement_by_runs_allowed(EngagementStudy(spark, tables).game_day_rows())
 
 
-def player_baseline_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_baseline_blend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per-player next-day baseline per target: 0.85 times the mean of mean and median."""
-    return analyses.player_baseline_blend(EngagementStudy(spark, tables_dir).panel())
+    return analyses.player_baseline_blend(EngagementStudy(spark, tables).panel())
 
 
-def autocorrelation_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def autocorrelation_by_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per player, the autocorrelation of daily mean engagement at row lags 0 to 30."""
-    return EngagementStudy(spark, tables_dir).autocorrelation()
+    return EngagementStudy(spark, tables).autocorrelation()
 
 
-def autocorrelation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def autocorrelation_histogram(spark: SparkSession, tables: Tables) -> DataFrame:
     """Histogram of players' autocorrelations per lag 1-30 over twenty bins on [-1, 1]."""
-    by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
+    by_lag = EngagementStudy(spark, tables).autocorrelation()
     return analyses.autocorrelation_histogram(spark, by_lag)
 
 
-def autocorrelation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def autocorrelation_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean and median of players' autocorrelation per lag 0-30."""
-    by_lag = EngagementStudy(spark, tables_dir).autocorrelation()
+    by_lag = EngagementStudy(spark, tables).autocorrelation()
     return analyses.autocorrelation_summary(spark, by_lag)
 
 
-def approx_players_per_team_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_players_per_team_year(spark: SparkSession, tables: Tables) -> DataFrame:
     """Approximate distinct players per roster team name and year (dashboards)."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.approx_players_per_team_year(s.panel(), s.teams)
 
 
-def approx_target_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_target_quartiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Approximate quartiles of daily mean engagement per position."""
-    s = EngagementStudy(spark, tables_dir)
+    s = EngagementStudy(spark, tables)
     return analyses.approx_target_quartiles(s.panel(), s.players)
 
 
+def engagement_around_awards(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Engagement from a week before an award to two weeks after it, against the player's usual level."""
+    dump = PackedDump(read_table(spark, tables, "daily_packed"))
+    return analyses.engagement_around_awards(dump.engagement(), dump.awards())
+
+
+def forecast_next_day_engagement(spark: SparkSession, tables: Tables,
+                                 cutoff: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """Each player's engagement from ``cutoff`` on, predicted from the days before; logs both errors."""
+    checkpoint_root(spark)
+    dump = PackedDump(read_table(spark, tables, "daily_packed"))
+    predicted = forecast.forecast_next_day_engagement(dump.engagement(), dump.game_teams(), cutoff).checkpoint()
+    for row in forecast.forecast_errors(predicted, dump.engagement(), cutoff).orderBy("target").collect():
+        log.info("%s: mean absolute error %.4f, baseline %.4f", *(v if v is not None else float("nan") for v in row))
+    return predicted
+
+
 # --- wide table ---------------------------------------------------------------------
 
 
-def engagement_wide(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def engagement_wide(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Build the wide player-day table, save it as Parquet partitioned by year and read it back."""
-    s = EngagementStudy(spark, tables_dir)
-    wide = features.wide_table(s.panel(), s.players, s.teams, s.day_stats(), s.team_days(),
-                               s.standings())
+    s = EngagementStudy(spark, tables)
+    wide = features.wide_table(s.panel_with_rest(), s.players, s.teams, s.dump.rosters(), s.day_stats(),
+                               s.team_days(), s.standings())
     output = output or scratch_path(spark, "engagement_wide")
     files.write_snapshot(wide, output, ["year"])
     return files.read_snapshot(spark, output)
@@ -420,7 +405,7 @@ def engagement_wide(spark: SparkSession, tables_dir: str, output: str | None = N
 # --- schedule documents and game feeds ------------------------------------------------
 
 
-def build_game_index(spark: SparkSession, tables_dir: str, output: str | None = None,
+def build_game_index(spark: SparkSession, tables: Tables, output: str | None = None,
                      jdbc_url: str | None = None, jdbc_table: str = "game_index",
                      jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Number every scheduled game for the feed fetch; land it as one CSV file (and a table).
@@ -428,91 +413,105 @@ def build_game_index(spark: SparkSession, tables_dir: str, output: str | None =
     Unreadable documents go to ``<output>/rejects``.  With ``jdbc_url`` the index
     also replaces the relational table ``jdbc_table``.
     """
-    docs = read_table(spark, tables_dir, "schedule_docs")
+    docs = read_table(spark, tables, "schedule_docs")
     output = output or scratch_path(spark, "game_index")
-    index = ingest.game_index(docs)
+    index = ingest.game_index(docs).checkpoint()  # numbered once, whatever is done with it
     files.write_csv_single(spark, index, f"{output}/game_index.csv")
-    rejected_schedules(docs).write.mode("errorifexists").parquet(f"{output}/rejects")
+    rejected_schedules(docs).write.mode("overwrite").parquet(f"{output}/rejects")
     if jdbc_url:
         files.write_jdbc_replace(index, jdbc_url, jdbc_table, jdbc_properties)
     return index
 
 
-def flatten_schedules(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def flatten_schedules(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Flatten every schedule document; export CSV by request year/month/day plus rejects."""
-    docs = read_table(spark, tables_dir, "schedule_docs")
+    docs = read_table(spark, tables, "schedule_docs")
     output = output or scratch_path(spark, "flat_schedules")
+    checkpoint_root(spark)
     flat = ingest.flatten_schedules(docs).checkpoint()
     d = F.col("request_date")
     export = flat.select(*ingest.FLAT_SCHEDULE_COLUMNS, F.year(d).alias("year"),
                          F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
-    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"],
-                                spread_col="doc_id")
-    rejected_schedules(docs).write.mode("errorifexists").parquet(f"{output}/rejects")
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"])
+    rejected_schedules(docs).write.mode("overwrite").parquet(f"{output}/rejects")
     return flat.select(*ingest.FLAT_SCHEDULE_COLUMNS)
 
 
-def clean_game_feeds(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def clean_game_feeds(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Clean every stored game feed; export CSV by game date with nulls as N/A."""
-    feeds = read_table(spark, tables_dir, "game_feeds")
+    feeds = read_table(spark, tables, "game_feeds")
     output = output or scratch_path(spark, "clean_game_feeds")
+    checkpoint_root(spark)
     clean = ingest.clean_game_feeds(feeds).checkpoint()
     d = F.col("request_date")
     export = clean.select(*ingest.CLEAN_FEED_COLUMNS, F.year(d).alias("year"),
                           F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
-    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"], null_value="N/A",
-                                spread_col="object_key")
+    files.write_csv_partitioned(export, f"{output}/csv", ["year", "month", "day"], null_value="N/A")
     return clean.select(*ingest.CLEAN_FEED_COLUMNS)
 
 
-def game_lineup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_game_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every game's score in each of the three sources, and whether they agree."""
+    dump = PackedDump(read_table(spark, tables, "daily_packed"))
+    return games.reconcile_game_scores(read_table(spark, tables, "schedule_docs"),
+                                       read_table(spark, tables, "game_feeds"), dump.games())
+
+
+def game_comebacks(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The winner's lowest chance, the greatest swing and the lead changes of each game."""
+    return games.game_comebacks(read_table(spark, tables, "schedule_docs"))
+
+
+def game_lineup_entries(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per listed player of each clean feed's four lineups; empty lists kept once."""
-    feeds = read_table(spark, tables_dir, "game_feeds")
+    feeds = read_table(spark, tables, "game_feeds")
     return ingest.game_lineup_entries(ingest.clean_game_feeds(feeds))
 
 
-def classify_game_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_game_fetches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each game-feed fetch labelled stored, invalid key, HTTP failure or exception."""
-    return ingest.classify_game_fetches(read_table(spark, tables_dir, "game_feeds"))
+    return ingest.classify_game_fetches(read_table(spark, tables, "game_feeds"))
 
 
-def latest_schedule_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_schedule_documents(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest fetched copy of each schedule document path, with its copy count."""
-    return ingest.latest_schedule_documents(read_table(spark, tables_dir, "schedule_docs"))
+    return ingest.latest_schedule_documents(read_table(spark, tables, "schedule_docs"))
 
 
 def merge_game_feeds(spark: SparkSession, feeds: DataFrame, target: str) -> DataFrame:
     """Merge fetched feeds into the keyed tables at ``target`` and return the latest table.
 
-    ``<target>/versions`` keeps each distinct stored version once (by request
-    month), ``<target>/latest`` one row per object key.  Merging batches one by
-    one gives the same tables as merging them all at once.
+    ``<target>/versions`` keeps each distinct stored version once and
+    ``<target>/latest`` one row per object key, both by the month in the object
+    key, so that all versions of a key meet.  Merging batches one by one gives
+    the same tables as merging them all at once.
     """
-    month = F.date_format("request_date", "yyyy-MM").alias("request_month")
-    versions = ingest.feed_versions(feeds).select("*", month)
-    merge_into(spark, versions, f"{target}/versions", "request_month",
-               lambda df: df.dropDuplicates())
-    touched = versions.select("request_month").distinct()
-    ledger = spark.read.parquet(f"{target}/versions").join(touched, "request_month", "left_semi")
-    latest = ingest.latest_game_feeds(ledger.drop("request_month")).select("*", month)
-    (latest.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_month").parquet(f"{target}/latest"))
-    return spark.read.parquet(f"{target}/latest").drop("request_month")
-
-
-def latest_game_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    checkpoint_root(spark)
+    month = F.regexp_extract("object_key", r"(\d{4}/\d{1,2})/", 1)
+    month = F.coalesce(F.nullif(F.translate(month, "/", "-"), F.lit("")), F.lit("none")).alias("object_month")
+    batch = ingest.feed_versions(feeds).select("*", month).checkpoint()
+    merge_into(spark, batch, f"{target}/versions", "object_month", lambda df: df.dropDuplicates())
+    touched = batch.select("object_month").distinct()
+    ledger = spark.read.parquet(f"{target}/versions").join(touched, "object_month", "left_semi")
+    latest = ingest.latest_game_feeds(ledger.drop("object_month")).select("*", month)
+    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("object_month").parquet(f"{target}/latest"))
+    return spark.read.parquet(f"{target}/latest").drop("object_month")
+
+
+def latest_game_feeds(spark: SparkSession, tables: Tables, target: str | None = None) -> DataFrame:
     """Keep the newest stored feed per game object, merged into a keyed target table."""
-    feeds = read_table(spark, tables_dir, "game_feeds")
+    feeds = read_table(spark, tables, "game_feeds")
     return merge_game_feeds(spark, feeds, target or scratch_path(spark, "latest_game_feeds"))
 
 
-def quarantine_bad_inputs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_inputs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """List every unreadable document, feed body and packed cell; save the rejects table."""
-    bad = ingest.quarantine_bad_inputs(read_table(spark, tables_dir, "schedule_docs"),
-                                       read_table(spark, tables_dir, "game_feeds"),
-                                       read_table(spark, tables_dir, "daily_packed"))
+    bad = ingest.quarantine_bad_inputs(read_table(spark, tables, "schedule_docs"),
+                                       read_table(spark, tables, "game_feeds"),
+                                       read_table(spark, tables, "daily_packed"))
     output = output or scratch_path(spark, "rejects")
-    bad.write.mode("errorifexists").parquet(output)
+    bad.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -523,8 +522,8 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
     in order with NULL lowest, is kept, so repeats and re-sent days change
     nothing.  Unreadable cells of the batch are appended to ``<target>/rejects``.
     """
-    parsed = ParsedDump(parse_dump(packed, ["nextDayPlayerEngagement"]))
-    records = parsed.engagement().select(
+    checkpoint_root(spark)
+    records = PackedDump(packed).engagement().select(
         "dailyDataDate", "playerId", "target1", "target2", "target3", "target4",
         F.date_format("dailyDataDate", "yyyy-MM").alias("month"))
 
@@ -533,15 +532,15 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
         out = df.groupBy("dailyDataDate", "playerId", "month").agg(F.max(t).alias("_t"))
         return out.select("dailyDataDate", "playerId", "_t.*", "month")
 
-    merge_into(spark, records, f"{target}/table", "month", best)
-    bad = parsed.invalid_cells(["nextDayPlayerEngagement"])
+    merge_into(spark, best(records).checkpoint(), f"{target}/table", "month", best)
+    bad = invalid_cells(packed, ["nextDayPlayerEngagement"])
     bad.write.mode("append").parquet(f"{target}/rejects")
     return spark.read.parquet(f"{target}/table").drop("month")
 
 
-def upsert_daily_engagement(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def upsert_daily_engagement(spark: SparkSession, tables: Tables, target: str | None = None) -> DataFrame:
     """Merge the dump's engagement records into a (date, player) table without duplicates."""
-    packed = read_table(spark, tables_dir, "daily_packed")
+    packed = read_table(spark, tables, "daily_packed")
     return merge_daily_engagement(spark, packed, target or scratch_path(spark, "daily_engagement"))
 
 
@@ -554,30 +553,30 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def stream_schedule_flatten(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_schedule_flatten(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the schedule-flattening stream over everything that has landed, then read its output."""
     output = output or scratch_path(spark, "stream_schedule_flatten")
-    like = read_table(spark, tables_dir, "schedule_docs")
-    docs = pipelines.file_stream(spark, tables_dir, "schedule_docs.parquet", like)
+    like = read_table(spark, tables, "schedule_docs")
+    docs = pipelines.file_stream(spark, tables, "schedule_docs.parquet", like)
     _await(pipelines.flatten_schedules_stream(docs, f"{output}/flat", f"{output}/rejects",
                                               f"{output}/_checkpoint"))
     return spark.read.parquet(f"{output}/flat").select(*pipelines.STREAM_FLAT_COLUMNS)
 
 
-def stream_fetch_outcome_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_fetch_outcome_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the running fetch-outcome counts stream, then read the keyed counts table."""
     output = output or scratch_path(spark, "stream_fetch_outcome_counts")
-    like = read_table(spark, tables_dir, "game_feeds")
-    feeds = pipelines.file_stream(spark, tables_dir, "game_feeds.parquet", like)
+    like = read_table(spark, tables, "game_feeds")
+    feeds = pipelines.file_stream(spark, tables, "game_feeds.parquet", like)
     _await([pipelines.fetch_outcome_counts_stream(feeds, f"{output}/table", f"{output}/_checkpoint")])
     return spark.read.parquet(f"{output}/table").select("request_date", "outcome", "fetches")
 
 
-def stream_latest_game_status(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_game_status(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the latest-game-status stream, then read the table keyed by game."""
     output = output or scratch_path(spark, "stream_latest_game_status")
-    like = read_table(spark, tables_dir, "schedule_docs")
-    docs = pipelines.file_stream(spark, tables_dir, "schedule_docs.parquet", like)
+    like = read_table(spark, tables, "schedule_docs")
+    docs = pipelines.file_stream(spark, tables, "schedule_docs.parquet", like)
     _await([pipelines.latest_game_status_stream(docs, f"{output}/table", f"{output}/_checkpoint")])
     return spark.read.parquet(f"{output}/table").select(
         "gamePk", "date", "game_state", "detailed_state", "home_score", "away_score", "fetched_at")

@@ -1,10 +1,11 @@
 """Acquisition: request schedule documents and game feeds and land the answers.
 
-Both jobs write every response once (a Parquet response log partitioned by
-request date) before anything else reads them, then derive the landed
-documents from that log.  The landed tables have the same columns as the
-``schedule_docs`` and ``game_feeds`` inputs, so the ingestion jobs run on them
-unchanged.
+Both jobs add every response to a log (Parquet, by month of the request date)
+before anything else reads them, and then bring the landed documents of those
+months up to date: the newest successful answer for each path, whichever run
+fetched it.  A failed request never replaces an earlier document.  The landed
+tables have the same columns as the ``schedule_docs`` and ``game_feeds``
+inputs, so the ingestion jobs run on them unchanged.
 """
 
 from __future__ import annotations
@@ -16,16 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans.ingest import fetch_outcome
+from dugout.session import checkpoint_root
 from dugout.sources import fetch as fetching
 from dugout.sources.documents import object_keys
 
 
-def _land(df: DataFrame, path: str, date_col: str) -> DataFrame:
+def _log(answers: DataFrame, path: str, date_col: str) -> DataFrame:
+    """Add ``answers`` to the log at ``path``; return all logged answers of their months."""
     d = F.col(date_col)
-    (df.withColumn("year", F.year(d)).withColumn("month", F.month(d))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(path))
-    return df.sparkSession.read.parquet(path).drop("year", "month")
+    # Stored first: each request is sent once, whatever is derived from its answer.
+    answers = answers.withColumn("year", F.year(d)).withColumn("month", F.month(d)).checkpoint()
+    answers.write.mode("append").partitionBy("year", "month").parquet(path)
+    months = answers.select("year", "month").distinct()
+    return answers.sparkSession.read.parquet(path).join(months, ["year", "month"], "left_semi")
+
+
+def _land_newest(successes: DataFrame, path: str, key: str) -> DataFrame:
+    """Replace the months of ``successes`` at ``path`` by the newest row of each ``key``."""
+    columns = [c for c in successes.columns if c != key]
+    newest = F.max_by(F.struct(*columns), F.struct("fetched_at", "body")).alias("_n")
+    (successes.groupBy(key).agg(newest).select(key, "_n.*").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
+    return successes.sparkSession.read.parquet(path).drop("year", "month")
 
 
 def fetch_schedule_documents(spark: SparkSession, start: dt.date, end: dt.date, url_template: str,
@@ -40,13 +53,14 @@ def fetch_schedule_documents(spark: SparkSession, start: dt.date, end: dt.date,
     dates = fetching.date_spine(spark, start, end)
     requests = fetching.schedule_requests(dates, url_template)
     answers = fetching.fetch(requests, "url", transport_factory, threads_per_task, tasks)
-    log = _land(answers, f"{output}/responses", "date")
+    checkpoint_root(spark)
+    log = _log(answers, f"{output}/responses", "date")
     keys = object_keys(F.col("body"))
     documents = log.where((F.col("http_status") == 200) & (F.size(keys) > 0)).select(
         F.xxhash64("url", "fetched_at", "body").alias("doc_id"),
         fetching.schedule_object_key("date").alias("path"),
-        "fetched_at", "http_status", "body", "date")
-    return _land(documents, f"{output}/documents", "date").drop("date")
+        "fetched_at", "http_status", "body", "year", "month")
+    return _land_newest(documents, f"{output}/documents", "path")
 
 
 def fetch_game_feeds(spark: SparkSession, index: DataFrame, url_template: str, output: str,
@@ -65,6 +79,7 @@ def fetch_game_feeds(spark: SparkSession, index: DataFrame, url_template: str, o
         fetching.game_object_key("request_date", "game_pk").alias("object_key"),
         "fetched_at", "http_status", "fetch_error", "body",
         fetch_outcome(F.col("http_status"), F.col("body")).alias("outcome"))
-    landed = _land(log, f"{output}/responses", "request_date")
+    checkpoint_root(spark)
+    landed = _log(log, f"{output}/responses", "request_date")
     stored = landed.where(F.col("outcome") == "stored").drop("outcome")
-    return _land(stored, f"{output}/stored", "request_date")
+    return _land_newest(stored, f"{output}/stored", "object_key")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from dugout import schemas
 from dugout.functions.columns import (
-    month_bucket, month_start, pearson_from_moments, safe_ratio, to_date_iso, underscore_label,
-    whole_years_between,
+    month_bucket, month_start, pearson_from_moments, row_mean, safe_ratio, to_date_iso,
+    underscore_label, whole_years_between,
 )
 from dugout.operators.autocorr import autocorrelation
 from dugout.operators.distribution import box_statistics, exact_quantiles, gaussian_kde, histogram
@@ -377,25 +377,51 @@ def autocorrelation_summary(spark: SparkSession, by_lag: DataFrame, max_lag: int
             .select("lag", "mean", "median"))
 
 
+# --- awards -----------------------------------------------------------------------------
+
+
+def engagement_around_awards(engagement: DataFrame, awards: DataFrame, before: int = 7,
+                             after: int = 14) -> DataFrame:
+    """Mean engagement of awarded players by days from the award, against their usual level.
+
+    ``usual`` is the mean, over the same records, of each player's own mean
+    over all days.  Every offset has a row, also without records.
+    """
+    records = engagement.select("playerId", F.col("dailyDataDate").alias("date"),
+                                row_mean([F.col(t) for t in schemas.TARGETS]).alias("targetAvg"))
+    usual = records.groupBy("playerId").agg(F.avg("targetAvg").alias("_usual"))
+    offsets = F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("offset")
+    days = (awards.where("playerId is not null and awardDate is not null").select("playerId", "awardDate").distinct()
+            .select("*", offsets).withColumn("date", F.date_add("awardDate", F.col("offset"))))
+    near = days.join(records, ["playerId", "date"]).join(usual, "playerId")
+    has_value = F.col("targetAvg").isNotNull()
+    per_award = near.groupBy("offset", "playerId", "awardDate").agg(
+        F.sum("targetAvg").alias("_sum"), F.count("targetAvg").alias("_n"),
+        F.sum(F.when(has_value, F.col("_usual"))).alias("_usual"))
+    means = per_award.groupBy("offset").agg(
+        F.count(F.lit(1)).alias("awards"), F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_target"),
+        F.try_divide(F.sum("_usual"), F.sum("_n")).alias("usual"))
+    every = engagement.sparkSession.range(-before, after + 1).select(F.col("id").cast("int").alias("offset"))
+    return every.join(means, "offset", "left").select(
+        "offset", F.coalesce("awards", F.lit(0)).alias("awards"), "avg_target", "usual",
+        F.try_divide("avg_target", "usual").alias("lift"))
+
+
 # --- profiling --------------------------------------------------------------------------
 
 
 def field_profile(records: DataFrame, map_col: str) -> DataFrame:
     """Per field name of map-shaped records: total records and records with a non-NULL value.
 
-    Both counts are aggregated first; the total is then spread over the few
-    per-field rows with a window, so no join or record collection is needed.
+    Each record also counts once under no name, which gives the total in the
+    same pass; it is then spread over the few per-field rows.
     """
-    per_field = (records.select(F.explode(map_col).alias("field", "value"))
-                 .groupBy("field").agg(F.count("value").alias("non_null"))
-                 .select("field", "non_null", F.lit(None).cast("bigint").alias("records")))
-    total = records.agg(F.count(F.lit(1)).alias("records")).select(
-        F.lit(None).cast("string").alias("field"), F.lit(None).cast("bigint").alias("non_null"),
-        "records")
-    tagged = per_field.unionByName(total)
-    spread = tagged.withColumn("records", F.max("records").over(Window.partitionBy()))
-    return spread.where(F.col("field").isNotNull()).select(
-        "field", F.col("records").cast("bigint"), F.col("non_null").cast("bigint"))
+    entry = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
+    fields = F.concat(F.array(entry), F.coalesce(F.map_entries(map_col), F.array()))
+    counts = (records.select(F.inline(fields)).groupBy(F.col("key").alias("field"))
+              .agg(F.count("value").alias("non_null"), F.count(F.lit(1)).alias("_rows")))
+    total = F.max(F.when(F.col("field").isNull(), F.col("_rows"))).over(Window.partitionBy())
+    return (counts.select("field", total.alias("records"), "non_null").where(F.col("field").isNotNull()))
 
 
 # --- approximate dashboards ------------------------------------------------------------

@@ -175,43 +175,47 @@ def in_season_standings(standings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 PANEL_COLUMNS = ("date", "playerId", *schemas.TARGETS, "targetAvg", "year", "month", "quarter",
-                 "inSeason", "seasonPart", "rosterTeamId", "gameTeamId", "gameday", "flag",
-                 "daysSinceLastGame")
+                 "inSeason", "seasonPart", "rosterTeamId", "gameTeamId", "gameday", "flag")
 
 
-def engagement_panel(engagement: DataFrame, rosters: DataFrame, day_stats: DataFrame,
+def engagement_panel(engagement: DataFrame, rosters: DataFrame, game_teams: DataFrame,
                      seasons: DataFrame) -> DataFrame:
     """The player-by-day panel.
 
     One row per engagement record (more when a player has several roster rows
-    that day), with the target mean, calendar labels, roster team, game team,
-    game-day flag and the number of rows since the player's last game day.
+    that day), with the target mean, calendar labels, roster team, game team
+    (from ``game_teams(date, playerId, gameTeamId)``) and game-day flag.
     """
     t = [F.col(name) for name in schemas.TARGETS]
     base = engagement.select(F.col("dailyDataDate").alias("date"), "playerId", *t)
     base = base.withColumn("targetAvg", row_mean(t))
     roster = rosters.select(F.col("dailyDataDate").alias("date"), "playerId",
                             F.col("teamId").alias("rosterTeamId"))
-    games = day_stats.select("date", "playerId", "gameTeamId")
     panel = (base.join(roster, ["date", "playerId"], "left")
-             .join(games, ["date", "playerId"], "left"))
+             .join(game_teams, ["date", "playerId"], "left"))
     panel = panel.select(
         *panel.columns,
         F.year("date").alias("year"), F.month("date").alias("month"),
         F.quarter("date").alias("quarter"),
         F.col("gameTeamId").isNotNull().alias("gameday"),
     ).withColumn("flag", F.when(F.col("gameday"), F.lit(0)).otherwise(F.lit(-1)))
-    panel = with_season_labels(panel, "date", seasons)
+    return with_season_labels(panel, "date", seasons).select(*PANEL_COLUMNS)
+
+
+def with_days_since_last_game(panel: DataFrame) -> DataFrame:
+    """Add ``daysSinceLastGame``: the rows since the player's last game day, 0 on a game day.
+
+    This orders each player's whole history, so only analyses that need it add it.
+    """
     order = [F.col("date").asc(), F.col("rosterTeamId").asc_nulls_first(),
-             *[c.asc_nulls_first() for c in t]]
-    panel = rows_since_flag(panel, ["playerId"], order, month_bucket(F.col("date")),
-                            F.col("gameday"), "daysSinceLastGame")
-    return panel.select(*PANEL_COLUMNS)
+             *[F.col(name).asc_nulls_first() for name in schemas.TARGETS]]
+    return rows_since_flag(panel, ["playerId"], order, month_bucket(F.col("date")),
+                           F.col("gameday"), "daysSinceLastGame").select(*PANEL_COLUMNS, "daysSinceLastGame")
 
 
-def wide_table(panel: DataFrame, players: DataFrame, teams: DataFrame, day_stats: DataFrame,
-               team_days: DataFrame, standings: DataFrame) -> DataFrame:
-    """The wide player-day table: panel plus player attributes, team names, day and team stats.
+def wide_table(panel: DataFrame, players: DataFrame, teams: DataFrame, rosters: DataFrame,
+               day_stats: DataFrame, team_days: DataFrame, standings: DataFrame) -> DataFrame:
+    """The wide player-day table: panel, player attributes, roster status, team names, day and team stats.
 
     Left joins throughout, so every panel row stays; a game team with several
     team-day rows (two opponents or game types on one date) repeats the row.
@@ -223,11 +227,17 @@ def wide_table(panel: DataFrame, players: DataFrame, teams: DataFrame, day_stats
                                 F.col("teamName").alias("rosterTeamName"))
     game_names = teams.select(F.col("id").alias("gameTeamId"),
                               F.col("teamName").alias("gameTeamName"))
+    # A player has one status a day and team; were there several, the first by code counts.
+    status = (rosters.groupBy(F.col("dailyDataDate").alias("date"), "playerId", F.col("teamId").alias("rosterTeamId"))
+              .agg(F.min(F.struct("statusCode", "status")).alias("_status"))
+              .select("date", "playerId", "rosterTeamId", F.col("_status.statusCode").alias("rosterStatusCode"),
+                      F.col("_status.status").alias("rosterStatus")))
     stats = day_stats.drop("gameTeamId")
     team_stats = team_days.withColumnRenamed("teamId", "gameTeamId")
     team_standing = standings.withColumnRenamed("teamId", "gameTeamId")
     return (panel
             .join(player_attrs, "playerId", "left")
+            .join(status, ["date", "playerId", "rosterTeamId"], "left")
             .join(roster_names, "rosterTeamId", "left")
             .join(game_names, "gameTeamId", "left")
             .join(stats, ["date", "playerId"], "left")

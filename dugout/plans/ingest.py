@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions.columns import to_long
+from dugout.functions.columns import to_double, to_long
+from dugout.functions.json_text import is_json
 from dugout.operators.numbering import serial_numbers
 from dugout.sources.documents import (
-    FEED_DDL, INVALID_GAME_KEY_ERROR, LINEUP_COLUMNS, is_json_object, object_keys,
+    FEED_DDL, INVALID_GAME_KEY_ERROR, LINEUP_COLUMNS, is_json_object,
     parsed_schedules, schedule_games, usable_feeds,
 )
 from dugout.sources.packed import invalid_cells
@@ -42,23 +43,23 @@ def _game_fields(a: Column) -> list[Column]:
     g = a["g"]
     home, away = g["teams"]["home"], g["teams"]["away"]
     return [
-        g["gamePk"].alias("a_gamePk"), a["date"].alias("date"), g["season"].alias("season"),
+        to_long(g["gamePk"]).alias("a_gamePk"), a["date"].alias("date"), g["season"].alias("season"),
         home["team"]["name"].alias("home_team_name"), away["team"]["name"].alias("away_team_name"),
-        home["score"].alias("home_score"), away["score"].alias("away_score"),
+        to_long(home["score"]).alias("home_score"), to_long(away["score"]).alias("away_score"),
         g["venue"]["name"].alias("venue_name"),
         g["status"]["abstractGameState"].alias("game_state"),
         g["linescore"]["currentInningOrdinal"].alias("current_inning"),
         g["officialDate"].alias("official_date"), g["gameType"].alias("game_type"),
         g["doubleHeader"].alias("double_header"), g["gamedayType"].alias("gameday_type"),
-        g["tiebreaker"].alias("tiebreaker"), g["gameNumber"].alias("game_number"),
+        g["tiebreaker"].alias("tiebreaker"), to_long(g["gameNumber"]).alias("game_number"),
         g["seasonDisplay"].alias("season_display"), g["dayNight"].alias("day_night"),
-        g["scheduledInnings"].alias("scheduled_innings"),
-        home["leagueRecord"]["wins"].alias("home_team_wins"),
-        home["leagueRecord"]["losses"].alias("home_team_losses"),
-        away["leagueRecord"]["wins"].alias("away_team_wins"),
-        away["leagueRecord"]["losses"].alias("away_team_losses"),
-        g["venue"]["id"].alias("venue_id"), home["team"]["id"].alias("home_team_id"),
-        away["team"]["id"].alias("away_team_id"),
+        to_long(g["scheduledInnings"]).alias("scheduled_innings"),
+        to_long(home["leagueRecord"]["wins"]).alias("home_team_wins"),
+        to_long(home["leagueRecord"]["losses"]).alias("home_team_losses"),
+        to_long(away["leagueRecord"]["wins"]).alias("away_team_wins"),
+        to_long(away["leagueRecord"]["losses"]).alias("away_team_losses"),
+        to_long(g["venue"]["id"]).alias("venue_id"), to_long(home["team"]["id"]).alias("home_team_id"),
+        to_long(away["team"]["id"]).alias("away_team_id"),
     ]
 
 
@@ -72,38 +73,36 @@ def flatten_schedules(docs: DataFrame) -> DataFrame:
     SQL equality, so a NULL ``gamePk`` matches nothing.
     """
     parsed = parsed_schedules(docs)
-    side_a = schedule_games(parsed)
     wpa = F.when(F.col("has_ex"), F.array()).otherwise(F.coalesce(F.col("doc.wpa"), F.array()))
-    side_b = F.flatten(F.transform(
-        wpa, lambda w: F.transform(F.coalesce(w["wpaValues"], F.array()),
-                                   lambda v: F.struct(w["gamePk"].alias("pk"), v.alias("v")))))
-    rows = parsed.select("doc_id", "request_date", side_a.alias("_a"), side_b.alias("_b"))
-    null_a = F.lit(None).cast(rows.schema["_a"].dataType.elementType.simpleString())
-    null_b = F.lit(None).cast(rows.schema["_b"].dataType.elementType.simpleString())
+    # Games meet their entry of win probabilities first; only then are at-bats expanded.
+    entries = F.transform(wpa, lambda w: F.struct(
+        to_long(w["gamePk"]).alias("pk"), F.coalesce(w["wpaValues"], F.array()).alias("values")))
+    rows = parsed.select("doc_id", "request_date", schedule_games(parsed).alias("_a"),
+                         F.filter(entries, lambda w: F.size(w["values"]) > 0).alias("_b"))
+    no_game = F.lit(None).cast(rows.schema["_a"].dataType.elementType.simpleString())
+    no_value = F.lit(None).cast(rows.schema["_b"].dataType.elementType["values"].dataType.elementType.simpleString())
 
     def same_game(a: Column, b: Column) -> Column:
-        return F.coalesce(b["pk"] == a["g"]["gamePk"], F.lit(False))
-
-    matched = F.flatten(F.transform(F.col("_a"), lambda a: F.transform(
-        F.filter(F.col("_b"), lambda b: same_game(a, b)),
-        lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    a_only = F.transform(
-        F.filter(F.col("_a"), lambda a: ~F.exists(F.col("_b"), lambda b: same_game(a, b))),
-        lambda a: F.struct(a.alias("a"), null_b.alias("b")))
-    b_only = F.transform(
+        return F.coalesce(b["pk"] == to_long(a["g"]["gamePk"]), F.lit(False))
+
+    games = F.transform(F.col("_a"), lambda a: F.struct(
+        a.alias("a"), F.lit(None).cast("bigint").alias("pk"),
+        F.flatten(F.transform(F.filter(F.col("_b"), lambda b: same_game(a, b)),
+                              lambda b: b["values"])).alias("values")))
+    others = F.transform(
         F.filter(F.col("_b"), lambda b: ~F.exists(F.col("_a"), lambda a: same_game(a, b))),
-        lambda b: F.struct(null_a.alias("a"), b.alias("b")))
-    pairs = rows.select("doc_id", "request_date",
-                        F.inline(F.concat(matched, a_only, b_only)))
-    b = F.col("b")
+        lambda b: F.struct(no_game.alias("a"), b["pk"].alias("pk"), b["values"].alias("values")))
+    pairs = rows.select("doc_id", "request_date", F.inline(F.concat(games, others)))
+    pairs = pairs.select("doc_id", "request_date", "a", "pk", F.explode(
+        F.when(F.size("values") > 0, F.col("values")).otherwise(F.array(no_value))).alias("v"))
+    v = F.col("v")
     flat = pairs.select(
-        "doc_id", "request_date", *_game_fields(F.col("a")),
-        b["pk"].alias("b_gamePk"),
-        b["v"]["homeTeamWinProbability"].alias("home_team_win_probability"),
-        b["v"]["awayTeamWinProbability"].alias("away_team_win_probability"),
-        b["v"]["homeTeamWinProbabilityAdded"].alias("home_team_win_probability_added"),
-        b["v"]["hwp"].alias("hwp"), b["v"]["awp"].alias("awp"),
-        b["v"]["atBatIndex"].alias("atBatIndex"))
+        "doc_id", "request_date", *_game_fields(F.col("a")), F.col("pk").alias("b_gamePk"),
+        to_double(v["homeTeamWinProbability"]).alias("home_team_win_probability"),
+        to_double(v["awayTeamWinProbability"]).alias("away_team_win_probability"),
+        to_double(v["homeTeamWinProbabilityAdded"]).alias("home_team_win_probability_added"),
+        to_double(v["hwp"]).alias("hwp"), to_double(v["awp"]).alias("awp"),
+        to_long(v["atBatIndex"]).alias("atBatIndex"))
     flat = flat.withColumn("gamePk", F.coalesce(F.col("a_gamePk"), F.col("b_gamePk")))
     return flat.select(*FLAT_SCHEDULE_COLUMNS, "request_date")
 
@@ -116,7 +115,7 @@ def game_keys(docs: DataFrame) -> DataFrame:
     parsed = parsed_schedules(docs)
     games = parsed.select("doc_id", F.col("request_date").alias("Date"),
                           F.posexplode(schedule_games(parsed)).alias("listing", "_a"))
-    pk = F.col("_a")["g"]["gamePk"]
+    pk = to_long(F.col("_a")["g"]["gamePk"])
     return games.where(pk.isNotNull() & (pk != 0)).select("Date", pk.alias("GamePk"), "doc_id",
                                                           "listing")
 
@@ -132,6 +131,25 @@ def game_index(docs: DataFrame) -> DataFrame:
     return numbered.select("SerialNumber", "Date", "GamePk")
 
 
+def game_observations(docs: DataFrame) -> DataFrame:
+    """Every listed game with a non-zero key, stamped with its document's fetch time.
+
+    ``listing`` is the game's position in its document.
+    """
+    parsed = parsed_schedules(docs)
+    games = parsed.select("doc_id", "fetched_at",
+                          F.posexplode(schedule_games(parsed)).alias("listing", "_a"))
+    g = F.col("_a")["g"]
+    pk = to_long(g["gamePk"])
+    return games.where(pk.isNotNull() & (pk != 0)).select(
+        pk.alias("gamePk"), F.col("_a")["date"].alias("date"),
+        g["status"]["abstractGameState"].alias("game_state"),
+        g["status"]["detailedState"].alias("detailed_state"),
+        to_long(g["teams"]["home"]["score"]).alias("home_score"),
+        to_long(g["teams"]["away"]["score"]).alias("away_score"),
+        "fetched_at", "doc_id", "listing")
+
+
 def latest_schedule_documents(docs: DataFrame) -> DataFrame:
     """Per path: the copy with the greatest fetched_at (then doc_id), and the number of copies."""
     latest = F.max_by(F.struct("doc_id", "fetched_at", "body"), F.struct("fetched_at", "doc_id"))
@@ -158,9 +176,12 @@ def classify_game_fetches(feeds: DataFrame) -> DataFrame:
 
 
 def lineup_list(raw: Column) -> Column:
-    """A lineup value as a list of player ids; anything that is not a list becomes []."""
-    parsed = F.when(F.ltrim(raw).startswith("["), F.from_json(raw, "array<bigint>"))
-    return F.coalesce(parsed, F.array().cast("array<bigint>"))
+    """A lineup value as a list of player ids; anything that is not a list becomes [].
+
+    Ids may be numbers or text; an element that is neither stays as NULL.
+    """
+    ids = F.when(is_json(raw, "["), F.transform(F.from_json(raw, "array<string>"), to_long))
+    return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 
 CLEAN_FEED_COLUMNS = ("object_key", "fetched_at", "gamePk", "team_id", "team_name",
@@ -219,11 +240,11 @@ def latest_game_feeds(versions: DataFrame) -> DataFrame:
 
 def quarantine_bad_inputs(docs: DataFrame, feeds: DataFrame, packed: DataFrame) -> DataFrame:
     """Every unreadable schedule document, stored feed body and packed cell, one row each."""
-    bad_docs = docs.where(~is_json_object(F.col("body")) | F.col("body").isNull()).select(
+    bad_docs = docs.where(~is_json_object(F.col("body"))).select(
         F.lit("schedule_docs").alias("source"), F.col("path").alias("item"),
         F.col("doc_id").cast("bigint").alias("ref"))
     bad_feeds = feeds.where((F.col("http_status") == 200) & F.col("body").isNotNull()
-                            & object_keys(F.col("body")).isNull()).select(
+                            & ~is_json_object(F.col("body"))).select(
         F.lit("game_feeds").alias("source"), F.col("object_key").alias("item"),
         F.lit(None).cast("bigint").alias("ref"))
     bad_cells = invalid_cells(packed).select(

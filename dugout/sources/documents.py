@@ -1,9 +1,8 @@
 """Raw schedule documents and game-feed fetches.
 
-Both arrive as rows holding one JSON document in a text column.  Validity is
-decided with ``json_object_keys`` (NULL for anything that is not a complete
-JSON object), which also tells which top-level keys a document has; the
-fields themselves are parsed once with a declared schema.
+Both arrive as rows holding one JSON document in a text column.  Documents
+that are not one complete JSON object are left out and reported; the fields of
+the others are parsed once with a declared schema.
 """
 
 from __future__ import annotations
@@ -11,30 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.sources.files import scan_raw_documents
+from dugout.functions.json_text import is_json
+from dugout.sources.files import scan_document_lines, scan_raw_documents
 
-SIDE_DDL = ("struct<team: struct<id: bigint, name: string>, "
-            "leagueRecord: struct<wins: bigint, losses: bigint, pct: string>, "
-            "score: bigint, isWinner: boolean>")
+# Numbers are read as text and converted later, so that "12" is as good as 12.
+SIDE_DDL = ("struct<team: struct<id: string, name: string>, "
+            "leagueRecord: struct<wins: string, losses: string, pct: string>, "
+            "score: string, isWinner: string>")
 
 GAME_DDL = (
-    "struct<gamePk: bigint, gameType: string, season: string, seasonDisplay: string, "
+    "struct<gamePk: string, gameType: string, season: string, seasonDisplay: string, "
     "officialDate: string, gameDate: string, "
     "status: struct<abstractGameState: string, detailedState: string>, "
     f"teams: struct<home: {SIDE_DDL}, away: {SIDE_DDL}>, "
-    "venue: struct<id: bigint, name: string>, doubleHeader: string, gamedayType: string, "
-    "tiebreaker: string, gameNumber: bigint, dayNight: string, scheduledInnings: bigint, "
+    "venue: struct<id: string, name: string>, doubleHeader: string, gamedayType: string, "
+    "tiebreaker: string, gameNumber: string, dayNight: string, scheduledInnings: string, "
     "linescore: struct<currentInningOrdinal: string>>"
 )
 
-WPA_VALUE_DDL = ("struct<homeTeamWinProbability: double, awayTeamWinProbability: double, "
-                 "homeTeamWinProbabilityAdded: double, hwp: double, awp: double, "
-                 "atBatIndex: bigint>")
+WPA_VALUE_DDL = ("struct<homeTeamWinProbability: string, awayTeamWinProbability: string, "
+                 "homeTeamWinProbabilityAdded: string, hwp: string, awp: string, "
+                 "atBatIndex: string>")
 
 SCHEDULE_DDL = (
-    f"struct<schedule: struct<dates: array<struct<date: string, totalGames: bigint, "
-    f"games: array<{GAME_DDL}>>>>, totalGames: bigint, "
-    f"wpa: array<struct<gamePk: bigint, wpaValues: array<{WPA_VALUE_DDL}>>>>"
+    f"struct<schedule: struct<dates: array<struct<date: string, totalGames: string, "
+    f"games: array<{GAME_DDL}>>>>, totalGames: string, "
+    f"wpa: array<struct<gamePk: string, wpaValues: array<{WPA_VALUE_DDL}>>>>"
 )
 
 FEED_DDL = (
@@ -50,64 +51,69 @@ LINEUP_COLUMNS = ("away_lineup", "home_lineup", "away_pitcher_lineup", "home_pit
 # Text the feed service returns for a game key it does not know.
 INVALID_GAME_KEY_ERROR = "Invalid Game PK."
 
-# schedules/<circuit>/<year>/<month>/<day>.json, month and day unpadded.
-SCHEDULE_PATH_PATTERN = r"(\d{4})/(\d{1,2})/(\d{1,2})\.json$"
+# A day in a path: .../2021/5/1.json, .../2021/05/01/<key>.json or .../year=2021/month=5/day=1/...
+DAY_IN_PATH = r"(?:^|/)(?:year=)?(\d{4})/(?:month=)?(\d{1,2})/(?:day=)?(\d{1,2})(?:\.json$|/[^/]+$)"
 
 
 def object_keys(body: Column) -> Column:
     """Top-level keys of a JSON object; NULL for malformed text or any non-object."""
-    return F.json_object_keys(body)
+    return F.when(is_json_object(body), F.json_object_keys(body))
 
 
 def is_json_object(body: Column) -> Column:
-    return object_keys(body).isNotNull()
+    return is_json(body, "{")
 
 
 def request_date_from_path(path: Column) -> Column:
-    """The request date encoded in a schedule document's path."""
-    part = [F.regexp_extract(path, SCHEDULE_PATH_PATTERN, i) for i in (1, 2, 3)]
+    """The request date in a document's path, NULL where it has none."""
+    part = [F.regexp_extract(path, DAY_IN_PATH, i) for i in (1, 2, 3)]
     text = F.when(part[0] != "", F.concat_ws("-", *part))
     return F.call_function("try_to_date", text, F.lit("y-M-d"))
 
 
-def schedule_documents_from_tree(spark: SparkSession, root: str, first_year: int | None = None,
-                                 last_year: int | None = None) -> DataFrame:
-    """Schedule documents stored one file per day under ``root`` (``.../Y/M/D.json``).
+def load_document_trees(spark: SparkSession, root: str, first_year: int | None = None,
+                        last_year: int | None = None) -> DataFrame:
+    """The documents of the trees ``schedules`` and ``games`` below ``root``, one row each.
 
-    Only ``.json`` files are read, each whole; the request date comes from the
-    file path.  With ``first_year`` / ``last_year`` only the year folders in that
-    range are listed and read.  The result has the columns of the
-    ``schedule_docs`` table, with a hash of path and body as ``doc_id`` and the
-    file time as ``fetched_at``.
+    Either layout may be used: a ``.json`` file for each document, in folders
+    ``Y/M/D`` (schedules: ``Y/M/D.json``), or text files with a document on
+    each line in folders ``year=/month=/day=``.  Other files are ignored.
+
+    ``tree``, ``path`` (from the tree's folder on), ``date`` (from the path),
+    ``gamePk`` (a game file's name), ``body`` as it stands, ``valid`` (whether
+    it is one JSON object) and ``modified``, the file's time.  Invalid
+    documents keep their row.  Years outside the given bounds are not read.
     """
-    if first_year is not None or last_year is not None:
-        years = range(first_year or 1900, (last_year or 2100) + 1)
-        paths = existing_paths(spark, [f"{root.rstrip('/')}/{y}" for y in years]
-                               + [f"{root.rstrip('/')}/*/{y}" for y in years])
-        if not paths:
-            return scan_raw_documents(spark, root, "*.json").limit(0).select(
-                F.lit(None).cast("bigint").alias("doc_id"), "path",
-                F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-                F.lit(200).alias("http_status"), "body")
-        raw = scan_raw_documents(spark, paths, "*.json")
-    else:
-        raw = scan_raw_documents(spark, root, "*.json")
-    return raw.select(
+    files = scan_raw_documents(spark, root, "*.json")
+    lines = scan_document_lines(spark, root)
+    documents = files.unionByName(lines)
+    path = F.regexp_extract("path", r"^.*/((?:schedules|games)/.*)$", 1)
+    documents = documents.select(path.alias("path"), "modified", "body").where("path <> ''")
+    date = request_date_from_path(F.col("path"))
+    if first_year is not None:
+        documents = documents.where(F.year(date) >= first_year)
+    if last_year is not None:
+        documents = documents.where(F.year(date) <= last_year)
+    key = F.when(F.col("path").startswith("games/"),
+                 F.regexp_extract("path", r"/(\d+)\.json$", 1).try_cast("bigint"))
+    return documents.select(
+        F.substring_index("path", "/", 1).alias("tree"), "path", date.alias("date"), key.alias("gamePk"),
+        "body", is_json_object(F.col("body")).alias("valid"), "modified")
+
+
+def as_schedule_docs(documents: DataFrame) -> DataFrame:
+    """Loaded schedule documents with the columns of the ``schedule_docs`` table."""
+    return documents.where(F.col("tree") == "schedules").select(
         F.xxhash64("path", "body").alias("doc_id"), "path",
-        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(200).alias("http_status"), "body")
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("http_status"), "body")
 
 
-def existing_paths(spark: SparkSession, patterns: list[str]) -> list[str]:
-    """The folders matching any of the glob ``patterns`` (listing only, no reads)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for pattern in patterns:
-        p = jvm.org.apache.hadoop.fs.Path(pattern)
-        statuses = p.getFileSystem(conf).globStatus(p)
-        found += [st.getPath().toString() for st in (statuses or []) if st.isDirectory()]
-    return sorted(set(found))
+def as_game_feeds(documents: DataFrame) -> DataFrame:
+    """Loaded game feeds with the columns of the ``game_feeds`` table."""
+    return documents.where(F.col("tree") == "games").select(
+        F.col("gamePk").alias("game_pk"), F.col("date").alias("request_date"), F.col("path").alias("object_key"),
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("fetch_error"), "body")
 
 
 def parsed_schedules(docs: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def parsed_schedules(docs: DataFrame) -> DataFrame:
 
 def rejected_schedules(docs: DataFrame) -> DataFrame:
     """Schedule documents whose body is not a complete JSON object."""
-    return docs.where(~is_json_object(F.col("body")) | F.col("body").isNull()).select(
+    return docs.where(~is_json_object(F.col("body"))).select(
         "doc_id", "path", "fetched_at", F.lit("body is not a valid JSON object").alias("reason"))
 
 

@@ -1,14 +1,11 @@
 """Unpacking the packed daily dump.
 
 The dump stores one day per row (or several rows per day), with every
-sub-table as a JSON array in its own text cell.  ``PackedDump`` removes rows
-that were re-sent whole and exposes each sub-table as a lazy, typed DataFrame.
-
-Scale notes: a cell is parsed exactly once, by ``from_json`` with a declared
-schema of text fields, inside the scan stage; no Python runs per row.  The
-de-duplication of whole rows is one hash aggregate whose map side already
-drops repeats inside each input split, and every sub-table of one plan shares
-that single exchange (Spark reuses identical exchanges).
+sub-table as a JSON array in its own text cell.  ``PackedDump`` exposes each
+sub-table as a lazy, typed DataFrame; rows that were re-sent whole count once.
+
+A query reads the whole rows, to tell repeats, but keeps, shuffles and parses
+only the cells it needs.
 """
 
 from __future__ import annotations
@@ -21,58 +18,56 @@ from pyspark.sql import types as T
 
 from dugout import schemas
 from dugout.functions.columns import convert_sql, to_date_compact
+from dugout.functions.json_text import is_json
+from dugout.session import scratch_path
 
 
-def record_array_schema(fields: Sequence[tuple[str, str]]) -> T.ArrayType:
-    """An array of records whose fields are all read as text."""
-    return T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name, _ in fields]))
-
+def record_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
+    """A record whose fields are all read as text."""
+    return T.StructType([T.StructField(name, T.StringType()) for name, _ in fields])
 
-def is_json_array_text(cell: Column) -> Column:
-    """True when the text starts like a JSON array (``from_json`` also accepts a bare object)."""
-    return F.ltrim(cell).startswith("[")
 
+def parse_record_cell(cell: Column, record: T.DataType) -> Column:
+    """The cell's elements as records, or NULL when the cell is NULL or not a JSON array.
 
-def parse_record_cell(cell: Column, fields: Sequence[tuple[str, str]]) -> Column:
-    """The cell's records, or NULL when the cell is NULL, not an array, or malformed."""
-    return F.when(is_json_array_text(cell), F.from_json(cell, record_array_schema(fields)))
+    An element that is no object gives a NULL record; the others are kept.
+    """
+    # Parsing the whole array at once fails on such elements, so only then each is parsed by itself.
+    whole = F.from_json(cell, T.ArrayType(record))
+    each = F.transform(F.from_json(cell, "array<string>"), lambda element: F.from_json(element, record))
+    return F.when(is_json(cell, "["), F.coalesce(whole, each))
 
 
 def invalid_cells(packed: DataFrame,
                   columns: Sequence[str] = schemas.PACKED_CELL_COLUMNS) -> DataFrame:
-    """(column, date) for every present cell that is not a readable JSON array of records.
+    """``(item, ref)``, column and date, of every present cell that is not a JSON array.
 
     Every input row counts, repeated rows included.
     """
-    return ParsedDump(parse_dump(packed, columns)).invalid_cells(columns)
-
-
-FIELDS_BY_COLUMN: dict[str, Sequence[tuple[str, str]]] = {
-    "nextDayPlayerEngagement": schemas.ENGAGEMENT_FIELDS,
-    "games": schemas.GAME_FIELDS,
-    "rosters": schemas.ROSTER_FIELDS,
-    "playerBoxScores": schemas.PLAYER_BOX_FIELDS,
-    "teamBoxScores": schemas.TEAM_BOX_FIELDS,
-    "standings": schemas.STANDINGS_FIELDS,
-    "awards": schemas.AWARD_FIELDS,
-}
+    bad = [F.when(F.col(name).isNotNull() & ~is_json(F.col(name), "["), F.lit(name)) for name in columns]
+    return packed.select(F.explode(F.array_compact(F.array(*bad))).alias("item"), F.col("date").alias("ref"))
 
 
-class ParsedDump:
-    """Typed sub-tables of a parsed dump (one row per dump row, one record array per cell).
+class PackedDump:
+    """Typed views over one packed daily dump."""
 
-    The parsed dump may be a lazy plan or a staged Parquet copy; either way each
-    sub-table is one ``inline`` of its column plus a projection of conversions,
-    so a query reads only the arrays it uses.
-    """
+    def __init__(self, packed: DataFrame):
+        self.packed = packed
 
-    def __init__(self, parsed: DataFrame):
-        self.parsed = parsed
+    def cells(self, column: str) -> DataFrame:
+        """``date`` and one cell of each row, rows that are equal in all columns counted once."""
+        digests = [F.coalesce(F.sha2(F.col(c).cast("string"), 256), F.lit("-")) for c in self.packed.columns]
+        row = F.sha2(F.concat_ws(",", *digests), 256)
+        return (self.packed.select("date", column, row.alias("_row")).where(F.col(column).isNotNull())
+                .dropDuplicates(["_row"]).drop("_row"))
 
     def records(self, column: str, fields: Sequence[tuple[str, str]],
                 renames: dict[str, str] | None = None) -> DataFrame:
+        """The records of ``column``, one row each; only ``fields`` are parsed."""
         renames = renames or {}
-        exploded = self.parsed.select("dailyDataDate", F.inline(F.col(column)))
+        exploded = self.cells(column).select(
+            to_date_compact(F.col("date")).alias("dailyDataDate"),
+            F.inline(parse_record_cell(F.col(column), record_schema(fields))))
         return exploded.selectExpr(
             "dailyDataDate",
             *[f"{convert_sql(name, kind)} AS `{renames.get(name, name)}`" for name, kind in fields])
@@ -108,67 +103,32 @@ class ParsedDump:
     def awards(self) -> DataFrame:
         return self.records("awards", schemas.AWARD_FIELDS)
 
-    def invalid_cells(self, columns: Sequence[str] = schemas.PACKED_CELL_COLUMNS) -> DataFrame:
-        """(column, date) for every present cell that is not a readable array of records."""
-        bad = self.parsed.select(F.explode("invalid_columns").alias("item"), F.col("date").alias("ref"))
-        return bad.where(F.col("item").isin(*columns))
-
-
-class PackedDump(ParsedDump):
-    """Typed views over one packed daily dump.
-
-    ``rows`` is the dump with whole-row repeats removed and ``parsed`` those
-    rows with every cell parsed once into an array of text-field records (NULL
-    for NULL, non-array or malformed cells).  The plans stay declarative, so
-    Catalyst prunes everything a query does not use.
-    """
-
-    def __init__(self, packed: DataFrame):
-        self.raw = packed
-        self.rows = packed.dropDuplicates()
-        super().__init__(parse_dump(self.rows))
+    def game_teams(self) -> DataFrame:
+        """The lowest team id among each player's box scores of a day."""
+        scores = self.records("playerBoxScores", (("playerId", "long"), ("teamId", "long")))
+        return (scores.groupBy(F.col("dailyDataDate").alias("date"), "playerId")
+                .agg(F.min("teamId").alias("gameTeamId")))
 
     def record_maps(self, column: str) -> DataFrame:
         """Every record of ``column`` as a field-name to text map, for field profiling."""
-        cell = F.col(column)
-        parsed = F.when(is_json_array_text(cell),
-                        F.from_json(cell, T.ArrayType(T.MapType(T.StringType(), T.StringType()))))
-        return self.rows.select(F.explode(parsed).alias("record"))
+        parsed = parse_record_cell(F.col(column), T.MapType(T.StringType(), T.StringType()))
+        return self.cells(column).select(F.explode(parsed).alias("record"))
 
 
 def infer_record_schema(packed: DataFrame, column: str) -> T.StructType:
     """Infer the record layout of a packed column that has no declared schema.
 
-    Every record of every readable cell takes part; Spark's JSON reader merges
-    the field types across all of them in a distributed pass.
+    All records of readable cells take part: they are stored as lines of text,
+    over which Spark's JSON reader merges the field types.
     """
-    records = packed.select(F.explode(F.when(
-        is_json_array_text(F.col(column)),
-        F.from_json(F.col(column), T.ArrayType(T.StringType())))).alias("record"))
-    return packed.sparkSession.read.json(records.rdd.map(lambda row: row.record)).schema
+    path = scratch_path(packed.sparkSession, "records")
+    records = F.explode(F.when(is_json(F.col(column), "["), F.from_json(F.col(column), "array<string>")))
+    packed.select(records.alias("record")).where("record is not null").write.text(path)
+    return packed.sparkSession.read.json(path).schema
 
 
 def unpack_inferred(packed: DataFrame, column: str) -> DataFrame:
     """Unpack a packed column with an inferred record schema, tagged with ``dailyDataDate``."""
     schema = infer_record_schema(packed, column)
-    return packed.select(
-        to_date_compact(F.col("date")).alias("dailyDataDate"),
-        F.inline(F.when(is_json_array_text(F.col(column)),
-                        F.from_json(F.col(column), T.ArrayType(schema)))))
-
-
-def parse_dump(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Each dump row with its date and every cell (or those of ``columns``) parsed.
-
-    Cells become arrays of text-field records.  ``invalid_columns`` lists the
-    columns whose cell was present but not a readable JSON array of records,
-    so rejects need no second parse.
-    """
-    names = list(columns or FIELDS_BY_COLUMN)
-    parsed = rows.select(
-        "date", to_date_compact(F.col("date")).alias("dailyDataDate"),
-        *[parse_record_cell(F.col(name), FIELDS_BY_COLUMN[name]).alias(name) for name in names],
-        *[F.col(name).isNotNull().alias(f"_present_{name}") for name in names])
-    invalid = F.array_compact(F.array(
-        *[F.when(F.col(f"_present_{name}") & F.col(name).isNull(), F.lit(name)) for name in names]))
-    return parsed.select("date", "dailyDataDate", *names, invalid.alias("invalid_columns"))
+    return packed.select(to_date_compact(F.col("date")).alias("dailyDataDate"),
+                         F.inline(parse_record_cell(F.col(column), schema)))

@@ -122,8 +122,8 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, tables_root):
     try:
         for n in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            study = jobs.EngagementStudy(spark, tables, staged=False)
-            results.append([tuple(r) for r in study.panel().collect()])
+            study = jobs.EngagementStudy(spark, tables)
+            results.append([tuple(r) for r in study.panel_with_rest().collect()])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(results[0], results[1])

@@ -54,3 +54,15 @@ def test_game_index_single_file(spark, tables_root, scratch):
     assert len(lines) - 1 == index.count()
     serials = [int(line.split(",")[0]) for line in lines[1:]]
     assert sorted(serials) == list(range(1, len(serials) + 1))
+
+
+def test_writing_jobs_run_twice_on_one_folder(spark, tables_root, scratch):
+    first, second = (os.path.join(tables_root, name) for name in ("odd", "sf0.001"))
+    for job, rejects in ((jobs.flatten_schedules, "rejects"), (jobs.build_game_index, "rejects"),
+                         (jobs.unpack_engagement, "rejects"), (jobs.quarantine_bad_inputs, "")):
+        out, alone = (os.path.join(scratch, job.__name__, x) for x in ("twice", "once"))
+        job(spark, first, out)
+        job(spark, second, out)
+        job(spark, second, alone)
+        counts = [spark.read.parquet(os.path.join(x, rejects)).count() for x in (out, alone)]
+        assert counts[0] == counts[1]

@@ -78,9 +78,10 @@ def feeds_df(spark, rows):
 def test_classify_fetches(spark):
     rows = [(200, None, '{"scoreboard": {"gamePk": 1}}'), (200, None, '{"error": "Invalid Game PK."}'),
             (500, None, None), (None, "read timed out", None), (200, None, '{"scoreboard"'),
-            (200, None, None), (404, None, '{"error": "Invalid Game PK."}')]
+            (200, None, None), (404, None, '{"error": "Invalid Game PK."}'),
+            (200, None, '{"error": "Invalid Game PK."} trailing')]
     got = [r.outcome for r in ingest.classify_game_fetches(feeds_df(spark, rows)).collect()]
-    assert got == ["stored", "invalid", "failed", "exception", "stored", "stored", "failed"]
+    assert got == ["stored", "invalid", "failed", "exception", "stored", "stored", "failed", "stored"]
 
 
 def test_clean_feeds_and_lineups(spark):
@@ -116,3 +117,19 @@ def test_latest_schedule_documents(spark):
     got = {r.path: r for r in ingest.latest_schedule_documents(
         spark.createDataFrame(rows, DOCS_DDL)).collect()}
     assert (got["p"].doc_id, got["p"].copies, got["q"].copies) == (2, 2, 1)
+
+
+def test_lineups_keep_every_element(spark):
+    # Made-up lineups: (value, ids read from it).
+    values = [('["12",5]', [12, 5]), ("[12.0,5]", [12, 5]), ('[1,"x",3]', [1, None, 3]), ("[]", []), ("7", []),
+              ('"TBD"', []), ("null", []), ('{"a":1}', [])]
+    rows = [(200, None, f'{{"home_lineup": {value}}}') for value, _ in values]
+    got = ingest.clean_game_feeds(feeds_df(spark, rows)).orderBy("object_key").collect()
+    assert [r.home_lineup for r in got] == [ids for _, ids in values]
+
+
+def test_numbers_written_as_text_count(spark):
+    bodies = [doc([game("10")], [{"gamePk": 10, "wpaValues": [{"hwp": "50.5", "atBatIndex": "3"}]}])]
+    (row,) = ingest.flatten_schedules(docs_df(spark, bodies)).collect()
+    assert (row.gamePk, row.home_score, row.hwp, row.atBatIndex) == (10, 3, 50.5, 3)
+    assert [r.GamePk for r in ingest.game_index(docs_df(spark, bodies)).collect()] == [10]

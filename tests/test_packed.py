@@ -1,6 +1,6 @@
 import datetime as dt
 
-from dugout.sources.packed import PackedDump
+from dugout.sources.packed import PackedDump, invalid_cells
 
 PACKED_DDL = ("date bigint, nextDayPlayerEngagement string, games string, rosters string, "
               "playerBoxScores string, teamBoxScores string, standings string, awards string")
@@ -27,7 +27,7 @@ def test_unpack_engagement_odd_cells(spark):
     assert first.engagementMetricsDate == dt.date(2019, 4, 2)
     assert (first.target1, first.target2, first.target3, first.target4) == (1.5, 2.0, None, None)
     assert got[1].target4 == 7.0
-    bad = sorted((r.item, r.ref) for r in dump.invalid_cells().collect())
+    bad = sorted((r.item, r.ref) for r in invalid_cells(dump.packed).collect())
     assert bad == [("nextDayPlayerEngagement", 20190402), ("nextDayPlayerEngagement", 20190403)]
 
 
@@ -55,3 +55,27 @@ def test_team_box_scores_suffix(spark):
     row = dump.team_box_scores().collect()[0]
     assert (row.gamePk, row.teamId, row.home, row.runsScoredTeam, row.hitsTeam,
             row.runsPitchingTeam) == (9, 5, 1, 4, 8, None)
+
+
+def test_json_arrays_are_judged_strictly_and_keep_every_element(spark):
+    # Made-up cells: (text, valid, player ids read from it).
+    cells = [('\n\t[{"playerId":1}]\r\n', True, [1]), ('[{"playerId":1},5]', True, [1, None]),
+             ('[{"playerId":1}] junk', False, []), ('[{"playerId":1}]]', False, []), ("[1,2]", True, [None, None]),
+             ('["x"]', True, [None]), ("[]", True, []), ('{"playerId":1}', False, []), ('[{"playerId":1}', False, []),
+             ("", False, []), ("null", False, []), ('[{"playerId":1}],"v":[2]', False, [])]
+    dump = packed_rows(spark, [(20200101 + i, text) for i, (text, _, _) in enumerate(cells)])
+    bad = {r.ref for r in invalid_cells(dump).collect()}
+    assert bad == {20200101 + i for i, (_, valid, _) in enumerate(cells) if not valid}
+    got = {}
+    for r in PackedDump(dump).engagement().collect():
+        got.setdefault(r.dailyDataDate.day - 1, []).append(r.playerId)
+    assert got == {i: ids for i, (_, _, ids) in enumerate(cells) if ids}
+
+
+def test_awards_values(spark):
+    cell = ('[{"awardId":"MVP","awardName":"Most valuable","awardDate":"2021-11-18","awardSeason":"2021",'
+            '"playerId":7,"playerName":"A B"},{"awardId":"X"}]')
+    dump = PackedDump(packed_rows(spark, [(20211118, *[None] * 6, cell)]))
+    day = dt.date(2021, 11, 18)
+    assert sorted(map(tuple, dump.awards().collect())) == [
+        (day, "MVP", "Most valuable", day, 2021, 7, "A B"), (day, "X", None, None, None, None, None)]

@@ -23,7 +23,7 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMa
 
 @pytest.fixture(scope="module")
 def study(spark, tables_root):
-    return jobs.EngagementStudy(spark, os.path.join(tables_root, "sf0.001"), staged=False)
+    return jobs.EngagementStudy(spark, os.path.join(tables_root, "sf0.001"))
 
 
 def window_specs(text: str) -> list[str]:
@@ -31,7 +31,8 @@ def window_specs(text: str) -> list[str]:
 
 
 def test_panel_plan_is_jvm_only_and_chunked(study):
-    text = plan_text(study.panel())
+    assert "Window" not in plan_text(study.panel())
+    text = plan_text(study.panel_with_rest())
     assert not any(op in text for op in PYTHON_OPERATORS)
     # Only the per-chunk summary windows remain after the checkpoint; each is
     # ordered by the chunk, never a whole player history ordered by date.
@@ -59,9 +60,16 @@ def test_row_windows_partition_by_entity_and_chunk(spark):
                                   "team_top_concentration", "demographic_profiles"])
 def test_analysis_plans_have_no_python(study, name):
     fn = getattr(analyses, name)
-    panel = study.panel()
+    panel = study.panel_with_rest()
     args = {"engagement_decay": (panel,), "distribution_summary": (panel, study.players),
             "team_top_concentration": (panel, study.players, study.teams),
             "demographic_profiles": (panel, study.players)}[name]
     text = plan_text(fn(*args))
     assert not any(op in text for op in PYTHON_OPERATORS)
+
+
+def test_queries_parse_only_the_cells_they_use(study):
+    text = plan_text(study.dump.awards())
+    parsed = [line for line in text.splitlines() if "from_json" in line]
+    assert parsed and all("awards" in line for line in parsed)
+    assert not any("games" in line or "playerBoxScores" in line for line in parsed)

@@ -1,5 +1,6 @@
 """Streams and keyed merges: restarts and re-applied batches neither lose nor repeat rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -85,6 +86,26 @@ def test_latest_status_never_goes_back_in_time(spark, tables_root, scratch):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in best.collect()])
 
 
+def test_streams_read_tables_of_one_or_many_files(spark, tables_root, scratch):
+    folder = os.path.join(tables_root, "sf0.001")
+    for name in ("schedule_docs", "game_feeds"):
+        read_table(spark, folder, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.stream_fetch_outcome_counts, jobs.stream_schedule_flatten, jobs.stream_latest_game_status):
+        one, many = ([tuple(r) for r in job(spark, tables).collect()] for tables in (folder, scratch))
+        assert one
+        assert_same_rows(one, many)
+
+
+def test_versions_of_a_feed_in_two_months_meet(spark, scratch):
+    rows = [(1, dt.date(2021, month, 28), "games/2021/04/28/1.json", dt.datetime(2021, month, 28), 200, None,
+             f'{{"v": {month}}}') for month in (4, 5)]
+    ddl = ("game_pk bigint, request_date date, object_key string, fetched_at timestamp_ntz, http_status int, "
+           "fetch_error string, body string")
+    for row in rows:
+        latest = jobs.merge_game_feeds(spark, spark.createDataFrame([row], ddl), scratch).collect()
+    assert [(r.request_date.month, r.versions) for r in latest] == [(5, 2)]
+
+
 def test_daily_engagement_merge_is_batch_invariant(spark, tables_root, scratch):
     packed = read_table(spark, os.path.join(tables_root, "odd"), "daily_packed")
     first = packed.where(F.col("date") < 20200101)
