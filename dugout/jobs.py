@@ -486,11 +486,10 @@ def merge_game_feeds(spark: SparkSession, feeds: DataFrame, target: str) -> Data
     key, so that all versions of a key meet.  Merging batches one by one gives
     the same tables as merging them all at once.
     """
-    checkpoint_root(spark)
     month = F.regexp_extract("object_key", r"(\d{4}/\d{1,2})/", 1)
     month = F.coalesce(F.nullif(F.translate(month, "/", "-"), F.lit("")), F.lit("none")).alias("object_month")
-    batch = ingest.feed_versions(feeds).select("*", month).checkpoint()
-    merge_into(spark, batch, f"{target}/versions", "object_month", lambda df: df.dropDuplicates())
+    batch = merge_into(spark, ingest.feed_versions(feeds).select("*", month), f"{target}/versions",
+                       "object_month", lambda df: df.dropDuplicates())
     touched = batch.select("object_month").distinct()
     ledger = spark.read.parquet(f"{target}/versions").join(touched, "object_month", "left_semi")
     latest = ingest.latest_game_feeds(ledger.drop("object_month")).select("*", month)
@@ -522,7 +521,6 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
     in order with NULL lowest, is kept, so repeats and re-sent days change
     nothing.  Unreadable cells of the batch are appended to ``<target>/rejects``.
     """
-    checkpoint_root(spark)
     records = PackedDump(packed).engagement().select(
         "dailyDataDate", "playerId", "target1", "target2", "target3", "target4",
         F.date_format("dailyDataDate", "yyyy-MM").alias("month"))
@@ -532,7 +530,7 @@ def merge_daily_engagement(spark: SparkSession, packed: DataFrame, target: str)
         out = df.groupBy("dailyDataDate", "playerId", "month").agg(F.max(t).alias("_t"))
         return out.select("dailyDataDate", "playerId", "_t.*", "month")
 
-    merge_into(spark, best(records).checkpoint(), f"{target}/table", "month", best)
+    merge_into(spark, records, f"{target}/table", "month", best)
     bad = invalid_cells(packed, ["nextDayPlayerEngagement"])
     bad.write.mode("append").parquet(f"{target}/rejects")
     return spark.read.parquet(f"{target}/table").drop("month")
