@@ -1,4 +1,4 @@
-"""Removing repeated passages: content-defined chunks of lines, compared over the whole corpus."""
+"""Removing repeated passages: runs of so many words and chunks of lines, compared over the whole corpus."""
 
 from __future__ import annotations
 
@@ -16,13 +16,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def line_chunks(text: Column, window: int = 2, spacing: int = 2, passage_words: int = 50) -> Column:
-    """The text's lines as an array of ``(text, many)`` chunks; joined by line breaks they give it back.
+    """The text's lines as an array of ``(text, many, start, stop)`` chunks; joined by line breaks they give it back.
 
     A chunk ends after a line where the hash of the last ``window`` line
     hashes is a multiple of ``spacing``: boundaries depend on nearby lines
     alone, so a passage is cut alike wherever it stands.  A line of
     ``passage_words`` words or more is a chunk of its own.  ``many`` tells
-    chunks that have several lines or so many words.
+    chunks that have several lines or so many words; ``start`` and ``stop``
+    are the numbers of the first and the last line.
     """
     def words(line: Column) -> Column:
         return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
@@ -43,7 +44,7 @@ def line_chunks(text: Column, window: int = 2, spacing: int = 2, passage_words:
             start = F.when(number == 0, 0).otherwise(F.get(stops, number - 1) + 1)
             many = (stop > start) | (words(F.get(lines, stop)) >= passage_words)
             return F.struct(F.array_join(F.slice(lines, start + 1, stop - start + 1), "\n").alias("text"),
-                            many.alias("many"))
+                            many.alias("many"), start.cast("int").alias("start"), stop.alias("stop"))
 
         return F.transform(stops, chunk)
 
@@ -52,48 +53,90 @@ def line_chunks(text: Column, window: int = 2, spacing: int = 2, passage_words:
         lambda stops: chunks(lines, stops)))
 
 
+def word_runs(lines: Column, passage_words: int = 50) -> Column:
+    """The ``(start, stop)`` lines of every run of ``passage_words`` words that begins or ends with a line.
+
+    Such runs cover each line with words of any passage of whole lines that
+    has so many words, and none of them reaches beyond it: a passage is
+    repeated wherever its runs are, whatever stands around it.
+    """
+    def runs(line_of: Column) -> Column:
+        def at_edge(i: Column) -> Column:
+            last = i + (passage_words - 1)
+            return ((i == 0) | (F.get(line_of, i) != F.get(line_of, i - 1))
+                    | ~F.get(line_of, last).eqNullSafe(F.get(line_of, last + 1)))
+
+        def run(i: Column) -> Column:
+            return F.struct(F.get(line_of, i).alias("start"), F.get(line_of, i + (passage_words - 1)).alias("stop"))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(line_of) - passage_words, F.lit(0)))
+        return F.when(F.size(line_of) >= passage_words, F.array_distinct(F.transform(F.filter(starts, at_edge), run)))
+
+    return F.coalesce(_let(F.flatten(F.transform(
+        lines, lambda line, number: F.array_repeat(number, F.regexp_count(line, F.lit(r"\S+"))))), runs),
+        F.array().cast("array<struct<start:int,stop:int>>"))
+
+
+def _passages(text: Column, passage_words: int, **chunking: int) -> Column:
+    """``(start, stop, digest)`` of all word runs, and of the chunks that have ``many`` and aren't blank."""
+    chunks = F.filter(line_chunks(text, passage_words=passage_words, **chunking),
+                      lambda chunk: chunk["many"] & (F.trim(chunk["text"]) != ""))
+    chunks = F.transform(chunks, lambda chunk: F.struct(chunk["start"].alias("start"), chunk["stop"].alias("stop")))
+
+    def digest(lines: Column, at: Column) -> Column:
+        inside = F.slice(lines, at["start"] + 1, at["stop"] - at["start"] + 1)
+        return F.unhex(F.sha2(F.array_join(inside, "\n"), 256))
+
+    return _let(F.split(text, "\n", -1), lambda lines: F.transform(
+        F.array_union(chunks, word_runs(lines, passage_words)),
+        lambda at: F.struct(at["start"].alias("start"), at["stop"].alias("stop"), digest(lines, at).alias("digest"))))
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            removed_col: str | None = None, filter_bits: int = FILTER_BITS,
-                           **chunking: int) -> DataFrame:
+                           passage_words: int = 50, **chunking: int) -> DataFrame:
     """The same documents without passages that stand in an earlier place of the corpus.
 
-    Of each chunk of several lines, or of one line as long as a passage, the
-    first occurrence stays: that in the document with the smallest id, and
-    there the first.  Occurrences are found by hash and then compared by their
-    text.  Shorter single lines are left alone, and so are blank chunks.
+    A passage is any number of whole lines with ``passage_words`` words or
+    more, or a chunk of several lines.  Its first occurrence stays: that in
+    the document with the smallest id, and there the first; one that overlaps
+    it is no repetition.  Where passages overlap, each line that goes still
+    stands in an earlier place.  Texts are compared by their SHA-256.  Shorter
+    single lines outside of passages are left alone, and so are blank chunks.
 
     Every row comes back with all its columns; a document that repeats others
     in full is left with an empty text.  A null text stays null.  Rows that
     repeat both id and text are one document and are treated alike; null ids
-    come after all others.  ``removed_col`` adds the number of removed chunks.
-    Only repeated chunks and the documents that lose some are shuffled.
+    come after all others.  ``removed_col`` adds the number of removed
+    passages, adjoining ones counted as one.
+    Only repeated passages and the documents that lose some are shuffled.
     """
     text = docs[text_col]
     document = F.xxhash64(docs[id_col], text)
-    chunks = (docs.where(text.isNotNull())
-              .select(docs[id_col].alias("_id"), document.alias("_document"),
-                      F.posexplode(line_chunks(text, **chunking)).alias("_number", "_chunk"))
-              .where("_chunk.many and trim(_chunk.text) <> ''")
-              .select("_id", "_document", "_number", F.col("_chunk.text").alias("_text"),
-                      F.xxhash64("_chunk.text").alias("_hash")))
-    repeated = key_filter(chunks.groupBy("_hash").count().where("count > 1"), "_hash", filter_bits)
-    found = stored(with_membership(chunks, "_hash", repeated, "_again", filter_bits)
-                   .where("_again").drop("_again"))
-
-    place = F.struct(F.col("_id").isNull(), "_id", "_document", "_number")
-    first = found.groupBy("_hash", "_text").agg(F.min(place).alias("_first"))
-    drops = stored(found.join(first, ["_hash", "_text"]).where(place != F.col("_first"))
-                   .groupBy("_document").agg(F.collect_set("_number").alias("_drop")))
+    passages = stored(docs.where(text.isNotNull())
+                      .select(docs[id_col].alias("_id"), document.alias("_document"),
+                              F.explode(_passages(text, passage_words, **chunking)).alias("_at"))
+                      .select("_id", "_document", F.col("_at.start").alias("_start"), F.col("_at.stop").alias("_stop"),
+                              F.col("_at.digest").alias("_digest"), F.xxhash64("_at.digest").alias("_hash")))
+    repeated = key_filter(passages.groupBy("_hash").count().where("count > 1"), "_hash", filter_bits)
+    found = with_membership(passages, "_hash", repeated, "_again", filter_bits).where("_again")
+
+    place = F.struct(F.col("_id").isNull(), "_id", F.col("_document").alias("document"), "_start",
+                     F.col("_stop").alias("stop"))
+    first = found.groupBy("_digest").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    later = (F.col("_document") != F.col("_first.document")) | (F.col("_start") > F.col("_first.stop"))
+    drops = stored(found.join(first, "_digest").where(later).groupBy("_document")
+                   .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("_start", "_stop")))).alias("_drop")))
 
     marked = with_membership(docs.withColumn("_document", document), "_document",
                              key_filter(drops, "_document", filter_bits), "_loses", filter_bits)
-    left = F.filter(line_chunks(F.col(text_col), **chunking),
-                    lambda _, number: ~F.array_contains("_drop", number))
-    shorter = F.array_join(F.transform(left, lambda chunk: chunk["text"]), "\n")
+    shorter = _let(F.split(F.col(text_col), "\n", -1), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drop"), lambda number: F.get(lines, number)), "\n"))
     changed = (marked.where("_loses").join(drops, "_document", "left")
                .withColumn(text_col, F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(shorter)))
     same = marked.where("not _loses").withColumn("_drop", F.lit(None).cast("array<int>"))
     both = changed.unionByName(same)
     if removed_col:
-        both = both.withColumn(removed_col, F.coalesce(F.array_size("_drop"), F.lit(0)))
+        begins = F.array_except("_drop", F.transform("_drop", lambda number: number + 1))
+        both = both.withColumn(removed_col, F.coalesce(F.array_size(begins), F.lit(0)))
     return both.drop("_document", "_loses", "_drop")

@@ -44,6 +44,25 @@ def test_repeated_passages_stay_once(spark, bits):
     assert (text[8], text[None]) == ("unique tail", "")
 
 
+@pytest.mark.parametrize("count", [2, 3, 4, 5, 20])
+def test_passages_of_short_lines_go_as_a_whole(spark, count):
+    rows, want = [], {}
+    for case in range(12):
+        passage = "\n".join(" ".join(f"p{case}l{line}w{i}" for i in range(-(-54 // count))) for line in range(count))
+        rows += [(case, f"before {case}\n{passage}\nafter {case}"),
+                 (100 + case, f"other start {case}\n{passage}\nother end {case}")]
+        want |= {case: (rows[-2][1], 0), 100 + case: (f"other start {case}\nother end {case}", 1)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.gone) for r in drop_repeated_passages(docs, removed_col="gone").collect()} == want
+
+
+def test_first_of_overlapping_occurrences_stays_whole(spark):
+    line = "ten words that are the same in each such line"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 9)), (2, f"{line}\n{line}\nend")], "doc_id long, text string")
+    text = {r.doc_id: r.text for r in drop_repeated_passages(docs, window=9).collect()}
+    assert text == {1: "\n".join([line] * 9), 2: f"{line}\n{line}\nend"}
+
+
 def test_odd_tables_keep_their_rows_and_columns(odd_docs, no_docs):
     out = drop_repeated_passages(odd_docs)
     assert out.columns == odd_docs.columns
