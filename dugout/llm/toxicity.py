@@ -131,7 +131,7 @@ def learn_lexicon(texts: DataFrame, most: int = 2000, purity: float = 0.9) -> li
     A term counts once a document.  It is taken if at least ``purity`` of its
     documents are toxic and their log-likelihood ratio is one that chance hardly
     gives any of the words and stems that so many documents have.  Stems of three to seven letters stand for all words that
-    begin with them.
+    begin with them.  Words stay beside their stems, as only whole words are also found when misspelled.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n),
@@ -153,8 +153,8 @@ def learn_lexicon(texts: DataFrame, most: int = 2000, purity: float = 0.9) -> li
              .orderBy(F.desc("ratio"), "term").limit(most).collect())
     chosen = [r["term"] for r in found]
     covered = {t for t in chosen if t.endswith("*")}
-    return sorted(t for t in chosen
-                  if not any(f"{t.removesuffix('*')[:n]}*" in covered for n in range(3, len(t.removesuffix("*")))))
+    return sorted(t for t in chosen if not t.endswith("*")
+                  or not any(f"{t[:n]}*" in covered for n in range(3, len(t) - 1)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from dugout.llm.quality import keep_good, score_quality
-from dugout.llm.toxicity import EXACT, NEAR, LexiconAutomaton, context_features, score_toxicity
+from dugout.llm.toxicity import (
+    EXACT, NEAR, LexiconAutomaton, context_features, learn_lexicon, score_toxicity,
+)
 
 
 def documents(kinds, n=600):
@@ -68,6 +70,15 @@ def test_toxicity_of_held_out_documents(spark, odd_docs, no_docs):
     assert score_toxicity(docs, labels.where("false")).count() == len(rows)
 
 
+def test_learned_words_are_found_when_misspelled_in_their_stem(spark):
+    # Made-up insult "zorfling", in as many texts as a harmless word.
+    texts = spark.createDataFrame([("the old man zorfling", 1), ("the old man sleeps", 0)] * 100, "text string, label int")
+    terms = learn_lexicon(texts)
+    lexicon = LexiconAutomaton(terms)
+    assert "zor*" in terms
+    assert [lexicon[w] for w in ("zorfling", "zorflings", "zarfling", "zrfling", "sleeps")] == [EXACT, EXACT, NEAR, NEAR, 0]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
