@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -114,37 +115,10 @@ def _near_blocks(boxes: DataFrame, blocks: int, axes: int, reach: float, fan: in
     return pairs.select(F.col("up_a").alias("a"), F.col("up_b").alias("b"))
 
 
-def near_vectors(table: DataFrame, least: float = 0.9, axes: int = 8, block_rows: int = 8192,
-                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """One row per vector: ``vec_id, n_links, component_id, kept``.
-
-    Vectors are linked if their cosine, in double precision, is ``least`` or
-    more.  ``n_links`` counts the other rows a vector is linked with;
-    ``component_id`` is the smallest id that links reach.
-
-    On unit vectors a cosine is a distance.  They are laid out in the order of
-    grid cells of that width on their leading principal axes and cut into
-    blocks of ``block_rows``; intervals of blocks are compared, and split,
-    only while their boxes are near enough.  Equal vectors are joined as one
-    and counted.  A block pair returns counts and sets, never its pairs.
-    Where the principal axes don't separate the vectors, most blocks are near
-    each other, and the work grows with the square of their number.
-
-    Vectors link with nothing if they are null, empty or zero, hold null or
-    non-finite components, have no id, or differ in length from most.
-    """
-    spark = table.sparkSession
-    value = table[vector_col]
-    bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = table[id_col].isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists(value, lambda x: x != 0)
-    rows = stored(table.select(table[id_col].alias("id"), F.when(usable, value).alias("vector"),
-                               F.when(usable, F.size(value)).alias("size")))
+def _links(rows: DataFrame, size: int, least: float, axes: int, block_rows: int) -> DataFrame:
+    """``id, n_links, component_id`` of stored ``rows(id, vector)`` whose vectors all have ``size`` components."""
     kind = dict(rows.dtypes)["id"]
-    common = rows.where("size is not null").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
-    axes = min(axes, size)
-    usual = rows.where(F.col("size") == size)
-    distinct = stored(usual.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    distinct = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
 
     basis, width = principal_axes(distinct, size, axes), math.sqrt(2 - 2 * least)
 
@@ -166,7 +140,7 @@ def near_vectors(table: DataFrame, least: float = 0.9, axes: int = 8, block_rows
     packed = stored(laid.select("block", "id", "copies", "vector").groupBy("block").applyInArrow(
         _pack, f"block long, ids array<{kind}>, copies array<long>, vectors array<{number}>"))
     pairs = stored(pairs)
-    tasks = 4 * spark.sparkContext.defaultParallelism
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
     first = pairs.join(packed, F.col("a") == F.col("block")).drop("block").repartition(tasks, "a", "b")
     second = (pairs.join(packed, F.col("b") == F.col("block"))
               .select("a", "b", *[F.col(c).alias(f"{c}_b") for c in ("ids", "copies", "vectors")])
@@ -179,9 +153,39 @@ def near_vectors(table: DataFrame, least: float = 0.9, axes: int = 8, block_rows
     known = (distinct.join(counts, "id", "left").join(classes, "id", "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    linked = usual.join(known, "vector").select("id", "n_links", "component_id")
-    alone = rows.where(~F.col("size").eqNullSafe(size)).select(
+    return rows.join(known, "vector").select("id", "n_links", "component_id")
+
+
+def near_vectors(table: DataFrame, least: float = 0.9, axes: int = 8, block_rows: int = 8192,
+                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """One row per vector: ``vec_id, n_links, component_id, kept``.
+
+    Vectors are linked if their cosine, in double precision, is ``least`` or
+    more.  ``n_links`` counts the other rows a vector is linked with;
+    ``component_id`` is the smallest id that links reach.
+
+    On unit vectors a cosine is a distance.  They are laid out in the order of
+    grid cells of that width on their leading principal axes and cut into
+    blocks of ``block_rows``; intervals of blocks are compared, and split,
+    only while their boxes are near enough.  Equal vectors are joined as one
+    and counted.  A block pair returns counts and sets, never its pairs.
+    Where the principal axes don't separate the vectors, most blocks are near
+    each other, and the work grows with the square of their number.
+
+    Only vectors of equal length are compared, in a join for each length.
+    Vectors link with nothing if they are null, empty or zero, hold null or
+    non-finite components, or have no id.
+    """
+    value = table[vector_col]
+    bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = table[id_col].isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists(value, lambda x: x != 0)
+    rows = stored(table.select(table[id_col].alias("id"), F.when(usable, value).alias("vector"),
+                               F.when(usable, F.size(value)).alias("size")))
+    several = rows.where("size is not null").groupBy("size").count().where("count > 1").orderBy("size").collect()
+    sizes = [row["size"] for row in several]
+    alone = rows.where(~F.coalesce(F.col("size").isin(sizes), F.lit(False))).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return (linked.unionByName(alone)
+    linked = [_links(rows.where(F.col("size") == size), size, least, min(axes, size), block_rows) for size in sizes]
+    return (reduce(DataFrame.unionByName, linked, alone)
             .select(F.col("id").alias("vec_id"), "n_links", "component_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
