@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import read_table, without_ids
+from dugout.llm.common import read_table, stored, without_ids
 from dugout.llm.lines import drop_repeated_passages
 from dugout.llm.mixing import mixed_texts
 from dugout.llm.neardup import near_duplicates
@@ -38,7 +38,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    return without_ids(docs, "doc_id", near_duplicates(docs).where("not kept").select("doc_id"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_duplicates(rows, row_col="_row")
+    return without_ids(rows, "_row", classes.where("not kept").select("_row")).drop("_row")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

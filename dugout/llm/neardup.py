@@ -147,7 +147,7 @@ def _link(group: pa.Table, width: int, least: float) -> pa.Table:
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands: int = 20, rows: int = 5,
                     id_col: str = "doc_id", text_col: str = "text", chunk: int = 1_000_000,
-                    filter_bits: int = FILTER_BITS) -> DataFrame:
+                    filter_bits: int = FILTER_BITS, row_col: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, kept``.
 
     Two documents are linked if the probability Jaccard similarity of their
@@ -161,14 +161,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands:
     chunks is a task of its own that returns no more links than it has rows.
 
     Texts without words, null ones included, have no duplicates.  Rows with a
-    null id are left out; rows that repeat an id belong to one class.
+    null id are left out.  Rows that repeat an id are documents of their own:
+    each is compared by its text, and one row of a class is kept.  Classes
+    have the same name if their smallest id is that of unlike texts.
+
+    ``row_col`` names a column of stored ``docs`` that numbers its rows; it is
+    returned, too, and tells which rows are kept.  Without it they are
+    numbered and stored here.
     """
+    if row_col is None:
+        docs = stored(docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row")))
     texts = docs.where(docs[id_col].isNotNull()).select(
-        docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    kind = dict(texts.dtypes)["id"]
+        docs[row_col or "_row"].cast("long").alias("id"), docs[id_col].alias("doc_id"),
+        F.coalesce(docs[text_col], F.lit("")).alias("text"))
     hashed = texts.select("id", word_hashes(F.col("text")).alias("words"))
     signed = stored(hashed.where("size(words) > 0").mapInArrow(
-        lambda it: _sign(it, width, bands * rows), f"id {kind}, content long, signature array<int>"))
+        lambda it: _sign(it, width, bands * rows), "id long, content long, signature array<int>"))
 
     equal = stored(signed.groupBy("content").agg(F.min(F.struct("id", "signature")).alias("_one"),
                                                  F.count(F.lit(1)).alias("_n")))
@@ -188,7 +196,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands:
     wanted = key_filter(clusters.select(F.xxhash64("id").alias("_key")), "_key", filter_bits)
     members = (with_membership(hashed.withColumn("_key", F.xxhash64("id")), "_key", wanted, "_wanted", filter_bits)
                .where("_wanted").select("id", "words").join(clusters, "id").join(single, "id"))
-    members = stored(members.dropDuplicates(["id"]))
+    members = stored(members)
     # Signatures count like 500 words, so that chunks of short texts stay small, too.
     sizes = running_total(members.select("id", "component", F.size("words").alias("n")), ["component"],
                           F.col("n") + 500, ["id"], "before")
@@ -198,12 +206,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, width: int = 5, bands:
     pairs = (members.join(placed, "id").join(last, "component")
              .withColumn("other", F.explode(F.sequence(F.lit(0), "_last")))
              .groupBy("component", F.least("chunk", "other").alias("_x"), F.greatest("chunk", "other").alias("_y")))
-    links = pairs.applyInArrow(lambda group: _link(group, width, least), f"a {kind}, b {kind}")
+    links = pairs.applyInArrow(lambda group: _link(group, width, least), "a long, b long")
 
     classes = connected_components(copies.unionByName(links))
-    result = (texts.select("id").join(classes, "id", "left")
+    result = (texts.select("id", "doc_id").join(classes, "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    counts = result.groupBy("component").agg(F.count(F.lit(1)).alias("class_size"))
+    counts = result.groupBy("component").agg(F.count(F.lit(1)).alias("class_size"),
+                                             F.min(F.struct("doc_id", "id")).alias("_first"))
     return (result.join(counts, "component")
-            .select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"), "class_size",
-                    (F.col("id") == F.col("component")).alias("kept")))
+            .select(*([F.col("id").alias(row_col)] if row_col else []), "doc_id",
+                    F.col("_first.doc_id").alias("class_id"), "class_size",
+                    (F.col("id") == F.col("_first.id")).alias("kept")))

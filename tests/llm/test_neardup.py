@@ -47,3 +47,13 @@ def test_classes_hold_copies_and_leave_others_alone(spark, odd_docs, no_docs):
     odd = {r.doc_id: r.class_id for r in near_duplicates(odd_docs).collect()}
     assert odd == {1: 1, 2: 1, 7: 1, 3: 3, 4: 3, 5: 5, 6: 6, 8: 8, 9: 9, 10: 10, 11: 11}
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_compared_each(spark):
+    rng = random.Random(9)
+    one, other = ([f"w{rng.randrange(5000)}" for _ in range(300)] for _ in range(2))
+    rows = [(1, " ".join(one)), (1, " ".join(other)), (2, " ".join([*one, "end"])), (3, " ".join([*other, "end"])),
+            (4, "a whole row twice"), (4, "a whole row twice"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.class_id, r.class_size, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(1, 1, 2, True), (1, 1, 2, True), (2, 1, 2, False), (3, 1, 2, False), (4, 4, 2, False), (4, 4, 2, True)]

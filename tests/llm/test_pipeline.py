@@ -36,3 +36,10 @@ def test_stages_pass_documents_on(spark, tables_root):
     assert fullest[0] <= 1024 and fullest[1] > 1000
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.where("false"), folder).columns == docs.columns
+
+
+def test_one_of_rows_that_repeat_each_other_stays(spark):
+    rows = [(4, "a whole row twice"), (4, "a whole row twice"), (4, "another text"), (5, "another text"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(4, "a whole row twice"), (4, "another text"), (None, "no id")]
