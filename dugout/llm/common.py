@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.session import checkpoint_root
+from dugout.session import checkpoint_root, scratch_path
 
 # bitmap_construct_agg packs this many positions into one binary value.
 BITS_PER_ROW = 32768
@@ -28,6 +28,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a table in the shared checkpoint folder.
+
+    Unlike with ``stored``, a reader of a few columns reads only these, and Spark
+    knows the table's size.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def key_filter(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> DataFrame:
     """A bitmap of the hashed 64-bit ``key`` values, at most ``bits / 32768`` rows of 4 KB.
 

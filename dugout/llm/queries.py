@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dugout.llm.archive import archive_pages
 from dugout.llm.common import read_table
+from dugout.llm.divergence import source_divergence
 from dugout.llm.exact import exact_copies, fold_ascii
+from dugout.llm.filter_audit import audit_filters
 from dugout.llm.lines import drop_repeated_passages
 from dugout.llm.mixing import mix_sources, words_taken
 from dugout.llm.neardup import near_duplicates
@@ -70,3 +72,13 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archive_web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as WARC records in ZIP packages and read back from them."""
     return archive_pages(read_table(spark, folder, "pages")).drop("payload")
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, step by step in every order."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
