@@ -13,6 +13,7 @@ from dugout.llm.filter_audit import audit_filters
 from dugout.llm.lines import drop_repeated_passages
 from dugout.llm.mixing import mix_sources, words_taken
 from dugout.llm.neardup import near_duplicates
+from dugout.llm.neighbours import nearest_neighbours
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import score_quality
 from dugout.llm.sharding import assign_shards
@@ -82,3 +83,9 @@ def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart the sources of each language are, and the terms that set each apart."""
     return source_divergence(read_table(spark, folder, "documents"))
+
+
+def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors["vec_id"] % 50 == 0)
