@@ -17,7 +17,7 @@ from dugout.sources.files import scan_csv
 
 Tables = str | Mapping[str, DataFrame]
 
-TABLE_NAMES = ("seasons", "teams", "players", "schedule_docs", "game_feeds", "daily_packed")
+TABLE_NAMES = ("seasons", "teams", "players", "schedule_docs", "schedule_answers", "game_feeds", "daily_packed")
 
 # Column types of the tables that may come as CSV; CSV itself has none.
 CSV_TABLES = {

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.catalog import Tables, read_table
-from dugout.plans import analyses, features, forecast, games, ingest
+from dugout.plans import acquire, analyses, feed_schema, features, forecast, games, ingest
 from dugout.session import checkpoint_root, scratch_path
 from dugout.sources import files
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
-from dugout.sources.packed import PackedDump, invalid_cells
+from dugout.sources.packed import (
+    PackedDump, invalid_cells, profile_records, unpack_records, write_record_tables,
+)
 from dugout.streaming import pipelines
 
 
@@ -121,6 +123,23 @@ def unpack_player_box_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     return EngagementStudy(spark, tables).dump.player_box_scores()
 
 
+def unpack_daily_dump(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Unpack every column of the dump, whether or not it is declared, and list the fields found.
+
+    ``<output>/records`` holds all records, ``<output>/tables/<column>`` a table
+    for each column with all its fields, and ``<output>/rejects`` the unreadable cells.
+    """
+    packed = read_table(spark, tables, "daily_packed")
+    output = output or scratch_path(spark, "daily_dump")
+    unpack_records(packed).write.mode("overwrite").partitionBy("table_name").parquet(f"{output}/records")
+    schema = "dailyDataDate date, record variant, table_name string"
+    records = spark.read.schema(schema).parquet(f"{output}/records")
+    write_record_tables(records, f"{output}/tables")
+    bad = invalid_cells(packed, [c for c in packed.columns if c != "date"])
+    bad.write.mode("overwrite").parquet(f"{output}/rejects")
+    return profile_records(records)
+
+
 def season_calendar(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each engagement date with year, month, in-season flag and season phase."""
     return EngagementStudy(spark, tables).calendar()
@@ -378,13 +397,19 @@ def engagement_around_awards(spark: SparkSession, tables: Tables) -> DataFrame:
     return analyses.engagement_around_awards(dump.engagement(), dump.awards())
 
 
-def forecast_next_day_engagement(spark: SparkSession, tables: Tables,
-                                 cutoff: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
-    """Each player's engagement from ``cutoff`` on, predicted from the days before; logs both errors."""
+def forecast_next_day_engagement(spark: SparkSession, tables: Tables, cutoff: dt.date = dt.date(2021, 1, 1),
+                                 output: str | None = None) -> DataFrame:
+    """Each player's engagement from ``cutoff`` on, predicted from the days before.
+
+    ``<output>/errors`` holds the mean absolute error of the forecast and of
+    the players' baselines, per target; they are logged, too.
+    """
     checkpoint_root(spark)
     dump = PackedDump(read_table(spark, tables, "daily_packed"))
     predicted = forecast.forecast_next_day_engagement(dump.engagement(), dump.game_teams(), cutoff).checkpoint()
-    for row in forecast.forecast_errors(predicted, dump.engagement(), cutoff).orderBy("target").collect():
+    errors = f"{output or scratch_path(spark, 'forecast')}/errors"
+    forecast.forecast_errors(predicted, dump.engagement(), cutoff).write.mode("overwrite").parquet(errors)
+    for row in spark.read.parquet(errors).orderBy("target").collect():
         log.info("%s: mean absolute error %.4f, baseline %.4f", *(v if v is not None else float("nan") for v in row))
     return predicted
 
@@ -450,6 +475,35 @@ def clean_game_feeds(spark: SparkSession, tables: Tables, output: str | None = N
     return clean.select(*ingest.CLEAN_FEED_COLUMNS)
 
 
+def fetch_schedule_documents(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Land what the schedule service answered, as recorded: the newest document of each circuit and day.
+
+    ``plans.acquire.fetch_schedule_documents`` asks the service itself.
+    """
+    answers = acquire.recorded_schedule_answers(read_table(spark, tables, "schedule_answers"))
+    return acquire.land_schedule_documents(answers, output or scratch_path(spark, "schedule_documents"))
+
+
+def missing_schedule_days(spark: SparkSession, tables: Tables, start: dt.date | None = None,
+                          end: dt.date | None = None) -> DataFrame:
+    """The ranges of days whose schedule was never asked for or never answered well, for a backfill."""
+    return acquire.missing_schedule_days(read_table(spark, tables, "schedule_answers"), start, end)
+
+
+def fetch_game_feeds(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Land the recorded answers of the feed service and add the game state the schedule gave at that time.
+
+    ``plans.acquire.fetch_game_feeds`` asks the service itself.
+    """
+    landed = acquire.land_game_feeds(read_table(spark, tables, "game_feeds"), output or scratch_path(spark, "game_feeds"))
+    return acquire.feed_schedule_states(landed, read_table(spark, tables, "schedule_docs"))
+
+
+def stale_game_feeds(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The games whose feed must be fetched, because none has landed or the game's state has changed since."""
+    return acquire.stale_game_feeds(read_table(spark, tables, "schedule_docs"), read_table(spark, tables, "game_feeds"))
+
+
 def reconcile_game_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every game's score in each of the three sources, and whether they agree."""
     dump = PackedDump(read_table(spark, tables, "daily_packed"))
@@ -468,6 +522,12 @@ def game_lineup_entries(spark: SparkSession, tables: Tables) -> DataFrame:
     return ingest.game_lineup_entries(ingest.clean_game_feeds(feeds))
 
 
+def game_feed_schema_changes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Fields of the game feeds that appear, vanish or change type, by month."""
+    checkpoint_root(spark)
+    return feed_schema.game_feed_schema_changes(read_table(spark, tables, "game_feeds"))
+
+
 def classify_game_fetches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each game-feed fetch labelled stored, invalid key, HTTP failure or exception."""
     return ingest.classify_game_fetches(read_table(spark, tables, "game_feeds"))

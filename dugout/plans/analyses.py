@@ -348,8 +348,9 @@ def player_baseline_blend(panel: DataFrame, weight: float = 0.85) -> DataFrame:
         *[F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in schemas.TARGETS])))
     medians = exact_quantiles(long_rows, ["playerId", "target"], "value", {"median": 0.5})
     means = long_rows.groupBy("playerId", "target").agg(F.avg("value").alias("mean"))
-    blend = means.join(medians, ["playerId", "target"], "left").select(
-        "playerId", "target", (F.lit(weight) * (F.col("mean") + F.col("median")) / 2).alias("v"))
+    # Grouped rather than joined, as a record may lack the player.
+    blend = (means.unionByName(medians, allowMissingColumns=True).groupBy("playerId", "target")
+             .agg((F.lit(weight) * (F.max("mean") + F.max("median")) / 2).alias("v")))
     wide = blend.groupBy("playerId").agg(
         *[F.max(F.when(F.col("target") == t, F.col("v"))).alias(t) for t in schemas.TARGETS])
     return wide

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.columns import to_double, to_long
-from dugout.functions.json_text import is_json
 from dugout.operators.numbering import serial_numbers
 from dugout.sources.documents import (
     FEED_DDL, INVALID_GAME_KEY_ERROR, LINEUP_COLUMNS, is_json_object,
@@ -175,13 +174,12 @@ def classify_game_fetches(feeds: DataFrame) -> DataFrame:
                         fetch_outcome(F.col("http_status"), F.col("body")).alias("outcome"))
 
 
-def lineup_list(raw: Column) -> Column:
-    """A lineup value as a list of player ids; anything that is not a list becomes [].
+def lineup_list(ids: Column) -> Column:
+    """A lineup's player ids as numbers; [] where the feed has no list.
 
     Ids may be numbers or text; an element that is neither stays as NULL.
     """
-    ids = F.when(is_json(raw, "["), F.transform(F.from_json(raw, "array<string>"), to_long))
-    return F.coalesce(ids, F.array().cast("array<bigint>"))
+    return F.coalesce(F.transform(ids, to_long), F.array().cast("array<bigint>"))
 
 
 CLEAN_FEED_COLUMNS = ("object_key", "fetched_at", "gamePk", "team_id", "team_name",

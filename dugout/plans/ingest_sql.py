@@ -197,3 +197,53 @@ QUARANTINE_BAD_INPUTS_SQL = (
         f"WHERE \"{c}\" IS NOT NULL AND NOT (CASE WHEN json_valid(\"{c}\") "
         f"THEN json_type(\"{c}\") = 'ARRAY' ELSE false END)\n"
         for c in _PACKED_COLUMNS))
+
+# A document was answered: status 200 and a JSON object with at least one key.
+_ANSWERED_WELL = f"""(http_status = 200 AND body IS NOT NULL
+  AND (CASE WHEN {_valid_object("body")} THEN len(json_keys(body)) > 0 ELSE false END))"""
+
+FETCH_SCHEDULE_DOCUMENTS_SQL = f"""
+WITH good AS (
+  SELECT *, 'schedules/' || circuit || '/' || year(request_date) || '/' || month(request_date) || '/'
+    || day(request_date) || '.json' AS path
+  FROM schedule_answers WHERE {_ANSWERED_WELL})
+SELECT path, arg_max(answer_id, (answered_at, body)) AS doc_id, max(answered_at) AS fetched_at,
+  200 AS http_status, arg_max(body, (answered_at, body)) AS body
+FROM good GROUP BY path"""
+
+MISSING_SCHEDULE_DAYS_SQL = f"""
+WITH days AS (
+  SELECT circuit, CAST(unnest(generate_series(CAST(low AS TIMESTAMP), CAST(high AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT DISTINCT circuit FROM schedule_answers),
+    (SELECT min(request_date) AS low, max(request_date) AS high FROM schedule_answers)),
+asked AS (
+  SELECT circuit, request_date AS day, bool_or(coalesce({_ANSWERED_WELL}, false)) AS landed
+  FROM schedule_answers GROUP BY ALL),
+missing AS (
+  SELECT circuit, day, landed, day - CAST(row_number() OVER (PARTITION BY circuit ORDER BY day) AS INTEGER) AS run
+  FROM days LEFT JOIN asked USING (circuit, day) WHERE NOT coalesce(landed, false))
+SELECT circuit, min(day) AS first_day, max(day) AS last_day, count(*) AS days, count(landed) AS asked
+FROM missing GROUP BY circuit, run"""
+
+STALE_GAME_FEEDS_SQL = f"""
+WITH dates AS (
+  SELECT doc_id, fetched_at, unnest(CAST(body -> '$.schedule.dates' AS JSON[])) AS d
+  FROM schedule_docs WHERE {_valid_object("body")}),
+listed AS (SELECT doc_id, fetched_at, d ->> '$.date' AS date, unnest(CAST(d -> '$.games' AS JSON[])) AS g FROM dates),
+games AS (
+  SELECT TRY_CAST(g ->> '$.gamePk' AS BIGINT) AS gamePk,
+    arg_max({{'date': date, 'state': g ->> '$.status.abstractGameState'}}, (fetched_at, doc_id)) AS latest,
+    max(fetched_at) AS seen_at
+  FROM listed WHERE TRY_CAST(g ->> '$.gamePk' AS BIGINT) <> 0 GROUP BY 1),
+latest AS ({LATEST_GAME_FEEDS_SQL}),
+feeds AS (
+  SELECT game_pk AS gamePk, max(fetched_at) AS landed_at,
+    arg_max({{'state': body ->> '$.scoreboard.status'}}, (fetched_at, object_key)).state AS feed_state
+  FROM latest GROUP BY 1),
+invalid AS (SELECT DISTINCT game_pk FROM ({CLASSIFY_GAME_FETCHES_SQL}) WHERE outcome = 'invalid'),
+judged AS (
+  SELECT *, latest.date AS date, latest.state AS game_state, CASE
+    WHEN landed_at IS NULL THEN CASE WHEN gamePk NOT IN (SELECT game_pk FROM invalid) THEN 'missing' END
+    WHEN seen_at > landed_at AND latest.state <> 'Preview' AND latest.state IS DISTINCT FROM feed_state THEN 'changed' END AS reason
+  FROM games LEFT JOIN feeds USING (gamePk))
+SELECT gamePk, date, reason, game_state, seen_at, feed_state, landed_at FROM judged WHERE reason IS NOT NULL"""

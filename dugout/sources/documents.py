@@ -7,6 +7,8 @@ the others are parsed once with a declared schema.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ SCHEDULE_DDL = (
 FEED_DDL = (
     "struct<scoreboard: struct<gamePk: string, status: string>, "
     "boxscore: struct<teams: struct<away: struct<team: struct<id: string, name: string>>>>, "
-    "away_lineup: string, home_lineup: string, away_pitcher_lineup: string, "
-    "home_pitcher_lineup: string, gameDate: string, venue_name: string, "
+    # A value that is no list is read as NULL.
+    "away_lineup: array<string>, home_lineup: array<string>, away_pitcher_lineup: array<string>, "
+    "home_pitcher_lineup: array<string>, gameDate: string, venue_name: string, "
     "weather: struct<condition: string>, error: string>"
 )
 
@@ -87,7 +90,10 @@ def load_document_trees(spark: SparkSession, root: str, first_year: int | None =
     files = scan_raw_documents(spark, root, "*.json")
     lines = scan_document_lines(spark, root)
     documents = files.unionByName(lines)
-    path = F.regexp_extract("path", r"^.*/((?:schedules|games)/.*)$", 1)
+    # File paths are percent-encoded, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^\w+:(//[^/]*)?", "", root).rstrip("/")
+    path = F.regexp_extract(F.get(F.split(path, rf"\Q{folder}/\E", 2), F.lit(1)), "^((?:schedules|games)/.*)$", 1)
     documents = documents.select(path.alias("path"), "modified", "body").where("path <> ''")
     date = request_date_from_path(F.col("path"))
     if first_year is not None:

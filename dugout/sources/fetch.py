@@ -108,10 +108,11 @@ def game_requests(index: DataFrame, url_template: str) -> DataFrame:
                                  F.lit(suffix)).alias("url"))
 
 
-def schedule_object_key(date_col: str = "date") -> F.Column:
-    """``schedules/Y/M/D.json`` with unpadded month and day."""
+def schedule_object_key(date_col: str = "date", circuit_col: str | None = None) -> F.Column:
+    """``schedules/Y/M/D.json`` with unpadded month and day, below the circuit's folder if it has one."""
     d = F.col(date_col)
-    return F.format_string("schedules/%d/%d/%d.json", F.year(d), F.month(d), F.dayofmonth(d))
+    day = F.format_string("%d/%d/%d.json", F.year(d), F.month(d), F.dayofmonth(d))
+    return F.concat_ws("/", F.lit("schedules"), *([F.col(circuit_col)] if circuit_col else []), day)
 
 
 def game_object_key(date_col: str = "request_date", pk_col: str = "game_pk") -> F.Column:

@@ -10,6 +10,7 @@ only the cells it needs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 from dugout import schemas
 from dugout.functions.columns import convert_sql, to_date_compact
 from dugout.functions.json_text import is_json
-from dugout.session import scratch_path
 
 
 def record_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
@@ -115,20 +115,60 @@ class PackedDump:
         return self.cells(column).select(F.explode(parsed).alias("record"))
 
 
-def infer_record_schema(packed: DataFrame, column: str) -> T.StructType:
-    """Infer the record layout of a packed column that has no declared schema.
+def unpack_records(packed: DataFrame) -> DataFrame:
+    """``table_name, dailyDataDate, record`` of every column but ``date``, declared or not, from one scan.
 
-    All records of readable cells take part: they are stored as lines of text,
-    over which Spark's JSON reader merges the field types.
+    A record is a VARIANT holding an object, with the JSON types of its fields.
+    Rows that are equal in all columns count once; a cell that is not a JSON
+    array, and an element that is no object, give nothing.
     """
-    path = scratch_path(packed.sparkSession, "records")
-    records = F.explode(F.when(is_json(F.col(column), "["), F.from_json(F.col(column), "array<string>")))
-    packed.select(records.alias("record")).where("record is not null").write.text(path)
-    return packed.sparkSession.read.json(path).schema
-
-
-def unpack_inferred(packed: DataFrame, column: str) -> DataFrame:
-    """Unpack a packed column with an inferred record schema, tagged with ``dailyDataDate``."""
-    schema = infer_record_schema(packed, column)
-    return packed.select(to_date_compact(F.col("date")).alias("dailyDataDate"),
-                         F.inline(parse_record_cell(F.col(column), schema)))
+    names = [c for c in packed.columns if c != "date"]
+    cells = F.array(*[F.struct(F.lit(c).alias("table_name"), F.col(f"`{c}`").cast("string").alias("_cell")) for c in names])
+    rows = packed.dropDuplicates().select(to_date_compact(F.col("date")).alias("dailyDataDate"), F.inline(cells))
+    elements = F.try_variant_get(F.when(is_json(F.col("_cell"), "["), F.try_parse_json("_cell")), "$", "array<variant>")
+    return (rows.select("table_name", "dailyDataDate", F.explode(elements).alias("record"))
+            .where(F.schema_of_variant("record").startswith("OBJECT")))
+
+
+def profile_records(records: DataFrame) -> DataFrame:
+    """Per ``table_name`` and ``field`` of unpacked records: ``records``, ``non_null`` and ``value_type``."""
+    value = F.schema_of_variant("_value")
+    kind = (F.when(value == "VOID", None).when(value == "STRING", "text").when(value == "BOOLEAN", "boolean")
+            .when(value.startswith("ARRAY"), "list").when(value.startswith("OBJECT"), "object").otherwise("number"))
+    fields = records.select("table_name", F.explode(F.try_variant_get("record", "$", "map<string,variant>")).alias("field", "_value"))
+    found = (fields.select("table_name", "field", kind.alias("_kind")).groupBy("table_name", "field")
+             .agg(F.count("_kind").alias("non_null"), F.min("_kind").alias("_first"), F.max("_kind").alias("_last")))
+    totals = records.groupBy("table_name").agg(F.count(F.lit(1)).alias("records"))
+    return found.join(totals, "table_name").select(
+        "table_name", "field", "records", "non_null",
+        F.when(F.col("_first") == F.col("_last"), F.col("_first")).when(F.col("non_null") > 0, "mixed").alias("value_type"))
+
+
+def _column_types(merged: str) -> dict[str, str]:
+    """The fields of a merged schema, as ``schema_of_variant_agg`` writes it, with types that a table can have."""
+    merged = re.sub(r"\bOBJECT<>", "VARIANT", merged)
+    merged = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", merged)
+    merged = re.sub(r"(: |ARRAY<)VOID\b", r"\1STRING", merged)
+    return {f.name: f.dataType.simpleString() for f in T._parse_datatype_string(merged).fields}
+
+
+def write_record_tables(records: DataFrame, folder: str) -> None:
+    """Write one table per ``table_name`` below ``folder``: ``dailyDataDate`` and all fields of its records.
+
+    Types are merged over all records; a field whose types don't fit together
+    stays a VARIANT.  A name that differs from an earlier one only by case gets
+    a number.  There is one job for each column of the dump.
+    """
+    merged = records.groupBy("table_name").agg(F.expr("schema_of_variant_agg(record)").alias("fields"))
+    for name, fields in merged.collect():
+        values, taken, columns = F.col("_fields"), {"dailydatadate"}, []
+        for field, kind in ([] if fields == "OBJECT<>" else _column_types(fields).items()):
+            alias, number = field, 1
+            while alias.lower() in taken:
+                number += 1
+                alias = f"{field}_{number}"
+            taken.add(alias.lower())
+            columns.append(F.try_variant_get(values[F.lit(field)], "$", kind).alias(alias))
+        (records.where(F.col("table_name") == name)
+         .select("dailyDataDate", F.try_variant_get("record", "$", "map<string,variant>").alias("_fields"))
+         .select("dailyDataDate", *columns).write.mode("overwrite").parquet(f"{folder}/{name}"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("seasons", "teams", "players", "schedule_docs", "game_feeds", "daily_packed")
+TABLES = ("seasons", "teams", "players", "schedule_docs", "schedule_answers", "game_feeds", "daily_packed")
 
 
 def duck_rows(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:

@@ -4,6 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from dugout.plans import ingest
+from dugout.plans.feed_schema import game_feed_schema_changes
 
 DOCS_DDL = "doc_id bigint, path string, fetched_at timestamp_ntz, http_status int, body string"
 FEEDS_DDL = ("game_pk bigint, request_date date, object_key string, fetched_at timestamp_ntz, "
@@ -133,3 +134,25 @@ def test_numbers_written_as_text_count(spark):
     (row,) = ingest.flatten_schedules(docs_df(spark, bodies)).collect()
     assert (row.gamePk, row.home_score, row.hwp, row.atBatIndex) == (10, 3, 50.5, 3)
     assert [r.GamePk for r in ingest.game_index(docs_df(spark, bodies)).collect()] == [10]
+
+
+def test_text_that_looks_like_a_list_is_none(spark):
+    body = '{"away_lineup": "[1, 2]", "home_lineup": [1, "2", "x"], "home_pitcher_lineup": {"a": [1]}}'  # made up
+    feeds = spark.createDataFrame([("games/1.json", 1, 200, body)], "object_key string, game_pk long, http_status int, body string")
+    (row,) = ingest.clean_game_feeds(feeds.selectExpr("*", "timestamp_ntz'2021-05-01' fetched_at", "date'2021-05-01' request_date")).collect()
+    assert [row.away_lineup, row.home_lineup, row.home_pitcher_lineup, row.away_pitcher_lineup] == [[], [1, 2, None], [], []]
+
+
+def test_feed_schema_changes_by_month(spark):
+    # Made-up feeds: a month without any, a field that changes type, one that vanishes, mixed lists, nulls and bad bodies.
+    feeds = [("2021-01-05", '{"a": 1, "b": {"c": null, "d": [1, 2]}}'), ("2021-01-05", '{"a": 1, "b": {"c": null, "d": [1, 2]}}'),
+             ("2021-03-01", '{"a": "1", "b": {"d": ["x", {"e": true}]}}'), ("2021-03-02", '{"a": 2, "b": {"d": [3]}}'),
+             ("2021-03-02", '{"error": "Invalid Game PK."}'), ("2021-03-02", '{"a": '), ("2021-04-01", '{"a": 2}')]
+    table = spark.createDataFrame(feeds, "day string, body string").selectExpr(
+        "date(day) request_date", "200 http_status", "body")
+    got = {(r.month.month, r.path): (r.before, r.now) for r in game_feed_schema_changes(table).collect()}
+    assert got == {
+        (3, "a"): (["number"], ["number", "text"]), (3, "b.d[]"): (["number"], ["number", "object", "text"]),
+        (3, "b.d[].e"): ([], ["boolean"]), (4, "a"): (["number", "text"], ["number"]), (4, "b"): (["object"], []),
+        (4, "b.d"): (["list"], []), (4, "b.d[]"): (["number", "object", "text"], []), (4, "b.d[].e"): (["boolean"], [])}
+    assert game_feed_schema_changes(table.where("false")).count() == 0

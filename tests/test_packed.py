@@ -1,5 +1,6 @@
 import datetime as dt
 
+from dugout import jobs
 from dugout.sources.packed import PackedDump, invalid_cells
 
 PACKED_DDL = ("date bigint, nextDayPlayerEngagement string, games string, rosters string, "
@@ -79,3 +80,24 @@ def test_awards_values(spark):
     day = dt.date(2021, 11, 18)
     assert sorted(map(tuple, dump.awards().collect())) == [
         (day, "MVP", "Most valuable", day, 2021, 7, "A B"), (day, "X", None, None, None, None, None)]
+
+
+def test_every_column_of_the_dump(spark, scratch):
+    # Made-up dump: an undeclared column, fields that change type or only case, a repeated row, bad and odd cells.
+    games = '[{"pk": 1, "a b": null, "on": true}, {"pk": "2", "PK": 3, "list": [1, "x"], "of": {"x": 1.5}}, 7]'
+    rows = [(20210501, games, '[{"n": 1}]'), (20210501, games, '[{"n": 1}]'), (20210502, "[]", '[{"n": 2.5}, {}]'),
+            (20210503, '[{"pk": 1', None), (20210504, '[{"pk": 1}] x', '{"n": 1}')]
+    tables = {"daily_packed": spark.createDataFrame(rows, "date long, games string, weather string")}
+    found = jobs.unpack_daily_dump(spark, tables, scratch)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("games", "pk", 2, 2, "mixed"), ("games", "a b", 2, 0, None), ("games", "on", 2, 1, "boolean"),
+        ("games", "PK", 2, 1, "number"), ("games", "list", 2, 1, "list"), ("games", "of", 2, 1, "object"),
+        ("weather", "n", 3, 2, "number")], key=str)
+    weather = spark.read.parquet(f"{scratch}/tables/weather")
+    assert sorted(map(tuple, weather.collect()), key=str) == [
+        (dt.date(2021, 5, 1), 1), (dt.date(2021, 5, 2), 2.5), (dt.date(2021, 5, 2), None)]
+    table = spark.read.parquet(f"{scratch}/tables/games")
+    assert {c.lower() for c in table.columns} == {"dailydatadate", "pk", "pk_2", "a b", "on", "list", "of"}
+    assert sorted(r.of.x for r in table.where("of is not null").collect()) == [1.5]
+    rejects = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert sorted(map(tuple, rejects)) == [("games", 20210503), ("games", 20210504), ("weather", 20210504)]

@@ -68,6 +68,9 @@ CASES = {
     "latest_schedule_documents": (jobs.latest_schedule_documents, I.LATEST_SCHEDULE_DOCUMENTS_SQL),
     "flatten_schedules": (jobs.flatten_schedules, I.FLATTEN_SCHEDULES_SQL),
     "build_game_index": (jobs.build_game_index, I.BUILD_GAME_INDEX_SQL),
+    "fetch_schedule_documents": (jobs.fetch_schedule_documents, I.FETCH_SCHEDULE_DOCUMENTS_SQL),
+    "missing_schedule_days": (jobs.missing_schedule_days, I.MISSING_SCHEDULE_DAYS_SQL),
+    "stale_game_feeds": (jobs.stale_game_feeds, I.STALE_GAME_FEEDS_SQL),
     "quarantine_bad_inputs": (jobs.quarantine_bad_inputs, I.QUARANTINE_BAD_INPUTS_SQL),
 }
 
