@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from dugout.llm.common import FILTER_BITS, key_filter, stored, with_membership
 
+# More lines than any text has: its bytes are numbered by 31 bits.
+SPAN = 1 << 31
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once for all of its uses."""
@@ -53,8 +56,13 @@ def line_chunks(text: Column, window: int = 2, spacing: int = 2, passage_words:
         lambda stops: chunks(lines, stops)))
 
 
+def _span(start: Column, stop: Column) -> Column:
+    """Both line numbers in one long, since Spark finds equal numbers by a hash but equal structs pair by pair."""
+    return start.cast("long") * SPAN + stop
+
+
 def word_runs(lines: Column, passage_words: int = 50) -> Column:
-    """The ``(start, stop)`` lines of every run of ``passage_words`` words that begins or ends with a line.
+    """The spans of lines of every run of ``passage_words`` words that begins or ends with a line.
 
     Such runs cover each line with words of any passage of whole lines that
     has so many words, and none of them reaches beyond it: a passage is
@@ -67,29 +75,30 @@ def word_runs(lines: Column, passage_words: int = 50) -> Column:
                     | ~F.get(line_of, last).eqNullSafe(F.get(line_of, last + 1)))
 
         def run(i: Column) -> Column:
-            return F.struct(F.get(line_of, i).alias("start"), F.get(line_of, i + (passage_words - 1)).alias("stop"))
+            return _span(F.get(line_of, i), F.get(line_of, i + (passage_words - 1)))
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(line_of) - passage_words, F.lit(0)))
         return F.when(F.size(line_of) >= passage_words, F.array_distinct(F.transform(F.filter(starts, at_edge), run)))
 
     return F.coalesce(_let(F.flatten(F.transform(
         lines, lambda line, number: F.array_repeat(number, F.regexp_count(line, F.lit(r"\S+"))))), runs),
-        F.array().cast("array<struct<start:int,stop:int>>"))
+        F.array().cast("array<long>"))
 
 
 def _passages(text: Column, passage_words: int, **chunking: int) -> Column:
     """``(start, stop, digest)`` of all word runs, and of the chunks that have ``many`` and aren't blank."""
     chunks = F.filter(line_chunks(text, passage_words=passage_words, **chunking),
                       lambda chunk: chunk["many"] & (F.trim(chunk["text"]) != ""))
-    chunks = F.transform(chunks, lambda chunk: F.struct(chunk["start"].alias("start"), chunk["stop"].alias("stop")))
+    chunks = F.transform(chunks, lambda chunk: _span(chunk["start"], chunk["stop"]))
 
-    def digest(lines: Column, at: Column) -> Column:
-        inside = F.slice(lines, at["start"] + 1, at["stop"] - at["start"] + 1)
-        return F.unhex(F.sha2(F.array_join(inside, "\n"), 256))
+    def passage(lines: Column, span: Column) -> Column:
+        start, stop = (span / SPAN).cast("int"), (span % SPAN).cast("int")
+        inside = F.slice(lines, start + 1, stop - start + 1)
+        return F.struct(start.alias("start"), stop.alias("stop"),
+                        F.unhex(F.sha2(F.array_join(inside, "\n"), 256)).alias("digest"))
 
     return _let(F.split(text, "\n", -1), lambda lines: F.transform(
-        F.array_union(chunks, word_runs(lines, passage_words)),
-        lambda at: F.struct(at["start"].alias("start"), at["stop"].alias("stop"), digest(lines, at).alias("digest"))))
+        F.array_union(chunks, word_runs(lines, passage_words)), lambda span: passage(lines, span)))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -113,9 +122,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = docs[text_col]
     document = F.xxhash64(docs[id_col], text)
+    # The document is hashed before its passages become rows, else each of them would hash it again.
     passages = stored(docs.where(text.isNotNull())
-                      .select(docs[id_col].alias("_id"), document.alias("_document"),
-                              F.explode(_passages(text, passage_words, **chunking)).alias("_at"))
+                      .select(docs[id_col].alias("_id"), document.alias("_document"), text.alias("_text"))
+                      .select("_id", "_document", F.explode(_passages(F.col("_text"), passage_words, **chunking)).alias("_at"))
                       .select("_id", "_document", F.col("_at.start").alias("_start"), F.col("_at.stop").alias("_stop"),
                               F.col("_at.digest").alias("_digest"), F.xxhash64("_at.digest").alias("_hash")))
     repeated = key_filter(passages.groupBy("_hash").count().where("count > 1"), "_hash", filter_bits)

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,41 @@ def test_odd_tables_keep_their_rows_and_columns(odd_docs, no_docs):
     assert out.columns == odd_docs.columns
     assert out.count() == odd_docs.count()
     assert drop_repeated_passages(no_docs).count() == 0
+
+
+def test_very_long_text_is_soon_done(spark):
+    # A made-up text of 60,000 lines and a copy of it with a line before; quadratic work would take many minutes.
+    text = "\n".join(f"line {i} of a made up text {i * 7919 % 10007}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, "first\n" + text)], "doc_id long, text string")
+    start = time.monotonic()
+    assert {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()} == {1: text, 2: "first"}
+    assert time.monotonic() - start < 120
+
+
+def test_every_removed_line_stands_in_an_earlier_place(spark):
+    """Against brute force on small corpora: whole repeated passages go, and nothing else does."""
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(1000)}" for _ in range(rng.choice([3, 8, 15]))) for _ in range(40)]
+    texts = []
+    for _ in range(30):  # made-up documents of lines of their own and passages that they share
+        own = [f"own {rng.random()} line" for _ in range(rng.randrange(1, 5))]
+        at = rng.randrange(len(lines) - 12)
+        texts.append(own + lines[at:at + rng.randrange(3, 12)] + [f"end {rng.random()}"])
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = {r.doc_id: r.text.split("\n") for r in drop_repeated_passages(docs).collect()}
+
+    def spans(text):
+        """Runs of whole lines with 50 words or more, as short as possible."""
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                if sum(len(line.split()) for line in text[i:j]) >= 50:
+                    yield i, j, tuple(text[i:j])
+                    break
+
+    seen = set()
+    for i, text in enumerate(texts):
+        repeated = {text[n] for a, b, run in spans(text) if run in seen for n in range(a, b)}
+        gone = [line for line in text if line not in kept[i]]
+        assert repeated <= set(gone)
+        assert all(any(line in earlier for earlier in texts[:i]) for line in gone)
+        seen |= {run for _, _, run in spans(text)}
