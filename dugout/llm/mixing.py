@@ -15,6 +15,8 @@ from dugout.llm.common import running_total, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK = 65_536
+# A source is cut into so many blocks at least, or into single words.
+LEAST_BLOCKS = 256
 
 
 class Mix(NamedTuple):
@@ -104,9 +106,11 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most: float
     Sources, by code point with null last, weigh ``weights`` in turn (1, 2, 3
     by default); a target stops at ``most`` times its source's size.  The
     documents of a source form one stream of words, cut into blocks of
-    ``block_words``; every output shard draws how many blocks it takes from
-    each source, and a source's blocks are taken in pseudorandom order, each
-    once before any is taken again.  Equal inputs give equal mixes.
+    ``block_words``, or shorter ones where the source has few words, so that
+    whole blocks come near every target.  Every output shard draws how many
+    blocks it takes from each source, and a source's blocks are taken in
+    pseudorandom order, each once before any is taken again.  Equal inputs give
+    equal mixes.
 
     Null and empty texts have no words and are never drawn.  Rows that repeat
     an id count as documents of their own.  The driver holds three numbers per
@@ -123,24 +127,26 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most: float
     sizes = [n for _, n in totals]
     turn = cycle(weights or [1, 2, 3])
     targets = share_targets(sizes, [next(turn) for _ in totals], most)
-    blocks = [-(-n // block_words) for n in sizes]
+    widths = [min(block_words, max(1, n // LEAST_BLOCKS)) for n in sizes]
+    blocks = [-(-n // width) for n, width in zip(sizes, widths, strict=True)]
     slots = [round(t * b / n) if n else 0 for t, b, n in zip(targets, blocks, sizes, strict=True)]
     sources = spark.createDataFrame(
-        [(i, name, n, target) for i, ((name, n), target) in enumerate(zip(totals, targets, strict=True))],
-        f"source_no int, source {dict(sized.dtypes)['source']}, source_size long, target double")
+        [(i, name, n, target, width)
+         for i, ((name, n), target, width) in enumerate(zip(totals, targets, widths, strict=True))],
+        f"source_no int, source {dict(sized.dtypes)['source']}, source_size long, target double, width long")
 
-    numbered = sized.join(sources.select("source_no", F.col("source").alias("_source")),
+    numbered = sized.join(sources.select("source_no", "width", F.col("source").alias("_source")),
                           F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = running_total(stored(numbered), ["source_no"], F.col("size"),
                            ["doc_id", "size", "_text"], "start")
     parts = (placed.where("size > 0")
              .select("source_no", "row", "start", "size",
-                     F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))
-                     .alias("block"))
-             .withColumn("first_word", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
-             .withColumn("words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
+                     "width",
+                     F.explode(F.expr("sequence(start div width, (start + size - 1) div width)")).alias("block"))
+             .withColumn("first_word", F.greatest(F.col("block") * F.col("width") - F.col("start"), F.lit(0)))
+             .withColumn("words", F.least((F.col("block") + 1) * F.col("width") - F.col("start"), F.col("size"))
                          - F.col("first_word"))
-             .drop("start", "size"))
+             .drop("start", "size", "width"))
 
     counts = draw_counts(slots, shards, seed)
     first, slot = counts.cumsum(0) - counts, counts.cumsum(1) - counts
@@ -155,7 +161,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most: float
               .repartition(4 * spark.sparkContext.defaultParallelism, "shard", "source_no", "first"))
     drawn = chunks.mapInPandas(lambda it: _draw_blocks(it, seed),
                                "source_no int, block long, pass long, shard int, slot long")
-    return Mix(numbered.drop("_text"), sources,
+    return Mix(numbered.drop("_text", "width"), sources,
                # Spark can't tell how many rows are drawn and would broadcast them.
                drawn.hint("merge").join(parts, ["source_no", "block"])
                .select("shard", "slot", "pass", "row", "first_word", "words"))
@@ -165,7 +171,7 @@ def words_taken(mix: Mix) -> DataFrame:
     """Per document, ``taken``: how many of its words the mix holds, repeats counted."""
     taken = mix.drawn.groupBy("row").agg(F.sum("words").alias("taken"))
     return (mix.docs.join(taken, "row", "left").na.fill(0, ["taken"])
-            .join(mix.sources.drop("source"), "source_no").drop("row", "source_no"))
+            .join(mix.sources.drop("source", "width"), "source_no").drop("row", "source_no"))
 
 
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:

@@ -47,3 +47,14 @@ def test_mix_takes_each_source_near_its_target(spark, odd_docs, no_docs):
     sizes = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in odd_docs.collect()}
     assert all(r.size == sizes[r.doc_id] for r in odd)
     assert words_taken(mix_sources(no_docs)).count() == 0
+
+
+def test_small_sources_meet_their_targets(spark):
+    # Made-up sources of 40 words in one or more documents; whole blocks of 64 words would leave some out.
+    rows = [(10 * i + j, "w " * (40 // (i + 1)), f"s{i}") for i in range(2) for j in range(i + 1)]
+    rows += [(100 + i, "w " * 40, f"s{i}") for i in range(2, 6)]
+    got = {}
+    for r in words_taken(mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect():
+        got[r.source] = (r.target, got.get(r.source, (0, 0))[1] + r.taken)
+        assert r.taken <= 3 * r.size
+    assert [got[f"s{i}"] for i in range(6)] == [(n, n) for n in (20, 40, 60, 20, 40, 60)]
