@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -27,16 +28,18 @@ class WordIds(dict):
 
     No token reaches over a space that another word follows, so a text's ids
     are those of its words in a row.  At most ``most`` words are remembered.
+    ``added`` are texts that are one token wherever they stand, such as marks of
+    a text's end.
     """
 
-    def __init__(self, ranks: bytes, most: int = 400_000) -> None:
+    def __init__(self, ranks: bytes, added: dict[str, int], most: int = 400_000) -> None:
         super().__init__()
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.most = most
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+        self.added, self.most = list(added), most
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(f" {word}")
@@ -45,20 +48,20 @@ class WordIds(dict):
         return ids
 
     def text(self, text: str) -> bytes:
-        if "  " in text:
+        if "  " in text or any(token in text for token in self.added):
             return self.encode(text)
         first, *rest = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
 # One per Python worker, so that later tasks of the worker find its words.
-_words: dict[int, WordIds] = {}
+_words: dict[tuple, WordIds] = {}
 
 
-def _cut(batches: Iterator[pa.RecordBatch], ranks, length: int, end: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], ranks, added: dict[str, int], length: int, end: int) -> Iterator[pa.RecordBatch]:
     """Pieces of each text's ids; of a long text the first piece takes what is left over."""
-    key = zlib.crc32(ranks.value)
-    words = _words.get(key) or _words.setdefault(key, WordIds(ranks.value))
+    key = zlib.crc32(ranks.value), *added.items()
+    words = _words.get(key) or _words.setdefault(key, WordIds(ranks.value, added))
     tail = np.array([end], "<u4").tobytes()
     for batch in batches:
         rows = []
@@ -73,18 +76,21 @@ def _cut(batches: Iterator[pa.RecordBatch], ranks, length: int, end: int) -> Ite
                               ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, length: int = 1024, end: int = 2,
+def token_pieces(docs: DataFrame, vocabulary: str, length: int = 1024, end: int = 2,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's token ids and the id ``end``, cut where they are longer than ``length``.
 
-    ``ranks_file`` holds a byte-level vocabulary with its ranks; the driver
-    reads it and Spark sends it along.  A null text counts as empty.
+    ``vocabulary`` names a byte-level vocabulary: ``<vocabulary>.tiktoken`` holds
+    its ranks and ``<vocabulary>.json`` its added tokens.  The driver reads both
+    and Spark sends them along.  A null text counts as empty.
     """
-    with open(ranks_file, "rb") as file:
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     texts = docs.select(docs[id_col].alias("doc_id"),
                         F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    return texts.mapInArrow(lambda it: _cut(it, ranks, length, end),
+    return texts.mapInArrow(lambda it: _cut(it, ranks, added, length, end),
                             PIECES.format(id=dict(texts.dtypes)["doc_id"]))
 
 
@@ -175,12 +181,12 @@ def pack(pieces: DataFrame, room: int = 1024) -> DataFrame:
             .select("*", "_place.*").drop("_place", "_number"))
 
 
-def ranks_path(folder: str | None = None) -> str:
+def vocabulary_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder``, which TOKENIZER_DIR names by default."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, length: int = 1024,
                    tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences of at most ``length`` tokens."""
-    return pack(token_pieces(docs, ranks_path(tokenizer_dir), length), length)
+    return pack(token_pieces(docs, vocabulary_path(tokenizer_dir), length), length)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from dugout.llm.packing import fullest, pack, plan_bins, ranks_path, token_pieces
+from dugout.llm.packing import fullest, pack, plan_bins, vocabulary_path, token_pieces
 
 
 def test_fullest_matches_all_subsets():
@@ -37,7 +37,10 @@ def test_plan_places_every_piece_in_few_bins():
 
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = pack(token_pieces(odd_docs, ranks_path(), 64), 64).collect()
+    # Made-up texts with the mark of a text's end in every place.
+    marked = [(100, "<|endoftext|>first"), (101, "a <|endoftext|> b"), (102, "a  last <|endoftext|>"), (103, "<|endoftext|> <|endoftext|>")]
+    odd_docs = odd_docs.select("doc_id", "text").union(odd_docs.sparkSession.createDataFrame(marked))
+    rows = pack(token_pieces(odd_docs, vocabulary_path(), 64), 64).collect()
     ids = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [2] for r in odd_docs.collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -56,4 +59,4 @@ def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(odd_docs, no_docs):
             assert offset == at
             at += length
         assert at <= 64
-    assert pack(token_pieces(no_docs, ranks_path())).count() == 0
+    assert pack(token_pieces(no_docs, vocabulary_path())).count() == 0
