@@ -125,13 +125,14 @@ def context_features(text: str, lexicon: LexiconAutomaton, window: int = 6) -> l
             math.log1p(100 * terms / (len(tokens) + 20))]
 
 
-def learn_lexicon(texts: DataFrame, most: int = 2000, purity: float = 0.9) -> list[str]:
-    """Terms and stems that mark toxic documents, from ``texts(text, label)``; at most ``most``.
+def learn_lexicon(texts: DataFrame, purity: float = 0.9) -> list[str]:
+    """Terms and stems that mark toxic documents, from a bounded sample ``texts(text, label)``.
 
     A term counts once a document.  It is taken if at least ``purity`` of its
     documents are toxic and their log-likelihood ratio is one that chance hardly
-    gives any of the words and stems that so many documents have.  Stems of three to seven letters stand for all words that
-    begin with them.  Words stay beside their stems, as only whole words are also found when misspelled.
+    gives any of the words and stems that so many documents have.  Stems of
+    three to seven letters stand for all words that begin with them.  Words stay
+    beside their stems, as only whole words are also found when misspelled.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n),
@@ -150,7 +151,7 @@ def learn_lexicon(texts: DataFrame, most: int = 2000, purity: float = 0.9) -> li
              .groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean"))
              .where(F.col("toxic") >= purity * (F.col("toxic") + F.col("clean")))
              .withColumn("ratio", ratio).where(F.col("ratio") >= evidence)
-             .orderBy(F.desc("ratio"), "term").limit(most).collect())
+             .select("term").collect())
     chosen = [r["term"] for r in found]
     covered = {t for t in chosen if t.endswith("*")}
     return sorted(t for t in chosen if not t.endswith("*")
