@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.common import stored, written
+from dugout.llm.common import written
 
 SCALE = 1_000_000_000
 # Cells of a terms x sources matrix that one task compares.
@@ -141,7 +141,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, dige
     groups = (docs.select(*GROUP).distinct().join(counts.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left")
               .join(langs, "lang", "left").na.fill(0, ["total", "kept", "lang_total"]))
     sources = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
-    groups = stored(groups.join(sources, "lang").withColumn(
+    groups = written(groups.join(sources, "lang").withColumn(
         "blocks", F.expr(f"greatest(1, (kept * sources + {CELLS - 1}) div {CELLS})")))
 
     shares = counts.join(groups, GROUP).select(
@@ -155,7 +155,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, dige
              .applyInArrow(_compare, "lang string, source string, item string, value long")
              .groupBy(*GROUP, "item").agg(F.sum("value").alias("value")))
 
-    overall = kept.join(langs, "lang").select("lang", *TERM, share("total", "lang_total").alias("q"))
+    overall = written(kept.join(langs, "lang").select("lang", *TERM, share("total", "lang_total").alias("q")))
     ahead = (shares.drop("block").join(overall, ["lang", *TERM]).where("p > q")
              .withColumn("value", F.expr("(p - q) * (p - q) div (p + q)")))
     by_value = Window.partitionBy(*GROUP).orderBy(F.desc("value"))
