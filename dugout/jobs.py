@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.catalog import Tables, read_table
-from dugout.plans import acquire, analyses, feed_schema, features, forecast, games, ingest
+from dugout.plans import acquire, analyses, drivers, feed_schema, features, forecast, games, ingest
 from dugout.session import checkpoint_root, scratch_path
 from dugout.sources import files
 from dugout.sources.documents import rejected_schedules
@@ -397,6 +397,12 @@ def engagement_around_awards(spark: SparkSession, tables: Tables) -> DataFrame:
     return analyses.engagement_around_awards(dump.engagement(), dump.awards())
 
 
+def engagement_drivers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Which of a player's game statistics go with higher engagement, each with the others held equal."""
+    s = EngagementStudy(spark, tables)
+    return drivers.engagement_drivers(s.dump.engagement(), s.day_stats())
+
+
 def forecast_next_day_engagement(spark: SparkSession, tables: Tables, cutoff: dt.date = dt.date(2021, 1, 1),
                                  output: str | None = None) -> DataFrame:
     """Each player's engagement from ``cutoff`` on, predicted from the days before.
