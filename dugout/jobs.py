@@ -7,7 +7,8 @@ fresh folder below the session's checkpoint directory.
 Inputs, by name in ``tables`` (a folder of Parquet tables, or a dictionary such
 as ``catalog.load_csv_catalog`` returns; streams need a folder): ``daily_packed`` (the packed daily
 dump), ``seasons``, ``teams``, ``players``, ``schedule_docs`` (raw schedule
-documents) and ``game_feeds`` (raw game-feed fetches).
+documents), ``schedule_answers`` (all answers of the schedule service) and
+``game_feeds`` (raw game-feed fetches).
 """
 
 from __future__ import annotations
