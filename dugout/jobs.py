@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.catalog import Tables, read_table
+from dugout.functions.columns import to_date_compact
 from dugout.plans import acquire, analyses, drivers, feed_schema, features, forecast, games, ingest
 from dugout.session import checkpoint_root, scratch_path
 from dugout.sources import files
 from dugout.sources.documents import rejected_schedules
 from dugout.sources.keyed import merge_into
+from dugout.sources.monthly import MonthlyTable, input_checksums, month_label
 from dugout.sources.packed import (
-    PackedDump, invalid_cells, profile_records, unpack_records, write_record_tables,
+    PackedDump, days_of_months, invalid_cells, profile_records, unpack_records, write_record_tables,
 )
 from dugout.streaming import pipelines
 
@@ -434,6 +436,31 @@ def engagement_wide(spark: SparkSession, tables: Tables, output: str | None = No
     return files.read_snapshot(spark, output)
 
 
+def refresh_engagement_wide(spark: SparkSession, tables: Tables, target: str | None = None) -> DataFrame:
+    """Bring the wide player-day table at ``target`` up to date and return it.
+
+    Only months whose dump rows changed are built again (all, if a dimension
+    changed).  Rows since the last game run on from month to month, so they are
+    completed on reading, from a summary of each player's months.
+    """
+    checkpoint_root(spark)
+    inputs = {name: read_table(spark, tables, name) for name in ("daily_packed", "seasons", "teams", "players")}
+    store = MonthlyTable(spark, target or scratch_path(spark, "engagement_wide_monthly"))
+    packed = inputs.pop("daily_packed")
+    checksums = input_checksums(packed, month_label(to_date_compact(F.col("date"))), list(inputs.values()))
+    changed = store.changed(checksums)
+    s = EngagementStudy(spark, {**inputs, "daily_packed": days_of_months(packed, changed)})
+    wide = features.wide_table(features.with_month_positions(s.panel()), s.players, s.teams, s.dump.rosters(),
+                               s.day_stats(), s.team_days(), s.standings())
+    months = features.player_months(wide)
+    if changed:
+        written = store.write("days", wide, month_label(F.col("date")))
+        store.write("player_months", features.player_months(written), month_label(F.make_date("year", "month", F.lit(1))))
+    if store.months.keys() - checksums.keys() or changed:
+        store.publish(checksums)
+    return features.with_days_across_months(store.read("days", wide.schema), store.read("player_months", months.schema))
+
+
 # --- schedule documents and game feeds ------------------------------------------------
 
 

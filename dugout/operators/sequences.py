@@ -138,3 +138,41 @@ def with_positions(df: DataFrame, entity: Sequence[str], order: Sequence[Column]
     """1-based row position per entity, computed chunk-parallel."""
     scanned = position_scan(df, entity, order, chunk, flag=F.lit(False))
     return scanned.withColumnRenamed("_pos", output_col).drop("_last_flag")
+
+
+def chunk_positions(df: DataFrame, entity: Sequence[str], chunk: Sequence[str], order: Sequence[Column],
+                    flag: Column, position_col: str, last_flag_col: str) -> DataFrame:
+    """Add each row's 1-based position in its chunk and that of the latest flagged row so far, NULL before the first.
+
+    These depend on no other chunk, so stored rows stay right when another chunk
+    changes; ``rows_since_flag_across`` counts on from chunk to chunk.
+    """
+    in_chunk = Window.partitionBy(*entity, *chunk).orderBy(*order)
+    rows = df.withColumn(position_col, F.row_number().over(in_chunk))
+    last = F.max(F.when(flag, F.col(position_col))).over(in_chunk.rowsBetween(_UNBOUNDED, 0))
+    return rows.withColumn(last_flag_col, last)
+
+
+def chunk_summaries(rows: DataFrame, entity: Sequence[str], chunk: Sequence[str],
+                    position_col: str, last_flag_col: str) -> DataFrame:
+    """The last position and last flagged position of each chunk, all that later chunks need to know of it."""
+    return rows.groupBy(*entity, *chunk).agg(F.max(position_col).alias(position_col),
+                                             F.max(last_flag_col).alias(last_flag_col))
+
+
+def rows_since_flag_across(rows: DataFrame, summaries: DataFrame, entity: Sequence[str], chunk: Sequence[str],
+                           position_col: str, last_flag_col: str, output_col: str) -> DataFrame:
+    """What ``rows_since_flag`` gives, from rows with ``chunk_positions`` and the summaries of all chunks.
+
+    ``chunk`` columns order an entity's chunks.  The two position columns are dropped.
+    """
+    across = Window.partitionBy(*entity).orderBy(*chunk)
+    before = across.rowsBetween(_UNBOUNDED, -1)
+    carried = (summaries
+               .withColumn("_start", F.coalesce(F.sum(position_col).over(before), F.lit(0)))
+               .withColumn("_flagged", F.col("_start") + F.col(last_flag_col))
+               .withColumn("_open", F.col("_start") - F.coalesce(F.max("_flagged").over(before), F.lit(0)))
+               .select(*entity, *chunk, "_open"))
+    since = F.col(position_col) - F.coalesce(F.col(last_flag_col), -F.col("_open"))
+    return (_null_safe_key_join(rows, carried, [*entity, *chunk])
+            .withColumn(output_col, since.cast("int")).drop(position_col, last_flag_col, "_open"))

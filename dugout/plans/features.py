@@ -11,7 +11,7 @@ seasons table are broadcast by Spark from their size statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout import schemas
@@ -19,7 +19,9 @@ from dugout.functions.columns import (
     innings_as_fraction, month_bucket, no_hitter_flag, pitching_game_score, row_mean,
     streak_lengths, to_date_iso,
 )
-from dugout.operators.sequences import rows_since_flag, run_position
+from dugout.operators.sequences import (
+    chunk_positions, chunk_summaries, rows_since_flag, rows_since_flag_across, run_position,
+)
 
 
 def season_bounds(seasons: DataFrame) -> DataFrame:
@@ -202,14 +204,34 @@ def engagement_panel(engagement: DataFrame, rosters: DataFrame, game_teams: Data
     return with_season_labels(panel, "date", seasons).select(*PANEL_COLUMNS)
 
 
+def _player_history_order() -> list[Column]:
+    return [F.col("date").asc(), F.col("rosterTeamId").asc_nulls_first(),
+            *[F.col(name).asc_nulls_first() for name in schemas.TARGETS]]
+
+
+def with_month_positions(panel: DataFrame) -> DataFrame:
+    """Add ``monthRow`` and ``monthGameRow``: what one month adds to the count of rows since the last game."""
+    return chunk_positions(panel, ["playerId"], ["year", "month"], _player_history_order(), F.col("gameday"),
+                           "monthRow", "monthGameRow")
+
+
+def player_months(rows: DataFrame) -> DataFrame:
+    """What later months need to know of each player's month, from rows with ``with_month_positions``."""
+    return chunk_summaries(rows, ["playerId"], ["year", "month"], "monthRow", "monthGameRow")
+
+
+def with_days_across_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Turn ``monthRow`` and ``monthGameRow`` into ``daysSinceLastGame``, given all ``player_months``."""
+    return rows_since_flag_across(rows, months, ["playerId"], ["year", "month"], "monthRow", "monthGameRow",
+                                  "daysSinceLastGame")
+
+
 def with_days_since_last_game(panel: DataFrame) -> DataFrame:
     """Add ``daysSinceLastGame``: the rows since the player's last game day, 0 on a game day.
 
     This orders each player's whole history, so only analyses that need it add it.
     """
-    order = [F.col("date").asc(), F.col("rosterTeamId").asc_nulls_first(),
-             *[F.col(name).asc_nulls_first() for name in schemas.TARGETS]]
-    return rows_since_flag(panel, ["playerId"], order, month_bucket(F.col("date")),
+    return rows_since_flag(panel, ["playerId"], _player_history_order(), month_bucket(F.col("date")),
                            F.col("gameday"), "daysSinceLastGame").select(*PANEL_COLUMNS, "daysSinceLastGame")
 
 

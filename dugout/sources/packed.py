@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from dugout import schemas
 from dugout.functions.columns import convert_sql, to_date_compact
 from dugout.functions.json_text import is_json
+from dugout.sources.monthly import UNDATED, month_label
 
 
 def record_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
@@ -48,6 +49,16 @@ def invalid_cells(packed: DataFrame,
     return packed.select(F.explode(F.array_compact(F.array(*bad))).alias("item"), F.col("date").alias("ref"))
 
 
+def days_of_months(packed: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The dump rows of some months, given as ``month_label`` names them."""
+    rows = packed.where(month_label(to_date_compact(F.col("date"))).isin(list(months)))
+    if months and UNDATED not in months and dict(packed.dtypes)["date"] == "bigint":
+        # Bounds on the column itself let the scan skip files and row groups of other months.
+        first, last = (int(m.replace("-", "")) * 100 for m in (min(months), max(months)))
+        rows = rows.where(F.col("date").between(first, last + 31))
+    return rows
+
+
 class PackedDump:
     """Typed views over one packed daily dump."""
 
