@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def _null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL; ``right`` may derive from ``left``."""
     renamed = right.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
                            *[F.col(c) for c in right.columns if c not in keys])
@@ -94,7 +94,7 @@ def position_scan(df: DataFrame, entity: Sequence[str], order: Sequence[Column],
     chunks = chunks.withColumn("_cglobal", F.col("_off") + chunk_last)
     chunks = chunks.withColumn("_prev", F.max("_cglobal").over(before))
     carry_cols = ["_off", "_prev"] + (["_ffirst"] if change_of is not None else [])
-    out = _null_safe_key_join(rows, chunks.select(*keys, *carry_cols), keys)
+    out = null_safe_key_join(rows, chunks.select(*keys, *carry_cols), keys)
 
     position = F.col("_off") + F.col("_lpos")
     if change_of is not None:
@@ -174,5 +174,5 @@ def rows_since_flag_across(rows: DataFrame, summaries: DataFrame, entity: Sequen
                .withColumn("_open", F.col("_start") - F.coalesce(F.max("_flagged").over(before), F.lit(0)))
                .select(*entity, *chunk, "_open"))
     since = F.col(position_col) - F.coalesce(F.col(last_flag_col), -F.col("_open"))
-    return (_null_safe_key_join(rows, carried, [*entity, *chunk])
+    return (null_safe_key_join(rows, carried, [*entity, *chunk])
             .withColumn(output_col, since.cast("int")).drop(position_col, last_flag_col, "_open"))

@@ -119,3 +119,28 @@ def test_exact_quantiles_with_a_hot_repeated_value(spark):
     assert (got["hot"].q1, got["hot"].med, got["hot"].q3) == pytest.approx(
         tuple(np.quantile(hot, [.25, .5, .75])))
     assert got["cold"].med == 2.0
+
+
+def test_exact_quantiles_narrow_large_groups(spark):
+    rnd = random.Random(11)
+    groups = {
+        "even": [rnd.random() for _ in range(3000)],
+        "skewed": [10.0 ** rnd.uniform(-200, 200) for _ in range(2000)],
+        "repeated": [7.0] * 2500 + [rnd.choice([1.0, 7.5, 9.0]) for _ in range(900)],
+        None: [rnd.gauss(0, 1) for _ in range(1500)],
+        "two": [1.0, 2.0],
+    }
+    rows = [(g, v) for g, values in groups.items() for v in values]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    probs = {"low": 0.0, "q1": .25, "med": .5, "p99": .99, "high": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, at_once=20).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert got[g].n == len(values)
+        assert [got[g][name] for name in probs] == pytest.approx(list(np.quantile(values, list(probs.values()))))
+
+
+def test_exact_quantiles_without_values(spark):
+    df = spark.createDataFrame([("g", None)], "g string, v double")
+    assert exact_quantiles(df, ["g"], "v", {"med": .5}).count() == 0
