@@ -12,7 +12,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +27,20 @@ def month_label(date: Column) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNDATED))
 
 
-def _checksum(df: DataFrame) -> Column:
+def _row_hash(df: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def _checksum(row_hash: Column) -> Column:
     """An order-free sum over whole rows."""
-    return F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(20,0)")).cast("string")
+    return F.sum(row_hash.cast("decimal(20,0)")).cast("string")
 
 
 def input_checksums(rows: DataFrame, month: Column, shared: Sequence[DataFrame]) -> dict[str, str]:
     """For each month a checksum of its distinct rows and of the ``shared`` tables, which all months use."""
-    common = [df.agg(_checksum(df)).first()[0] or "" for df in shared]
-    found = rows.distinct().groupBy(month.alias("_month")).agg(_checksum(rows)).collect()
+    common = [df.agg(_checksum(_row_hash(df))).first()[0] or "" for df in shared]
+    hashes = rows.select(month.alias("_month"), _row_hash(rows).alias("_hash")).distinct()  # rows may be large
+    found = hashes.groupBy("_month").agg(_checksum(F.col("_hash"))).collect()
     return {label: "/".join([total, *common]) for label, total in found}
 
 
@@ -54,12 +59,16 @@ class MonthlyTable:
         """The months that are new or whose input differs from what they were built from."""
         return sorted(m for m, checksum in checksums.items() if self.months.get(m, ("",))[0] != checksum)
 
-    def write(self, name: str, df: DataFrame, month: Column) -> DataFrame:
-        """Write rows of changed months to table ``name``; return what was written.  They count from ``publish`` on."""
+    def write(self, name: str, df: DataFrame, month: Column | None = None) -> DataFrame:
+        """Write rows of changed months to table ``name``; return what was written.  They count from ``publish`` on.
+
+        Without ``month``, ``df`` has a column ``month_label`` and its rows lie together by it.
+        """
         folder = f"{self.path}/{name}/version={self.version}"
-        rows = df.withColumn("month_label", month).hint("rebalance", "month_label")  # few files for each month
-        rows.write.partitionBy("month_label").parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        if month is not None:
+            df = df.withColumn("month_label", month).hint("rebalance", "month_label")  # few files for each month
+        df.write.partitionBy("month_label").parquet(folder)
+        return self.spark.read.schema(df.drop("month_label").schema).parquet(folder)
 
     def publish(self, checksums: dict[str, str]) -> None:
         """Make the written months count, and drop those without a checksum."""
@@ -70,15 +79,16 @@ class MonthlyTable:
                                            "month string, checksum string, version string")
         write_csv_single(self.spark, index, f"{self.path}/months.csv")
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """All months of table ``name`` that count."""
-        if not self.months:
+    def read(self, name: str, schema: T.StructType, months: Collection[str] | None = None) -> DataFrame:
+        """The given months (default: all) of table ``name`` that count."""
+        wanted = {m: version for m, (_, version) in self.months.items() if months is None or m in months}
+        if not wanted:
             return self.spark.createDataFrame([], schema)
-        versions = sorted({version for _, version in self.months.values()})
+        versions = sorted(set(wanted.values()))
         full = T.StructType([*schema.fields, T.StructField("version", T.StringType()),
                              T.StructField("month_label", T.StringType())])
         rows = (self.spark.read.schema(full).option("basePath", f"{self.path}/{name}")
                 .parquet(*[f"{self.path}/{name}/version={version}" for version in versions]))
-        counting = [f"{version}/{m}" for m, (_, version) in self.months.items()]
+        counting = [f"{version}/{m}" for m, version in wanted.items()]
         # Both are folder names, so Spark leaves out the other folders before it reads.
         return rows.where(F.concat_ws("/", "version", "month_label").isin(counting)).select(*schema.names)

@@ -59,3 +59,25 @@ def test_months_that_left_the_input_are_gone(spark, inputs, scratch):
     none = {**inputs, "daily_packed": inputs["daily_packed"].where("date < 0")}
     assert jobs.refresh_engagement_wide(spark, none, target).count() == 0
     assert jobs.refresh_engagement_wide(spark, inputs, target).count() > 0
+
+
+def test_a_late_game_changes_the_count_in_later_months(spark, inputs, scratch):
+    # A made-up player, who has played on one day or on none.
+    def dump(played):
+        rows = [{"date": day, "nextDayPlayerEngagement": '[{"playerId":1,"target1":1.0}]',
+                 "playerBoxScores": '[{"playerId":1,"teamId":10,"gamePk":5}]' if day == played else None}
+                for day in (20210130, 20210131, 20210201, 20210228, 20210301)]
+        schema = inputs["daily_packed"].schema
+        return {**inputs, "daily_packed": spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)}
+
+    def counts(df):
+        return [r.daysSinceLastGame for r in df.orderBy("date").collect()]
+
+    target = f"{scratch}/wide"
+    assert counts(jobs.refresh_engagement_wide(spark, dump(None), target)) == [1, 2, 3, 4, 5]
+    before = MonthlyTable(spark, target).months
+    for _ in range(2):  # the second time nothing has changed
+        assert counts(jobs.refresh_engagement_wide(spark, dump(20210131), target)) == [1, 0, 1, 2, 3]
+    after = MonthlyTable(spark, target).months
+    assert {m for m in after if after[m] != before[m]} == {"2021-01"}
+    assert counts(jobs.refresh_engagement_wide(spark, dump(20210201), target)) == [1, 2, 0, 1, 2]

@@ -6,9 +6,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout import jobs
-from dugout.plans import analyses
+from dugout.plans import analyses, features
 
 
 def plan_text(df) -> str:
@@ -41,8 +42,6 @@ def test_panel_plan_is_jvm_only_and_chunked(study):
 
 
 def test_row_windows_partition_by_entity_and_chunk(spark):
-    from pyspark.sql import functions as F
-
     from dugout.operators.sequences import position_scan
 
     df = spark.createDataFrame([(1, t, t % 3 == 0) for t in range(20)], "e int, t int, f boolean")
@@ -73,3 +72,16 @@ def test_queries_parse_only_the_cells_they_use(study):
     parsed = [line for line in text.splitlines() if "from_json" in line]
     assert parsed and all("awards" in line for line in parsed)
     assert not any("games" in line or "playerBoxScores" in line for line in parsed)
+
+
+def test_wide_rows_are_shuffled_once_for_all_their_facts(spark, tables_root):
+    s = jobs.EngagementStudy(spark, os.path.join(tables_root, "sf0.001"))
+    s.seasons, s.players, s.teams = (F.broadcast(df) for df in (s.seasons, s.players, s.teams))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        text = plan_text(features.wide_table(s.panel(), s.players, s.teams, s.dump.rosters(), s.day_stats(), s.team_days(),
+                                             s.standings()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", text)
+    assert sum("target1" in columns for columns in shuffled) == 1
